@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.tasks import ship_by_value
+
+ship_by_value(__name__)
+
 # Misra-Gries capacity: estimates are within N / 2001 of the truth.
 DEFAULT_CAPACITY = 2000
 
