@@ -88,3 +88,8 @@ def approx_heavy_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers holding at least 1% of the raw order rows, from one Misra-Gries pass."""
     raw = read_table(spark, data_dir, "raw_orders")
     return heavy_keys(raw, "customer_id", min_share=0.01).select("customer_id", "estimated_rows")
+
+
+def customer_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer accounts grouped by shared emails and phones, transitively."""
+    return analytics.customer_identity_clusters(read_table(spark, data_dir, "raw_customers"))

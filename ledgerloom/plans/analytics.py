@@ -194,3 +194,26 @@ def order_interpurchase_gaps(fact: DataFrame) -> DataFrame:
             F.max("_gap").cast("int").alias("max_gap_days"),
         )
     )
+
+
+def customer_identity_clusters(raw_customers: DataFrame, min_phone_digits: int = 7) -> DataFrame:
+    """Groups customer ids linked by a shared normalised email or phone, directly or through a chain.
+
+    Email: trimmed of spaces and lower-cased, ignored when NULL or without '@'.
+    Phone: ASCII digits only, ignored with fewer than ``min_phone_digits``.
+    """
+    from ledgerloom.operators.graph import connected_components, star_edges
+
+    email = F.lower(F.trim("email"))
+    phone = F.regexp_replace("phone", "[^0-9]", "")
+    ids = raw_customers.select("customer_id")
+    by_email = raw_customers.where(email.contains("@")).select("customer_id", F.concat(F.lit("e:"), email).alias("key"))
+    by_phone = raw_customers.where(F.length(phone) >= min_phone_digits).select(
+        "customer_id", F.concat(F.lit("p:"), phone).alias("key")
+    )
+    edges = star_edges(by_email.unionByName(by_phone), "customer_id", "key")
+    components = connected_components(ids.select(F.col("customer_id").alias("node")), edges)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return components.join(sizes, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size"
+    )
