@@ -61,7 +61,7 @@ def load_pending(
     append_raw = loaded.select(*schema.fieldNames())
     append_raw.write.mode("append").parquet(raw_target)
 
-    first_reason = F.filter("records", lambda r: r["reason"].isNotNull())[0]["reason"]
+    first_reason = F.get(F.filter("records", lambda r: r["reason"].isNotNull()), 0)["reason"]
     next_id = history.agg(F.coalesce(F.max("load_id"), F.lit(0))).scalar()
     w = Window.orderBy("file_name")  # one row per pending file of this run
     attempts = files.select(
