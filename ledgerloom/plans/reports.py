@@ -147,11 +147,14 @@ def approx_order_value_quantiles(
     return out.select("customer_segment", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
-def approx_daily_unique_customers(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_unique_customers(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct customers with completed orders per day.
 
-    With relative standard deviation 1%, a 5% error is five deviations away.
+    The DataSketches HLL keeps small groups in an exact list of hashed
+    coupons and switches to registers only when a group grows; with
+    ``2^14`` registers the relative standard error is about 0.8%, so a 5%
+    error is six deviations away.  Sketches merge across partitions.
     """
     return completed(fact).groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("unique_customers_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double").alias("unique_customers_est")
     )
