@@ -102,16 +102,23 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01, capacity: int =
 
 
 def hot_key_values(df: DataFrame, key: str, min_share: float = 0.01) -> list:
-    """Candidate non-NULL keys holding at least ``min_share`` of the rows.
+    """Non-NULL keys holding at least ``min_share`` of the rows.
 
-    Uses Spark's one-pass frequent-items summary, which keeps at most
-    ``1 / min_share`` counters: every key above the share is returned, plus
-    possibly a few lighter ones, so the list collected to the driver is
-    bounded whatever the data size.  Salting a light key costs little.
+    Spark's one-pass frequent-items summary keeps at most ``1 / min_share``
+    counters and returns every key above the share plus possibly lighter
+    ones; a second pass counts just those candidates.  Both lists collected
+    to the driver are bounded by ``1 / min_share`` whatever the data size.
     """
     row = df.select(key).stat.freqItems([key], support=min_share).first()
-    values = row[0] if row is not None else []
-    return sorted(v for v in values if v is not None)
+    candidates = sorted(v for v in (row[0] if row is not None else []) if v is not None)
+    if not candidates:
+        return []
+    # confirm the candidates with exact counts: one more pass over the key
+    # column that groups into at most len(candidates) + 1 buckets
+    bucket = F.when(F.col(key).isin(candidates), F.col(key))
+    counts = df.select(bucket.alias("_k")).groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).collect()
+    total = sum(r["_n"] for r in counts)
+    return sorted(r["_k"] for r in counts if r["_k"] is not None and r["_n"] >= min_share * total)
 
 
 def salted_join(
