@@ -128,21 +128,25 @@ def salted_join(
     hot_keys: Sequence,
     salts: int = 32,
     how: str = "inner",
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` that spreads each hot key of ``big`` over ``salts`` tasks.
 
-    Rows of ``big`` with a hot key get a salt from a hash of the whole row (so
-    a retried task computes the same salt); the rows of ``small`` with a hot
-    key are repeated once per salt.  Other keys keep salt 0.  ``how`` must keep
-    ``big``'s side (inner or left).
+    Rows of ``big`` with a hot key get a salt from a hash of ``salt_by``
+    (default: every column), so a retried task computes the same salt; pass
+    a few identifying columns so that unused columns can still be pruned from
+    the scan.  The rows of ``small`` with a hot key are repeated once per
+    salt; other keys keep salt 0.  ``how`` must keep ``big``'s side (inner
+    or left).
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins with the big side on the left")
     if not hot_keys:
         return big.join(small, key, how)
     is_hot_big = F.col(key).isin(list(hot_keys))
+    spread = [F.col(c) for c in (salt_by or big.columns)]
     big_salted = big.withColumn(
-        "_salt", F.when(is_hot_big, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(F.lit(0))
+        "_salt", F.when(is_hot_big, F.pmod(F.xxhash64(*spread), F.lit(salts))).otherwise(F.lit(0))
     )
     small_salted = small.withColumn(
         "_salt",

@@ -123,7 +123,7 @@ def fct_orders(
         "order_id", "customer_id", "order_date", "order_status", "total_amount", "currency",
         "payment_method", "created_at", "updated_at",
     )
-    joined = salted_join(order_side, customer_side, "customer_id", hot_keys)
+    joined = salted_join(order_side, customer_side, "customer_id", hot_keys, salt_by=("order_id", "updated_at"))
     joined = status_amounts(calendar_parts(joined, "order_date"))
     return joined.select(
         *[c for c in FCT_ORDER_COLUMNS if c != "loaded_at"],

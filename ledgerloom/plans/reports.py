@@ -32,7 +32,8 @@ def with_segment(fact: DataFrame, dim: DataFrame, hot_keys: Sequence | None = No
     """Pairs each fact row with every dimension row of its customer, adding the segment."""
     if hot_keys is None:
         hot_keys = hot_key_values(fact, "customer_id")
-    return salted_join(fact, dim.select("customer_id", "customer_segment"), "customer_id", hot_keys)
+    salt_by = ("order_id",) if "order_id" in fact.columns else None
+    return salted_join(fact, dim.select("customer_id", "customer_segment"), "customer_id", hot_keys, salt_by=salt_by)
 
 
 def segment_monthly_revenue(fact: DataFrame, dim: DataFrame, since: date = REPORT_SINCE, hot_keys: Sequence | None = None) -> DataFrame:

@@ -76,7 +76,10 @@ def test_identity_chain(spark):
 def fact_dim(spark, data_root):
     d = f"{data_root}/sf0.01"
     m = models_from(read_table(spark, d, "raw_customers"), read_table(spark, d, "raw_orders"))
-    return m.fct_orders.cache(), m.dim_customers.cache()
+    fact, dim = m.fct_orders.cache(), m.dim_customers.cache()
+    yield fact, dim
+    fact.unpersist()
+    dim.unpersist()
 
 
 def test_approx_daily_unique_customers(fact_dim):

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.jobs.models import models_from
 from ledgerloom.operators import versions
@@ -71,7 +72,10 @@ def test_upsert_newest_wins(spark):
         (3, 30, ts, "FIRST", None, None, None, None, ts, ts, "c.csv", 1),
         (3, 30, ts, "SECOND", None, None, None, None, ts, ts, "c.csv", 2),      # last record of the file wins
     ]
-    incoming = spark.createDataFrame(incoming_rows, RAW_ORDERS.add("_file", "string").add("_record", "long"))
+    staged_schema = T.StructType(
+        RAW_ORDERS.fields + [T.StructField("_file", T.StringType()), T.StructField("_record", T.LongType())]
+    )
+    incoming = spark.createDataFrame(incoming_rows, staged_schema)
     merged = {r["order_id"]: r["order_status"] for r in versions.upsert_latest(current, incoming, "order_id", ("updated_at",)).collect()}
     assert merged == {1: "COMPLETED", 2: "PENDING", 3: "SECOND"}
     again = versions.upsert_latest(versions.upsert_latest(current, incoming, "order_id", ("updated_at",)), incoming, "order_id", ("updated_at",))

@@ -62,6 +62,9 @@ def test_staging_filters_reach_the_scan(spark, sf001):
         assert f in pushed
     report = _plan(reports.daily_revenue(m.fct_orders))
     assert "ReadSchema: struct<customer_id:bigint,email:string,registration_date:date>" in report
+    order_scan = [line for line in report.splitlines() if line.startswith("ReadSchema") and "order_id" in line][0]
+    for unused in ("shipping_address", "payment_method", "currency", "created_at"):
+        assert unused not in order_scan
     for df in (m.fct_orders, m.dim_customers, reports.segment_monthly_revenue(m.fct_orders, m.dim_customers)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
