@@ -55,12 +55,12 @@ def _summarise(key: str, capacity: int, key_type: pa.DataType):
             grouped = table.group_by("k", use_threads=False).aggregate([("c", "sum")])
             keys, counts = _prune(grouped.column("k").combine_chunks(), grouped.column("c_sum").combine_chunks(), capacity)
         yield pa.RecordBatch.from_arrays(
-            [keys, counts, pa.array([total] * len(keys), pa.int64()), pa.array([False] * len(keys))],
+            [keys, counts, pa.array([total] * len(keys), pa.int64()), pa.array([False] * len(keys), pa.bool_())],
             names=[key, "count", "part_rows", "is_total"],
         )
         # one extra row carries this partition's row count
         yield pa.RecordBatch.from_arrays(
-            [pa.array([None], type=key_type), pa.array([0], pa.int64()), pa.array([total], pa.int64()), pa.array([True])],
+            [pa.array([None], type=key_type), pa.array([0], pa.int64()), pa.array([total], pa.int64()), pa.array([True], pa.bool_())],
             names=[key, "count", "part_rows", "is_total"],
         )
 

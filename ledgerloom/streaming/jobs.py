@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schemas import ENTITY_SCHEMAS, RAW_ORDERS, STAGE_FILES
 from ledgerloom.sources import stage_csv
-from ledgerloom.streaming.order_state import cents_to_money, order_deltas
+from ledgerloom.streaming.order_state import DEFAULT_BUCKETS, cents_to_money, order_deltas
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
@@ -70,11 +70,19 @@ def read_changelog(spark: SparkSession, target: str, keys: list[str]) -> DataFra
     return log.join(newest, [*keys, "_batch"]).drop("_batch", "batch")
 
 
-def _revised_aggregate(spark: SparkSession, source: str, keys: list[str], target: str, checkpoint: str, max_files_per_trigger: int | None) -> DataFrame:
+def _revised_aggregate(
+    spark: SparkSession,
+    source: str,
+    keys: list[str],
+    target: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None,
+    state_buckets: int,
+) -> DataFrame:
     reader = spark.readStream.schema(RAW_ORDERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    deltas = order_deltas(reader.parquet(source))
+    deltas = order_deltas(reader.parquet(source), buckets=state_buckets)
     sums = deltas.groupBy(*keys).agg(
         F.sum("d_orders").alias("n_orders"),
         F.sum("d_completed").alias("n_completed"),
@@ -85,9 +93,16 @@ def _revised_aggregate(spark: SparkSession, source: str, keys: list[str], target
     return read_changelog(spark, target, keys)
 
 
-def stream_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    state_buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
     """Completed orders and revenue per order date from each order's newest version."""
-    state = _revised_aggregate(spark, source, ["order_date"], target, checkpoint, max_files_per_trigger)
+    state = _revised_aggregate(spark, source, ["order_date"], target, checkpoint, max_files_per_trigger, state_buckets)
     return state.where(F.col("n_completed") > 0).select(
         "order_date",
         F.col("n_completed").cast("bigint").alias("completed_orders"),
@@ -95,9 +110,18 @@ def stream_daily_revenue(spark: SparkSession, source: str, target: str, checkpoi
     )
 
 
-def stream_customer_metrics(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_customer_metrics(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    state_buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
     """Orders, completed orders, spend and latest order date per customer from newest versions."""
-    state = _revised_aggregate(spark, source, ["customer_id", "order_date"], target, checkpoint, max_files_per_trigger)
+    state = _revised_aggregate(
+        spark, source, ["customer_id", "order_date"], target, checkpoint, max_files_per_trigger, state_buckets
+    )
     live = state.where(F.col("n_orders") > 0)
     return live.groupBy("customer_id").agg(
         F.sum("n_orders").cast("bigint").alias("orders"),

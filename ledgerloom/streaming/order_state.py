@@ -5,8 +5,16 @@ completed flag and rounded amount).  When a newer version arrives, the
 stateful step emits the negation of the old contribution and the new one;
 an older or repeated version changes nothing.  A streaming aggregation then
 sums these deltas, so earlier days are revised when late status changes
-arrive.  State holds one small row per order and is never dropped, because a
-later version can arrive at any time.
+arrive.  State is never dropped, because a later version can arrive at any
+time.
+
+State is keyed by a hash bucket of the order id rather than by the order id
+itself: one call of the Python function handles every order of a bucket
+that appears in a micro-batch with vectorised pandas operations, which cuts
+the per-group overhead of the stateful operator by the average bucket size.
+Each bucket's state row holds its orders as parallel arrays.  Choose the
+bucket count so that a bucket holds tens of orders (about the expected
+number of orders divided by 50); it is fixed for the life of a checkpoint.
 
 All filtering and cleaning happens in JVM expressions before the stateful
 step; the Python function only compares versions.
@@ -16,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,79 +36,99 @@ from ledgerloom.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-STATE_SCHEMA = "updated_us long, counts boolean, day date, customer_id long, completed boolean, cents long"
+FIELDS = ["order_id", "updated_us", "counts", "day", "customer_id", "completed", "cents"]
+STATE_SCHEMA = (
+    "order_id array<long>, updated_us array<long>, counts array<boolean>, day array<date>, "
+    "customer_id array<long>, completed array<boolean>, cents array<long>"
+)
+DELTA_COLUMNS = ["order_date", "customer_id", "d_orders", "d_completed", "d_cents", "d_completed_cents"]
 DELTA_SCHEMA = (
     "order_date date, customer_id long, d_orders long, d_completed long, d_cents long, d_completed_cents long"
 )
+DEFAULT_BUCKETS = 4096
 
 
-def contributions(raw_orders: DataFrame, start_date=START_DATE) -> DataFrame:
-    """Per order version: ordering stamp and what it would contribute, computed in the JVM."""
+def contributions(raw_orders: DataFrame, start_date=START_DATE, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per order version: its state bucket, ordering stamp and would-be contribution (JVM side)."""
     cents = (F.col("total_amount").cast("decimal(18,2)") * 100).cast("long")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return raw_orders.select(
+        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"),
         "order_id",
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("updated_at")).alias(
-            "updated_us"
-        ),
-        order_keep_condition(start_date).alias("counts"),
+        F.timestamp_diff("MICROSECOND", epoch, F.col("updated_at")).alias("updated_us"),
+        F.coalesce(order_keep_condition(start_date), F.lit(False)).alias("counts"),
         F.col("order_date").cast("date").alias("day"),
         "customer_id",
-        (F.upper(F.trim("order_status")) == COMPLETED).alias("completed"),
+        F.coalesce(F.upper(F.trim("order_status")) == COMPLETED, F.lit(False)).alias("completed"),
         cents.alias("cents"),
     )
 
 
-def _delta(row: dict, sign: int) -> dict:
-    return {
-        "order_date": row["day"],
-        "customer_id": row["customer_id"],
-        "d_orders": sign,
-        "d_completed": sign if row["completed"] else 0,
-        "d_cents": sign * int(row["cents"]),
-        "d_completed_cents": sign * int(row["cents"]) if row["completed"] else 0,
-    }
+DTYPES = {
+    "order_id": "int64",
+    "updated_us": "int64",
+    "counts": "bool",
+    "day": "object",
+    "customer_id": "Int64",
+    "completed": "bool",
+    "cents": "Int64",
+}
+
+
+def _typed(frame: pd.DataFrame) -> pd.DataFrame:
+    return frame.astype(DTYPES)
+
+
+def _deltas(rows: pd.DataFrame, sign: int) -> pd.DataFrame:
+    rows = rows[rows["counts"]]
+    cents = rows["cents"].astype("Int64")
+    return pd.DataFrame(
+        {
+            "order_date": rows["day"].to_numpy(),
+            "customer_id": rows["customer_id"].astype("Int64").to_numpy(),
+            "d_orders": np.full(len(rows), sign, dtype="int64"),
+            "d_completed": np.where(rows["completed"].to_numpy(dtype=bool), sign, 0).astype("int64"),
+            "d_cents": (cents * sign).to_numpy(),
+            "d_completed_cents": (cents.where(rows["completed"].to_numpy(dtype=bool), 0) * sign).to_numpy(),
+        },
+        columns=DELTA_COLUMNS,
+    )
 
 
 def newest_version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emits retraction and addition rows when an order's newest version changes."""
-    newest = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values("updated_us", kind="stable").iloc[-1]
-        if newest is None or top["updated_us"] > newest["updated_us"]:
-            newest = top
-    if newest is None:
+    """Merges a bucket's new versions into its state and emits retraction and addition rows."""
+    parts = [b[FIELDS] for b in batches if len(b)]
+    if not parts:
         return
-    old = None
+    incoming = _typed(pd.concat(parts, ignore_index=True))
+    newest = incoming.sort_values(["order_id", "updated_us"], kind="stable").drop_duplicates("order_id", keep="last")
     if state.exists:
-        s = state.get
-        old = dict(zip(["updated_us", "counts", "day", "customer_id", "completed", "cents"], s))
-        if old["updated_us"] >= newest["updated_us"]:
-            return
-    new = {
-        "updated_us": int(newest["updated_us"]),
-        "counts": bool(newest["counts"]) if pd.notna(newest["counts"]) else False,
-        "day": newest["day"],
-        "customer_id": None if pd.isna(newest["customer_id"]) else int(newest["customer_id"]),
-        "completed": bool(newest["completed"]) if pd.notna(newest["completed"]) else False,
-        "cents": None if pd.isna(newest["cents"]) else int(newest["cents"]),
-    }
-    out = []
-    if old is not None and old["counts"]:
-        out.append(_delta(old, -1))
-    if new["counts"]:
-        out.append(_delta(new, 1))
-    state.update((new["updated_us"], new["counts"], new["day"], new["customer_id"], new["completed"], new["cents"]))
-    if out:
-        yield pd.DataFrame(out, columns=["order_date", "customer_id", "d_orders", "d_completed", "d_cents", "d_completed_cents"])
-
-
-def order_deltas(raw_orders: DataFrame, start_date=START_DATE) -> DataFrame:
+        old = _typed(pd.DataFrame({f: list(v) for f, v in zip(FIELDS, state.get)}, columns=FIELDS))
+    else:
+        old = _typed(pd.DataFrame({f: [] for f in FIELDS}, columns=FIELDS))
+    merged = newest.merge(old[["order_id", "updated_us"]], on="order_id", how="left", suffixes=("", "_old"))
+    newer = merged["updated_us_old"].isna().to_numpy() | (merged["updated_us"] > merged["updated_us_old"]).to_numpy()
+    changed = newest[newer]
+    if len(changed) == 0:
+        return
+    replaced = old[old["order_id"].isin(changed["order_id"])]
+    kept = old[~old["order_id"].isin(changed["order_id"])]
+    new_state = pd.concat([kept, changed], ignore_index=True)
+    state.update(tuple(_as_list(new_state[f]) for f in FIELDS))
+    out = pd.concat([_deltas(replaced, -1), _deltas(changed, 1)], ignore_index=True)
+    if len(out):
+        yield out
+
+
+def _as_list(s: pd.Series) -> list:
+    return [None if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA else v for v in s.tolist()]
+
+
+def order_deltas(raw_orders: DataFrame, start_date=START_DATE, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming (or batch) deltas of order contributions keyed by their newest version."""
     return (
-        contributions(raw_orders, start_date)
-        .groupBy("order_id")
+        contributions(raw_orders, start_date, buckets)
+        .groupBy("bucket")
         .applyInPandasWithState(
             newest_version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )

@@ -138,3 +138,9 @@ def test_value_ranks_match_sorted_positions(spark):
         got = {r[0]: r[1] for r in value_ranks(df, "v", ascending, buckets=8).collect()}
         ordered = sorted(values, reverse=not ascending)
         assert got == {v: ordered.index(v) + 1 for v in set(values)}
+
+
+def test_heavy_keys_with_empty_partitions(spark):
+    df = spark.createDataFrame([(1,)] * 50 + [(2,)] * 3, "customer_id long").repartition(16)
+    got = {r[0]: r[1] for r in heavy_keys(df, "customer_id", 0.1).collect()}
+    assert got == {1: 50}

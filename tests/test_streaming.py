@@ -7,6 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
+import pytest
 
 from ledgerloom.jobs import streams_sql
 from ledgerloom.schemas import RAW_ORDERS, STAGE_FILES
@@ -49,19 +50,20 @@ def duck(folder, sql):
     return con.execute(sql).fetchall()
 
 
-def run_in_drops(spark, fn, sql):
+def run_in_drops(spark, fn, sql, **options):
     root, folder = landing(spark)
     result = None
     for i, rows in enumerate(DROPS):
         drop(spark, folder, i, rows)
         # each call is a restart from the same checkpoint, reading only new files
-        result = fn(spark, f"{folder}/*", f"{root}/result", f"{root}/checkpoint", max_files_per_trigger=1)
+        result = fn(spark, f"{folder}/*", f"{root}/result", f"{root}/checkpoint", max_files_per_trigger=1, **options)
     assert norm_rows([tuple(r) for r in result.collect()]) == norm_rows(duck(folder, sql))
     return result
 
 
-def test_daily_revenue_revises_days(spark):
-    result = run_in_drops(spark, jobs.stream_daily_revenue, streams_sql.STREAM_DAILY_REVENUE_SQL)
+@pytest.mark.parametrize("buckets", [2, 4096])
+def test_daily_revenue_revises_days(spark, buckets):
+    result = run_in_drops(spark, jobs.stream_daily_revenue, streams_sql.STREAM_DAILY_REVENUE_SQL, state_buckets=buckets)
     got = {r["order_date"]: (r["completed_orders"], r["revenue"]) for r in result.collect()}
     # order 1 was cancelled by its newest version; the late older version does not bring it back
     assert date(2025, 7, 1) not in got
@@ -69,8 +71,9 @@ def test_daily_revenue_revises_days(spark):
     assert got[date(2025, 7, 4)] == (1, Decimal("2.50"))
 
 
-def test_customer_metrics(spark):
-    result = run_in_drops(spark, jobs.stream_customer_metrics, streams_sql.STREAM_CUSTOMER_METRICS_SQL)
+@pytest.mark.parametrize("buckets", [1, 4096])
+def test_customer_metrics(spark, buckets):
+    result = run_in_drops(spark, jobs.stream_customer_metrics, streams_sql.STREAM_CUSTOMER_METRICS_SQL, state_buckets=buckets)
     got = {r["customer_id"]: tuple(r)[1:] for r in result.collect()}
     assert got[10] == (2, 1, Decimal("15.01"), date(2025, 7, 2))
 
@@ -98,3 +101,29 @@ def test_stage_files_once_each(spark):
     assert result.count() == 3
     assert Counter(r["order_id"] for r in result.collect()) == Counter({1: 3})
     assert os.path.isdir(f"{root}/checkpoint")
+
+
+def test_random_versions_match_batch_definition(spark):
+    import random
+
+    rng = random.Random(7)
+    statuses = ["COMPLETED", " completed ", "CANCELLED", "PENDING", None]
+    rows = []
+    for n in range(240):
+        oid = rng.randrange(40)
+        day = rng.randrange(1, 28)
+        amount = rng.choice(["1.005", "2.5", "-1", None, "0", "99.999"])
+        cust = rng.choice([1, 2, 3, None])
+        stamp = datetime(2025, 7, 1) + (datetime(2025, 7, 2) - datetime(2025, 7, 1)) * rng.randrange(50)
+        rows.append(order(oid, cust, day, rng.choice(statuses), amount, stamp))
+    # rows equal in order_id and updated_at must be equal in every column
+    canonical = {}
+    rows = [canonical.setdefault((r[0], r[9]), r) for r in rows]
+    root, folder = landing(spark)
+    for part in range(4):
+        drop(spark, folder, part, rows[part::4])
+    for fn, sql in ((jobs.stream_daily_revenue, streams_sql.STREAM_DAILY_REVENUE_SQL),
+                    (jobs.stream_customer_metrics, streams_sql.STREAM_CUSTOMER_METRICS_SQL)):
+        sub = f"{root}/{fn.__name__}"
+        result = fn(spark, f"{folder}/*", f"{sub}/result", f"{sub}/checkpoint", max_files_per_trigger=1, state_buckets=3)
+        assert norm_rows([tuple(r) for r in result.collect()]) == norm_rows(duck(folder, sql))
