@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.models import staged
+from ledgerloom.operators.skew import hot_key_values
 from ledgerloom.params import DEFAULT_PARAMS
 from ledgerloom.plans import marts, reports
 
 
-def _fact_and_dim(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _fact_and_dim(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list]:
+    """The fact, the dimension and the hot customer ids, found once on the staged orders."""
     customers, orders = staged(spark, data_dir)
-    fact = marts.fct_orders(orders, customers)
+    hot = hot_key_values(orders, "customer_id")
+    fact = marts.fct_orders(orders, customers, hot_keys=hot)
     dim = marts.dim_customers(marts.int_customer_orders(customers, orders))
-    return fact, dim
+    return fact, dim, hot
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +26,8 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: completed orders, revenue and mean order value per segment and month since 2024."""
-    fact, dim = _fact_and_dim(spark, data_dir)
-    return reports.segment_monthly_revenue(fact, dim)
+    fact, dim, hot = _fact_and_dim(spark, data_dir)
+    return reports.segment_monthly_revenue(fact, dim, hot_keys=hot)
 
 
 def daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +55,13 @@ def top_customers_by_revenue_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def cancellation_rate_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, dim = _fact_and_dim(spark, data_dir)
-    return reports.cancellation_rate_by_segment(fact, dim)
+    fact, dim, hot = _fact_and_dim(spark, data_dir)
+    return reports.cancellation_rate_by_segment(fact, dim, hot_keys=hot)
 
 
 def approx_order_value_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, dim = _fact_and_dim(spark, data_dir)
-    return reports.approx_order_value_quantiles(fact, dim)
+    fact, dim, hot = _fact_and_dim(spark, data_dir)
+    return reports.approx_order_value_quantiles(fact, dim, hot_keys=hot)
 
 
 def approx_daily_unique_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:

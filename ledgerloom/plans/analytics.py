@@ -12,6 +12,7 @@ from ledgerloom.functions.segments import spend_segment
 from ledgerloom.operators.ranking import with_rank
 from ledgerloom.params import AS_OF, COMPLETED
 from ledgerloom.plans.marts import CUSTOMER_GROUP
+from ledgerloom.session import ensure_checkpoint_dir
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -138,6 +139,10 @@ def customer_rfm_scores(fact: DataFrame, as_of: date = AS_OF) -> DataFrame:
         F.count_distinct("order_id").alias("frequency"),
         F.sum("revenue").alias("monetary"),
     )
+    # three rank passes read the customer-level table: store it once in the
+    # shared checkpoint folder instead of recomputing the fact for each
+    ensure_checkpoint_dir(fact.sparkSession)
+    per_customer = per_customer.checkpoint(eager=True)
     n = per_customer.agg(F.count(F.lit(1))).scalar()
     ranked = with_rank(per_customer, "recency_days", "_rr", ascending=False)
     ranked = with_rank(ranked, "frequency", "_fr", ascending=True)

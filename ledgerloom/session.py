@@ -15,8 +15,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session."""
-    value = spark.conf.get(CHECKPOINT_CONF, None)
+    """The cluster's shared checkpoint folder, read from the session.
+
+    ``spark.checkpoint.dir`` wins; a checkpoint folder set on the
+    SparkContext is used when the setting is absent.
+    """
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; jobs need a shared folder for the "

@@ -52,7 +52,7 @@ def csv_lines(df: DataFrame) -> DataFrame:
 
 # Upper bound of records per staged file, so that files stay moderate and
 # the loader parses many files in parallel.
-MAX_RECORDS_PER_FILE = 20_000
+MAX_RECORDS_PER_FILE = 5_000
 
 
 def unload_csv(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> str:

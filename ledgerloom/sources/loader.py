@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import ts_ntz_lit
 from ledgerloom.schemas import ENTITY_SCHEMAS, LOAD_HISTORY
-from ledgerloom.sources.stage_csv import judged_files, records_of, with_batch_verdict
+from ledgerloom.sources.stage_csv import records_of, stored_judgement, with_batch_verdict
 
 LOADED = "LOADED"
 LOAD_FAILED = "LOAD_FAILED"
@@ -51,9 +51,8 @@ def load_pending(
     file names are kept there so the result can be read back.
     """
     schema = ENTITY_SCHEMAS[entity]
-    files = with_batch_verdict(judged_files(pending_files(stage, history, entity), entity))
-    # one judgement feeds both the rows and the attempts
-    files = files.checkpoint(eager=True)
+    # one stored judgement feeds the verdicts, the rows and the attempts
+    files = with_batch_verdict(stored_judgement(pending_files(stage, history, entity), entity))
     rows = records_of(files.where("batch_ok"), entity).select("file_name", *schema.fieldNames())
     loaded_path = f"{run_folder}/loaded"
     rows.write.mode("errorifexists").parquet(loaded_path)
