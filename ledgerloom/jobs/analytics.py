@@ -93,3 +93,26 @@ def approx_heavy_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer accounts grouped by shared emails and phones, transitively."""
     return analytics.customer_identity_clusters(read_table(spark, data_dir, "raw_customers"))
+
+
+def cancellation_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out orders from 2025 on with their predicted chance of ending cancelled."""
+    from ledgerloom.plans import learning
+
+    customers = versions.latest_customer_versions(read_table(spark, data_dir, "raw_customers"))
+    orders = versions.latest_order_versions(read_table(spark, data_dir, "raw_orders"))
+    return learning.cancellation_model(staging.stg_orders(orders), staging.stg_customers(customers))
+
+
+def customer_value_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerloom.plans import learning
+
+    customers, orders = staged(spark, data_dir)
+    return learning.customer_value_clusters(marts.fct_orders(orders, customers))
+
+
+def churn_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerloom.plans import learning
+
+    customers, orders = staged(spark, data_dir)
+    return learning.churn_propensity(marts.fct_orders(orders, customers))
