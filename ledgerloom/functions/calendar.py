@@ -69,3 +69,9 @@ def calendar_parts(df: DataFrame, column: str, prefix: str = "order") -> DataFra
             f"{prefix}_day_of_week": day_of_week(c),
         }
     )
+
+
+def stamp_load_time(df: DataFrame, loaded_at: datetime | None = None, column: str = "loaded_at") -> DataFrame:
+    """Adds the load stamp: ``loaded_at`` when given, else the query's current time."""
+    stamp = F.current_timestamp() if loaded_at is None else timestamp_lit(loaded_at)
+    return df.withColumn(column, stamp)

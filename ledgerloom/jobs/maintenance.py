@@ -36,8 +36,7 @@ def publish_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_revenue_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the daily revenue summary as a table, replaced atomically on each refresh."""
     store = TableStore(spark, new_run_dir(spark, "daily-revenue-table"))
-    store.publish({"mv_daily_revenue": reports.daily_revenue(build_models(spark, data_dir).fct_orders)})
-    return store.read("mv_daily_revenue")
+    return reports.refresh_daily_revenue(store, build_models(spark, data_dir).fct_orders)
 
 
 def trailing_revenue_partitioned_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,3 +159,9 @@ def approx_daily_unique_customers(fact: DataFrame, lg_config_k: int = 14) -> Dat
     return completed(fact).groupBy("order_date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double").alias("unique_customers_est")
     )
+
+
+def refresh_daily_revenue(store, fact: DataFrame, name: str = "mv_daily_revenue") -> DataFrame:
+    """Stores the daily revenue summary of ``fact`` as a new version and releases it atomically."""
+    store.publish({name: daily_revenue(fact)})
+    return store.read(name)

@@ -73,6 +73,25 @@ def read_stage_folder(spark: SparkSession, path: str, entity: str, batch_date: d
     ).where(~F.col("file_name").endswith("_SUCCESS"))
 
 
+class StrictLoadAborted(RuntimeError):
+    """A staged file held a bad record, so the whole load adds nothing."""
+
+
+def read_csv_strict(spark: SparkSession, path: str, entity: str, batch_date: date) -> DataFrame:
+    """Reads a folder of staged CSV files by position; one bad record aborts the whole load.
+
+    The files are judged once (an action); when every record is good the
+    typed rows are returned, otherwise ``StrictLoadAborted`` names the count.
+    """
+    from ledgerloom.sources.stage_csv import ENTITY_SCHEMAS, records_of, stored_judgement
+
+    files = stored_judgement(read_stage_folder(spark, path, entity, batch_date), entity)
+    bad = files.agg(F.coalesce(F.sum("n_bad"), F.lit(0))).first()[0]
+    if bad:
+        raise StrictLoadAborted(f"{bad} bad record(s) under {path}; nothing loaded")
+    return records_of(files, entity).select(*ENTITY_SCHEMAS[entity].fieldNames())
+
+
 def round_trip(spark: SparkSession, df: DataFrame, path: str, entity: str, batch_date: date) -> DataFrame:
     """Unloads ``df`` to ``path`` and reads the files back through the strict loader."""
     unload_csv(df, path)

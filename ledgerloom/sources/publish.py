@@ -35,6 +35,16 @@ def ensure_namespace(spark: SparkSession, namespace: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}/{namespace}.db'")
 
 
+def publish_table(spark: SparkSession, df: DataFrame, root: str, name: str, namespace: str = "analytics") -> str:
+    """Replaces table ``name`` in full: a new version is written, then released.
+
+    Creates the namespace when missing.  A failed write leaves the previous
+    version in place.  Returns the new version's path.
+    """
+    ensure_namespace(spark, namespace, root)
+    return TableStore(spark, root, namespace).publish({name: df})[name]
+
+
 class TableStore:
     """Versioned tables under ``root`` with an append-only release log."""
 

@@ -46,6 +46,26 @@ def stream_load_stage_files(spark: SparkSession, source: str, target: str, check
     return spark.read.schema(ENTITY_SCHEMAS["orders"]).parquet(target)
 
 
+def load_raw(spark: SparkSession, stage_folder: str, target: str, checkpoint: str, entity: str = "orders") -> DataFrame:
+    """Appends staged CSV files of a stage folder to the raw table, each file once.
+
+    The streaming file source remembers every file it has taken, so a rerun
+    after new files land loads only those; a file with a bad record adds no
+    rows.  Returns the raw table.
+    """
+    files = spark.readStream.format("text").option("wholetext", True).load(stage_folder)
+    stage = files.select(
+        F.input_file_name().alias("file_name"),
+        F.lit(entity).alias("entity"),
+        F.current_date().alias("batch_date"),
+        F.current_timestamp().cast("timestamp_ntz").alias("staged_at"),
+        F.col("value").alias("content"),
+    )
+    rows = stage_file_records(stage, entity)
+    _run(rows.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
+    return spark.read.schema(ENTITY_SCHEMAS[entity]).parquet(target)
+
+
 def stream_dedup_orders(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Appends each distinct (order_id, updated_at) once to ``target``, however late it comes."""
     reader = spark.readStream.schema(RAW_ORDERS)

@@ -128,3 +128,36 @@ def test_history_validity_intervals(spark):
         (1, "A", t[3], None, True),
         (2, "C", t[4], None, True),
     ]
+
+
+def test_strict_folder_read_and_stream_load(spark, data_root):
+    from ledgerloom.sources import extract
+    from ledgerloom.streaming.jobs import load_raw
+
+    raw = read_table(spark, f"{data_root}/odd", "raw_orders")
+    root = scratch()
+    extract.unload_csv(raw, f"{root}/stage/a", max_records_per_file=3000)
+    got = extract.read_csv_strict(spark, f"{root}/stage/a", "orders", date(2025, 8, 1))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in raw.collect())
+    # made up for the test: one corrupt record in an otherwise good folder
+    with open(f"{root}/stage/a/zz-bad.txt", "w") as fh:
+        fh.write('1,not-a-number,2025-01-01 00:00:00,"x",1,"usd","card","a",2025-01-01 00:00:00,2025-01-01 00:00:00\n')
+    with pytest.raises(extract.StrictLoadAborted):
+        extract.read_csv_strict(spark, f"{root}/stage/a", "orders", date(2025, 8, 1))
+    loaded = load_raw(spark, f"{root}/stage/a", f"{root}/raw", f"{root}/ck")
+    assert loaded.count() == raw.count()
+    again = load_raw(spark, f"{root}/stage/a", f"{root}/raw", f"{root}/ck")
+    assert again.count() == raw.count()
+
+
+def test_publish_table_and_load_stamp(spark):
+    from datetime import timezone
+
+    from ledgerloom.functions.calendar import stamp_load_time
+    from ledgerloom.sources.publish import publish_table
+
+    root = scratch()
+    path = publish_table(spark, spark.range(4), root, "t", namespace="ledgerloom_test")
+    assert spark.read.parquet(path).count() == 4 and TableStore(spark, root).read("t").count() == 4
+    stamped = stamp_load_time(spark.range(1), datetime(2025, 8, 1, tzinfo=timezone.utc)).first()["loaded_at"]
+    assert stamped.replace(tzinfo=None) == datetime(2025, 8, 1)
