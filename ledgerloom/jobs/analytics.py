@@ -116,3 +116,8 @@ def churn_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     customers, orders = staged(spark, data_dir)
     return learning.churn_propensity(marts.fct_orders(orders, customers))
+
+
+def stage_load_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged files per batch still waiting for a successful load, with failures so far."""
+    return analytics.stage_load_backlog(read_table(spark, data_dir, "stage_files"), read_table(spark, data_dir, "load_history"))

@@ -222,3 +222,28 @@ def customer_identity_clusters(raw_customers: DataFrame, min_phone_digits: int =
     return components.join(sizes, "component").select(
         F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def stage_load_backlog(stage_files: DataFrame, load_history: DataFrame) -> DataFrame:
+    """Per entity and batch: staged files, how many loaded or still pending, failed attempts, last error.
+
+    Shows how far a stopped load is behind.  History rows of files no longer
+    staged are ignored; a file staged twice counts once.
+    """
+    attempts = load_history.groupBy("file_name").agg(
+        (F.count_if(F.col("status") == "LOADED") > 0).alias("_loaded"),
+        F.count_if(F.col("status") == "LOAD_FAILED").alias("_failures"),
+        F.max_by(
+            F.when(F.col("status") == "LOAD_FAILED", F.struct("attempted_at", "error_message")),
+            F.when(F.col("status") == "LOAD_FAILED", F.col("attempted_at")),
+        ).alias("_last_failure"),
+    )
+    files = stage_files.select("file_name", "entity", "batch_date").distinct()
+    per_file = files.join(attempts, "file_name", "left")
+    return per_file.groupBy("entity", "batch_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.coalesce("_loaded", F.lit(False))).alias("loaded_files"),
+        F.count_if(~F.coalesce("_loaded", F.lit(False))).alias("pending_files"),
+        F.coalesce(F.sum("_failures"), F.lit(0)).cast("bigint").alias("failed_attempts"),
+        F.max_by(F.col("_last_failure.error_message"), F.col("_last_failure.attempted_at")).alias("last_error"),
+    )

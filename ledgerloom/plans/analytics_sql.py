@@ -154,3 +154,20 @@ g AS (SELECT customer_id, date_diff('day', lag(order_date) OVER (PARTITION BY cu
 SELECT customer_id, CAST(count(*) AS BIGINT) AS gaps, CAST(avg(gap) AS DOUBLE) AS mean_gap_days,
        CAST(max(gap) AS INTEGER) AS max_gap_days
 FROM g WHERE gap IS NOT NULL GROUP BY customer_id"""
+
+STAGE_LOAD_BACKLOG_SQL = """
+WITH f AS (SELECT DISTINCT file_name, entity, batch_date FROM stage_files),
+a AS (
+  SELECT file_name,
+         bool_or(status = 'LOADED') AS loaded,
+         sum(CASE WHEN status = 'LOAD_FAILED' THEN 1 ELSE 0 END) AS failures,
+         arg_max(error_message, attempted_at) FILTER (WHERE status = 'LOAD_FAILED') AS last_error,
+         max(attempted_at) FILTER (WHERE status = 'LOAD_FAILED') AS last_failed_at
+  FROM load_history GROUP BY file_name)
+SELECT f.entity, f.batch_date, CAST(count(*) AS BIGINT) AS files,
+       CAST(sum(CASE WHEN coalesce(a.loaded, false) THEN 1 ELSE 0 END) AS BIGINT) AS loaded_files,
+       CAST(sum(CASE WHEN coalesce(a.loaded, false) THEN 0 ELSE 1 END) AS BIGINT) AS pending_files,
+       CAST(coalesce(sum(a.failures), 0) AS BIGINT) AS failed_attempts,
+       arg_max(a.last_error, a.last_failed_at) AS last_error
+FROM f LEFT JOIN a ON f.file_name = a.file_name
+GROUP BY f.entity, f.batch_date"""
