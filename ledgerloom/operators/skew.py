@@ -101,55 +101,70 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01, capacity: int =
     )
 
 
-def hot_key_values(df: DataFrame, key: str, min_share: float = 0.01) -> list:
-    """Non-NULL keys holding at least ``min_share`` of the rows.
+# Rows a salted task should receive at most, and the cap on salts per key.
+ROWS_PER_SALT = 1_000_000
+MAX_SALTS = 4096
+
+
+def hot_key_counts(df: DataFrame, key: str, min_share: float = 0.01) -> dict:
+    """``{key: rows}`` for non-NULL keys holding at least ``min_share`` of the rows.
 
     Spark's one-pass frequent-items summary keeps at most ``1 / min_share``
     counters and returns every key above the share plus possibly lighter
-    ones; a second pass counts just those candidates.  Both lists collected
-    to the driver are bounded by ``1 / min_share`` whatever the data size.
+    ones; a second pass counts just those candidates, grouping into at most
+    ``1 / min_share + 1`` buckets.  The dictionary is bounded by
+    ``1 / min_share`` entries whatever the data size.
     """
     row = df.select(key).stat.freqItems([key], support=min_share).first()
     candidates = sorted(v for v in (row[0] if row is not None else []) if v is not None)
     if not candidates:
-        return []
-    # confirm the candidates with exact counts: one more pass over the key
-    # column that groups into at most len(candidates) + 1 buckets
+        return {}
     bucket = F.when(F.col(key).isin(candidates), F.col(key))
     counts = df.select(bucket.alias("_k")).groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).collect()
     total = sum(r["_n"] for r in counts)
-    return sorted(r["_k"] for r in counts if r["_k"] is not None and r["_n"] >= min_share * total)
+    return {r["_k"]: r["_n"] for r in counts if r["_k"] is not None and r["_n"] >= min_share * total}
+
+
+def salts_for(counts: dict, rows_per_salt: int = ROWS_PER_SALT, max_salts: int = MAX_SALTS) -> dict:
+    """Salts per hot key: enough that each salted task gets about ``rows_per_salt`` rows."""
+    return {k: int(min(max_salts, max(2, -(-n // rows_per_salt)))) for k, n in counts.items()}
+
+
+def hot_key_values(df: DataFrame, key: str, min_share: float = 0.01) -> dict:
+    """Hot keys of ``df`` with the number of salts each should be spread over."""
+    return salts_for(hot_key_counts(df, key, min_share))
 
 
 def salted_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
-    hot_keys: Sequence,
+    hot_keys: dict | Sequence,
     salts: int = 32,
     how: str = "inner",
     salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Equi-join on ``key`` that spreads each hot key of ``big`` over ``salts`` tasks.
-
-    Rows of ``big`` with a hot key get a salt from a hash of ``salt_by``
-    (default: every column), so a retried task computes the same salt; pass
-    a few identifying columns so that unused columns can still be pruned from
-    the scan.  The rows of ``small`` with a hot key are repeated once per
-    salt; other keys keep salt 0.  ``how`` must keep ``big``'s side (inner
-    or left).
+    """Equi-join on ``key`` that spreads each hot key of ``big`` over several tasks.
+
+    ``hot_keys`` maps each hot key to its number of salts (a plain list uses
+    ``salts`` for every key).  Rows of ``big`` with a hot key get a salt from
+    a hash of ``salt_by`` (default: every column), so a retried task
+    computes the same salt; pass a few identifying columns so that unused
+    columns can still be pruned from the scan.  The rows of ``small`` with a
+    hot key are repeated once per salt; other keys keep salt 0.  ``how`` must
+    keep ``big``'s side (inner or left).
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins with the big side on the left")
     if not hot_keys:
         return big.join(small, key, how)
-    is_hot_big = F.col(key).isin(list(hot_keys))
+    per_key = dict(hot_keys) if isinstance(hot_keys, dict) else {k: salts for k in hot_keys}
+    key_type = big.schema[key].dataType
+    pairs = [x for k, n in sorted(per_key.items()) for x in (F.lit(k).cast(key_type), F.lit(n))]
+    n_salts = F.coalesce(F.element_at(F.create_map(*pairs), F.col(key)), F.lit(1))
     spread = [F.col(c) for c in (salt_by or big.columns)]
     big_salted = big.withColumn(
-        "_salt", F.when(is_hot_big, F.pmod(F.xxhash64(*spread), F.lit(salts))).otherwise(F.lit(0))
-    )
-    small_salted = small.withColumn(
-        "_salt",
-        F.explode(F.when(F.col(key).isin(list(hot_keys)), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        "_salt", F.when(n_salts > 1, F.pmod(F.xxhash64(*spread), n_salts)).otherwise(F.lit(0)).cast("int")
     )
+    small_salted = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")

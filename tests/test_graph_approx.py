@@ -129,6 +129,16 @@ def test_salted_join_equals_plain_join(spark):
     plain = Counter(tuple(r) for r in big.join(small, "key").collect())
     salted = Counter(tuple(r) for r in salted_join(big, small, "key", [7], salts=8).collect())
     assert salted == plain
+    per_key = Counter(tuple(r) for r in salted_join(big, small, "key", {7: 5, 1: 3, 5000000000: 2}).collect())
+    assert per_key == plain
+    left = Counter(tuple(r) for r in salted_join(big, small, "key", {7: 4}, how="left").collect())
+    assert left == Counter(tuple(r) for r in big.join(small, "key", "left").collect())
+
+
+def test_salts_grow_with_the_key(spark):
+    from ledgerloom.operators.skew import salts_for
+
+    assert salts_for({1: 10, 2: 3_500_000, 3: 10**12}, rows_per_salt=1_000_000, max_salts=64) == {1: 2, 2: 4, 3: 64}
 
 
 def test_value_ranks_match_sorted_positions(spark):
