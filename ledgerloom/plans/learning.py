@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import date_lit
 from ledgerloom.params import AS_OF, CANCELLED, COMPLETED
+from ledgerloom.session import ensure_checkpoint_dir
 
 CANCELLATION_CUTOFF = date(2025, 1, 1)
 
@@ -73,6 +74,17 @@ def cancellation_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Writes a feature table once to the shared checkpoint folder.
+
+    Every estimator in a pipeline makes its own pass over the training
+    data; reading stored features keeps those passes from re-running the
+    joins and aggregates that built them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _classifier(categoricals: list[str], numerics: list[str], label: str) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categoricals]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categoricals], outputCols=[f"{c}_vec" for c in categoricals])
@@ -92,7 +104,7 @@ def _balanced(df: DataFrame, label: str) -> DataFrame:
 
 def cancellation_model(orders: DataFrame, customers: DataFrame, cutoff: date = CANCELLATION_CUTOFF) -> DataFrame:
     """Held-out orders (dated on or after ``cutoff``) with the predicted chance of ending cancelled."""
-    data = cancellation_features(orders, customers).where(F.col("log_amount").isNotNull())
+    data = _stored(cancellation_features(orders, customers).where(F.col("log_amount").isNotNull()))
     train = _balanced(data.where(F.col("order_date") < date_lit(cutoff)), "cancelled")
     test = data.where(F.col("order_date") >= date_lit(cutoff)).withColumn("_weight", F.lit(1.0))
     numerics = ["log_amount", "day_of_week", "month", "entry_delay_days", "days_registered", "prior_orders", "prior_cancellations"]
@@ -118,9 +130,9 @@ def customer_profile(fact: DataFrame, as_of: date) -> DataFrame:
 def customer_value_clusters(fact: DataFrame, k: int = 4, as_of: date = AS_OF, seed: int = 7) -> DataFrame:
     """Customers grouped by k-means on standardised log spend, orders, recency and tenure."""
     profile = customer_profile(fact, as_of + timedelta(days=1))
-    features = profile.select(
+    features = _stored(profile.select(
         "*", F.log1p("spend").alias("_log_spend"), F.log1p("orders").alias("_log_orders")
-    )
+    ))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_log_spend", "_log_orders", "recency_days", "tenure_days"], outputCol="_raw", handleInvalid="skip"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
@@ -173,7 +185,7 @@ def churn_propensity(fact: DataFrame, as_of: date = AS_OF, horizon: int = 90, pe
         StandardScaler(inputCol="_raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="churned", weightCol="_weight", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(_balanced(prepared(train), "churned"))
+    model = pipeline.fit(_balanced(_stored(prepared(train)), "churned"))
     current = prepared(customer_profile(fact, as_of + timedelta(days=1)))
     return model.transform(current).select(
         "customer_id", "recency_days", "orders", vector_to_array("probability")[1].alias("churn_probability")

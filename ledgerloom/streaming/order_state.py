@@ -13,8 +13,10 @@ itself: one call of the Python function handles every order of a bucket
 that appears in a micro-batch with vectorised pandas operations, which cuts
 the per-group overhead of the stateful operator by the average bucket size.
 Each bucket's state row holds its orders as parallel arrays.  Choose the
-bucket count so that a bucket holds tens of orders (about the expected
-number of orders divided by 50); it is fixed for the life of a checkpoint.
+bucket count so that a bucket holds a few hundred orders (about the expected
+number of orders divided by 200): the per-group cost of the operator
+dominates below that, and rewriting a bucket's state row grows above it.
+The count is fixed for the life of a checkpoint.
 
 All filtering and cleaning happens in JVM expressions before the stateful
 step; the Python function only compares versions.
@@ -45,7 +47,7 @@ DELTA_COLUMNS = ["order_date", "customer_id", "d_orders", "d_completed", "d_cent
 DELTA_SCHEMA = (
     "order_date date, customer_id long, d_orders long, d_completed long, d_cents long, d_completed_cents long"
 )
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 1024
 
 
 def contributions(raw_orders: DataFrame, start_date=START_DATE, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

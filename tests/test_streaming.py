@@ -61,7 +61,7 @@ def run_in_drops(spark, fn, sql, **options):
     return result
 
 
-@pytest.mark.parametrize("buckets", [2, 4096])
+@pytest.mark.parametrize("buckets", [2, 1024])
 def test_daily_revenue_revises_days(spark, buckets):
     result = run_in_drops(spark, jobs.stream_daily_revenue, streams_sql.STREAM_DAILY_REVENUE_SQL, state_buckets=buckets)
     got = {r["order_date"]: (r["completed_orders"], r["revenue"]) for r in result.collect()}
@@ -71,7 +71,7 @@ def test_daily_revenue_revises_days(spark, buckets):
     assert got[date(2025, 7, 4)] == (1, Decimal("2.50"))
 
 
-@pytest.mark.parametrize("buckets", [1, 4096])
+@pytest.mark.parametrize("buckets", [1, 1024])
 def test_customer_metrics(spark, buckets):
     result = run_in_drops(spark, jobs.stream_customer_metrics, streams_sql.STREAM_CUSTOMER_METRICS_SQL, state_buckets=buckets)
     got = {r["customer_id"]: tuple(r)[1:] for r in result.collect()}
