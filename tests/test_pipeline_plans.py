@@ -82,3 +82,29 @@ def test_partition_pruning(spark, sf001):
     files = recent.select(F.input_file_name()).distinct().collect()
     assert all("order_year=2025" in f[0] for f in files)
     assert table_path(sf001, "x").endswith("x.parquet")
+
+
+def test_clustered_files_have_disjoint_ranges(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    m = models_from(read_table(spark, sf001, "raw_customers"), read_table(spark, sf001, "raw_orders"))
+    path = f"{tempfile.mkdtemp(prefix='ledgerloom-', dir='/tmp')}/fct"
+    written = layout.write_clustered(m.fct_orders, path, num_files=6)
+    assert written.count() == m.fct_orders.count()
+    ranges = []
+    for f in glob.glob(f"{path}/*.parquet"):
+        t = pq.read_table(f, columns=["order_date", "customer_id"])
+        if t.num_rows == 0:
+            continue
+        keys = list(zip(t.column("order_date").to_pylist(), t.column("customer_id").to_pylist()))
+        assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert len(ranges) > 1
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    lookup = layout.write_for_lookup(m.fct_orders, f"{path}-lookup", ["order_date", "customer_id"], ["customer_id"], num_files=4)
+    assert lookup.count() == m.fct_orders.count()
+    pruned = _plan(lookup.where("order_date = DATE'2025-07-15' AND customer_id = 1000"))
+    assert "PushedFilters: [IsNotNull(order_date), IsNotNull(customer_id), EqualTo(order_date" in pruned
