@@ -8,6 +8,7 @@ from ledgerloom.jobs.models import models_from, staged
 from ledgerloom.operators import versions
 from ledgerloom.operators.skew import heavy_keys
 from ledgerloom.plans import analytics, marts, staging
+from ledgerloom.session import new_run_dir
 from ledgerloom.sources.tables import read_table
 
 
@@ -30,12 +31,20 @@ def fct_orders_latest_only_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models_from(customers, orders).fct_orders
 
 
+def _quarantine(spark: SparkSession, rejects: DataFrame, name: str) -> DataFrame:
+    path = f"{new_run_dir(spark, name)}/quarantine"
+    rejects.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def staging_order_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.order_rejects(read_table(spark, data_dir, "raw_orders"))
+    """Raw orders that staging drops, with the first rule broken, written to a quarantine table."""
+    return _quarantine(spark, staging.order_rejects(read_table(spark, data_dir, "raw_orders")), "order-rejects")
 
 
 def staging_customer_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.customer_rejects(read_table(spark, data_dir, "raw_customers"))
+    """Raw customers that staging drops, with the first rule broken, written to a quarantine table."""
+    return _quarantine(spark, staging.customer_rejects(read_table(spark, data_dir, "raw_customers")), "customer-rejects")
 
 
 def raw_duplicate_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:

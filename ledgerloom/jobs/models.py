@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.params import DEFAULT_PARAMS, RunParams
 from ledgerloom.plans import marts, staging
+from ledgerloom.session import new_run_dir
+from ledgerloom.sources.publish import publish_table, publish_view
 from ledgerloom.sources.tables import read_table
 
 
@@ -43,13 +45,19 @@ def build_models(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT
 
 
 def stg_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged customers: registered since the start date with a plausible email, cleaned."""
-    return staged(spark, data_dir)[0]
+    """Staged customers: registered since the start date with a plausible email, cleaned.
+
+    Published as the session view ``stg_customers``.
+    """
+    return publish_view(staged(spark, data_dir)[0], "stg_customers")
 
 
 def stg_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged orders: since the start date, with a customer and a non-negative amount."""
-    return staged(spark, data_dir)[1]
+    """Staged orders: since the start date, with a customer and a non-negative amount.
+
+    Published as the session view ``stg_orders``.
+    """
+    return publish_view(staged(spark, data_dir)[1], "stg_orders")
 
 
 def int_customer_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +67,16 @@ def int_customer_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension with its three segment labels."""
+    """The customer dimension with its three segment labels, stored in full as a new version."""
     customers, orders = staged(spark, data_dir)
-    return marts.dim_customers(marts.int_customer_orders(customers, orders))
+    dim = marts.dim_customers(marts.int_customer_orders(customers, orders))
+    path = publish_table(spark, dim, new_run_dir(spark, "dim-customers"), "dim_customers")
+    return spark.read.parquet(path)
 
 
 def fct_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order fact."""
+    """The order fact, stored in full as a new version."""
     customers, orders = staged(spark, data_dir)
-    return marts.fct_orders(orders, customers)
+    fact = marts.fct_orders(orders, customers)
+    path = publish_table(spark, fact, new_run_dir(spark, "fct-orders"), "fct_orders")
+    return spark.read.parquet(path)
