@@ -5,6 +5,12 @@ for its name.  Pending files are judged by the strict rules, one load per
 batch date: one bad record keeps the whole batch out.  Loaded rows are
 appended to the raw table, then one attempt per file is appended to the
 history, so a rerun sees the files as loaded and adds nothing twice.
+
+Raw rows are written with an extra ``_file_name`` column, which readers
+using the declared raw schema never see.  If a run stops after the raw
+append but before the history append, the rerun finds those files already
+in the raw table (a filter on ``_file_name`` that Parquet statistics prune)
+and only records their attempts.
 """
 
 from __future__ import annotations
@@ -14,6 +20,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.functions.calendar import ts_ntz_lit
 from ledgerloom.schemas import ENTITY_SCHEMAS, LOAD_HISTORY
@@ -29,6 +37,19 @@ def pending_files(stage: DataFrame, history: DataFrame, entity: str) -> DataFram
     return stage.where(F.col("entity") == entity).join(done, "file_name", "left_anti")
 
 
+def files_in_raw(spark: SparkSession, raw_target: str, entity: str, names: list[str]) -> list[str]:
+    """Which of ``names`` already have rows in the raw table (from an interrupted earlier run)."""
+    if not names:
+        return []
+    schema = T.StructType(ENTITY_SCHEMAS[entity].fields + [T.StructField("_file_name", T.StringType())])
+    try:
+        raw = spark.read.schema(schema).parquet(raw_target)
+        rows = raw.where(F.col("_file_name").isin(names)).select("_file_name").distinct().collect()
+    except AnalysisException:
+        return []
+    return [r[0] for r in rows]
+
+
 @dataclass
 class LoadResult:
     rows: DataFrame  # file_name plus the raw columns of every loaded record
@@ -57,7 +78,9 @@ def load_pending(
     loaded_path = f"{run_folder}/loaded"
     rows.write.mode("errorifexists").parquet(loaded_path)
     loaded = spark.read.parquet(loaded_path)
-    append_raw = loaded.select(*schema.fieldNames())
+    names = [r[0] for r in files.where("batch_ok").select("file_name").collect()]
+    done = files_in_raw(spark, raw_target, entity, names)
+    append_raw = loaded.where(~F.col("file_name").isin(done)).select(*schema.fieldNames(), F.col("file_name").alias("_file_name"))
     append_raw.write.mode("append").parquet(raw_target)
 
     first_reason = F.get(F.filter("records", lambda r: r["reason"].isNotNull()), 0)["reason"]

@@ -161,3 +161,20 @@ def test_publish_table_and_load_stamp(spark):
     assert spark.read.parquet(path).count() == 4 and TableStore(spark, root).read("t").count() == 4
     stamped = stamp_load_time(spark.range(1), datetime(2025, 8, 1, tzinfo=timezone.utc)).first()["loaded_at"]
     assert stamped.replace(tzinfo=None) == datetime(2025, 8, 1)
+
+
+def test_rerun_after_stop_between_writes_adds_nothing(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    stage = read_table(spark, data_dir, "stage_files")
+    history = read_table(spark, data_dir, "load_history")
+    root = scratch()
+    first = load_pending(spark, stage, history, "orders", f"{root}/raw", f"{root}/history-lost",
+                         datetime(2025, 8, 1), f"{root}/run1")
+    n = first.rows.count()
+    assert n > 0
+    # the attempts of the first run were lost: the rerun must not append the same files again
+    second = load_pending(spark, stage, history, "orders", f"{root}/raw", f"{root}/history",
+                          datetime(2025, 8, 1), f"{root}/run2")
+    assert spark.read.schema(RAW_ORDERS).parquet(f"{root}/raw").count() == n
+    assert second.attempts.where("status = 'LOADED'").count() == first.attempts.where("status = 'LOADED'").count()
+    assert RAW_ORDERS.fieldNames() == spark.read.schema(RAW_ORDERS).parquet(f"{root}/raw").columns
