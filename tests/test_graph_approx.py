@@ -3,7 +3,6 @@
 import math
 import re
 from collections import Counter
-from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
