@@ -171,3 +171,21 @@ SELECT f.entity, f.batch_date, CAST(count(*) AS BIGINT) AS files,
        arg_max(a.last_error, a.last_failed_at) AS last_error
 FROM f LEFT JOIN a ON f.file_name = a.file_name
 GROUP BY f.entity, f.batch_date"""
+
+CUSTOMER_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE keys AS (
+  SELECT customer_id, 'e:' || lower(trim(email, ' ')) AS k FROM raw_customers
+  WHERE email IS NOT NULL AND contains(lower(trim(email, ' ')), '@')
+  UNION
+  SELECT customer_id, 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') FROM raw_customers
+  WHERE phone IS NOT NULL AND length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7),
+edges AS (
+  SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM keys a JOIN keys b ON a.k = b.k),
+reach(node, other) AS (
+  SELECT DISTINCT customer_id, customer_id FROM raw_customers
+  UNION
+  SELECT r.node, e.b FROM reach r JOIN edges e ON r.other = e.a),
+clusters AS (SELECT node, min(other) AS cluster_id FROM reach GROUP BY node)
+SELECT node AS customer_id, cluster_id,
+       CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size
+FROM clusters"""

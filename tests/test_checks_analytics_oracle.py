@@ -33,6 +33,7 @@ CASES = [
     (analytics.customer_running_revenue_job, analytics_sql.CUSTOMER_RUNNING_REVENUE_SQL, False),
     (analytics.order_interpurchase_gaps_job, analytics_sql.ORDER_INTERPURCHASE_GAPS_SQL, False),
     (analytics.stage_load_backlog_job, analytics_sql.STAGE_LOAD_BACKLOG_SQL, False),
+    (analytics.customer_identity_clusters_job, analytics_sql.CUSTOMER_IDENTITY_CLUSTERS_SQL, False),
 ]
 
 
