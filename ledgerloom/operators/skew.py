@@ -1,25 +1,30 @@
-"""Skew handling: find heavy join keys in one cheap pass and salt them.
+"""Skew handling: find heavy keys cheaply and salt them in joins.
 
 A single key (a shared guest account, a NULL key) can hold a large share of
 the order rows.  Hash-partitioned joins and windows put every row of a key in
 one task, so such keys are found first and split.
 
-``heavy_keys`` runs a mergeable Misra-Gries summary per partition with
-``mapInArrow`` and sums the summaries with a small aggregate.  With capacity
-``k`` every estimate is at most ``N / (k + 1)`` below the true count, so every
-key holding more than that share is found, and the number of keys returned is
-bounded by ``k`` no matter how large the input is.
+* ``heavy_keys`` reports heavy keys with estimated counts in one pass: a
+  mergeable Misra-Gries summary per partition (``mapInArrow``), summed by a
+  small aggregate.  With capacity ``k`` every estimate is at most
+  ``N / (k + 1)`` below the true count, and at most ``k`` keys come back no
+  matter how large the input is.
+* ``hot_key_counts`` feeds joins without leaving the JVM: Spark's
+  frequent-items summary proposes candidates and one more pass counts them.
+* ``salted_join`` spreads each hot key over salts in proportion to its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerloom.tasks import ship_by_value
 
@@ -50,8 +55,9 @@ def _summarise(key: str, capacity: int, key_type: pa.DataType):
             total += len(column)
             if len(column) == 0:
                 continue
+            ones = pa.array(np.ones(len(column), dtype=np.int64))
             table = pa.table({"k": pa.concat_arrays([keys, column.cast(key_type)]),
-                              "c": pa.concat_arrays([counts, pa.array([1] * len(column), pa.int64())])})
+                              "c": pa.concat_arrays([counts, ones])})
             grouped = table.group_by("k", use_threads=False).aggregate([("c", "sum")])
             keys, counts = _prune(grouped.column("k").combine_chunks(), grouped.column("c_sum").combine_chunks(), capacity)
         yield pa.RecordBatch.from_arrays(
@@ -76,8 +82,6 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01, capacity: int =
     The result never has more than ``capacity`` rows.
     """
     key_field = df.schema[key]
-    from pyspark.sql.pandas.types import to_arrow_type
-
     arrow_type = to_arrow_type(key_field.dataType)
     out_schema = T.StructType(
         [
