@@ -11,6 +11,7 @@ checked, and only then released to readers.
 from __future__ import annotations
 
 from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.quality import QualityCheckFailed
@@ -49,6 +50,9 @@ def run_daily(
 
     Raw tables are lists of Parquet paths; loads append to the last path of
     each list.  The freshness log is appended at ``freshness_log_path``.
+    A layer run alone reads what earlier layers stored in ``run_folder``
+    (the staged tables, the released marts), so a later layer can be rerun
+    on its own after an earlier run of the same folder.
     """
     selected = set(STEPS) if layers is None else {s for layer in layers for s in LAYERS[layer]}
     store = TableStore(spark, f"{run_folder}/marts")
@@ -89,7 +93,9 @@ def run_daily(
             )
         elif step == "marts":
             t = _staged(spark, run_folder, state)
-            metrics = state.get("int_customer_orders") or marts.int_customer_orders(t["stg_customers"], t["stg_orders"])
+            metrics = state.get("int_customer_orders")
+            if metrics is None:
+                metrics = marts.int_customer_orders(t["stg_customers"], t["stg_orders"])
             dim = marts.dim_customers(metrics)
             fct = marts.fct_orders(t["stg_orders"], t["stg_customers"], params.start_date, params.loaded_at)
             mart_paths["fct_orders"] = store.write_version(fct, "fct_orders")
