@@ -108,3 +108,12 @@ def test_clustered_files_have_disjoint_ranges(spark, sf001):
     assert lookup.count() == m.fct_orders.count()
     pruned = _plan(lookup.where("order_date = DATE'2025-07-15' AND customer_id = 1000"))
     assert "PushedFilters: [IsNotNull(order_date), IsNotNull(customer_id), EqualTo(order_date" in pruned
+
+
+def test_later_layers_run_alone_after_staging(spark):
+    c, o = frames(spark, drop_orders=(106,))
+    first, root = _run(spark, c, o, layers=["staging"])
+    assert first == {"staging": "succeeded", "test_staging": "succeeded"}
+    later, _ = _run(spark, c, o, layers=["intermediate", "marts", "freshness"], root=root)
+    assert later == {"intermediate": "succeeded", "marts": "succeeded", "test_marts": "succeeded", "freshness": "succeeded"}
+    assert spark.read.parquet(f"{root}/freshness_log").count() == 1
