@@ -135,6 +135,7 @@ def test_range_and_unique_email_edges(spark):
                                "total_amount decimal(18,2)")
     bad = [r[0] for r in q.check_range(df, "total_amount", 0, 1000000).collect()]
     assert bad == [Decimal("-0.01"), Decimal("1000000.01")]
+    # made up for the test: two customers whose emails differ only in case and padding
     c, o = frames(spark, extra_customers=[(7, "Gi", "Lee", "A@x.io", None, date(2022, 1, 1), "Active", None, None),
                                            (8, "Ha", "Lee", " a@x.io", None, date(2022, 1, 1), "Active", None, None)])
     dup = q.check_unique(models_from(c, o).stg_customers, "email").collect()

@@ -60,6 +60,7 @@ def test_load_new_files_once(spark, data_root, folder):
 
 
 def test_upsert_newest_wins(spark):
+    # made up for the test: current and staged versions of three orders
     ts = datetime(2025, 7, 1)
     later = datetime(2025, 7, 2)
     current = spark.createDataFrame(
@@ -110,6 +111,7 @@ def test_release_switches_together_and_failed_write_keeps_old(spark):
 def test_history_validity_intervals(spark):
     from ledgerloom.schemas import RAW_CUSTOMERS
 
+    # made up for the test: versions of two customers, with repeats and a change back
     t = [datetime(2025, 1, d) for d in range(1, 6)]
     rows = [
         (1, "A", "L", "a@x.io", None, date(2021, 1, 1), "Active", t[0], t[0]),

@@ -42,6 +42,7 @@ order_rows = st.lists(
 
 
 def _frames(spark, rows):
+    # made up for the test: six customers (one with a bad email, one with two versions)
     customers = [
         (c, "a", "b", f"c{c}@x.io" if c != 5 else "bad", None, date(2020, 1, 1) + timedelta(days=c * 40), "Active", None, None)
         for c in range(1, 7)
