@@ -33,12 +33,15 @@ def band(c: Column | str, bands: Sequence[tuple[float, str]], default: str) -> C
 
 
 def spend_segment(c: Column | str = "total_spent") -> Column:
+    """VIP, Premium, Standard or New from total spend."""
     return band(c, SPEND_BANDS, SPEND_DEFAULT)
 
 
 def frequency_segment(c: Column | str = "total_orders") -> Column:
+    """High, Medium or Low Frequency, or No Orders, from the distinct order count."""
     return band(c, FREQUENCY_BANDS, FREQUENCY_DEFAULT)
 
 
 def tenure_segment(c: Column | str = "customer_lifetime_days") -> Column:
+    """Long-term, Medium-term, Short-term or New from the days between first and last order."""
     return band(c, TENURE_BANDS, TENURE_DEFAULT)

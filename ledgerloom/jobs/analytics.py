@@ -13,14 +13,17 @@ from ledgerloom.sources.tables import read_table
 
 
 def latest_order_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of each order in the raw order table."""
     return versions.latest_order_versions(read_table(spark, data_dir, "raw_orders"))
 
 
 def latest_customer_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of each customer in the raw customer table."""
     return versions.latest_customer_versions(read_table(spark, data_dir, "raw_customers"))
 
 
 def customer_history_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer versions with validity intervals, so attributes can be read as of any time."""
     return versions.customer_history(read_table(spark, data_dir, "raw_customers"))
 
 
@@ -48,47 +51,57 @@ def staging_customer_rejects_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def raw_duplicate_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order versions stored more than once, with their number of copies."""
     return analytics.raw_duplicate_rows(read_table(spark, data_dir, "raw_orders"))
 
 
 def orphan_orders_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged orders missing from the fact, by whether their customer is unknown or filtered."""
     customers, orders = staged(spark, data_dir)
     return analytics.orphan_orders_report(orders, customers, read_table(spark, data_dir, "raw_customers"))
 
 
 def shared_email_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails held by more than one staged customer."""
     return analytics.shared_email_customers(staged(spark, data_dir)[0])
 
 
 def late_arrivals_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per month with a version 30 or more days after the order date."""
     return analytics.late_arrivals_by_month(read_table(spark, data_dir, "raw_orders"))
 
 
 def freshness_missing_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run days of the freshness log with no row or with repeated rows."""
     return analytics.freshness_missing_runs(read_table(spark, data_dir, "freshness_log"))
 
 
 def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per registration cohort and months since the cohort month."""
     customers, orders = staged(spark, data_dir)
     return analytics.customer_cohort_retention(marts.fct_orders(orders, customers), customers)
 
 
 def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between spend segments from the end of 2024 to the run date."""
     customers, orders = staged(spark, data_dir)
     return analytics.segment_migration(customers, orders)
 
 
 def customer_rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1-5 of customers with completed orders."""
     customers, orders = staged(spark, data_dir)
     return analytics.customer_rfm_scores(marts.fct_orders(orders, customers))
 
 
 def customer_running_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running completed revenue per customer in order-date order."""
     customers, orders = staged(spark, data_dir)
     return analytics.customer_running_revenue(marts.fct_orders(orders, customers))
 
 
 def order_interpurchase_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and longest gap between a customer's completed-order dates."""
     customers, orders = staged(spark, data_dir)
     return analytics.order_interpurchase_gaps(marts.fct_orders(orders, customers))
 
@@ -114,6 +127,7 @@ def cancellation_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_value_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer groups found by k-means on spend, orders, recency and tenure."""
     from ledgerloom.plans import learning
 
     customers, orders = staged(spark, data_dir)
@@ -121,6 +135,7 @@ def customer_value_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def churn_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of no completed order in the 90 days after the run date."""
     from ledgerloom.plans import learning
 
     customers, orders = staged(spark, data_dir)

@@ -47,6 +47,7 @@ def trailing_revenue_partitioned_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def write_clustered_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rewritten in files of disjoint (order_date, customer_id) ranges."""
     path = f"{new_run_dir(spark, 'fact-clustered')}/fct_orders"
     return layout.write_clustered(build_models(spark, data_dir).fct_orders, path)
 

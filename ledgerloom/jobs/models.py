@@ -25,6 +25,7 @@ class Models:
 
 
 def staged(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_PARAMS) -> tuple[DataFrame, DataFrame]:
+    """The staged customers and orders of the raw tables in ``data_dir``."""
     customers = staging.stg_customers(read_table(spark, data_dir, "raw_customers"), params.start_date, params.loaded_at)
     orders = staging.stg_orders(read_table(spark, data_dir, "raw_orders"), params.start_date, params.loaded_at)
     return customers, orders
@@ -41,6 +42,7 @@ def models_from(raw_customers: DataFrame, raw_orders: DataFrame, params: RunPara
 
 
 def build_models(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT_PARAMS) -> Models:
+    """Every model of the raw tables in ``data_dir``."""
     return models_from(read_table(spark, data_dir, "raw_customers"), read_table(spark, data_dir, "raw_orders"), params)
 
 

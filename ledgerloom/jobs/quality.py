@@ -56,12 +56,15 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def staging_quality_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen declared checks on the staging models, one row per check."""
     return checks.quality_report(_tables(spark, data_dir), layer="staging")
 
 
 def mart_quality_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five declared checks on the fact and dimension, one row per check."""
     return checks.quality_report(_tables(spark, data_dir), layer="marts")
 
 
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eighteen declared checks; ``checks.assert_passed`` turns a failure into an error."""
     return checks.quality_report(_tables(spark, data_dir))

@@ -21,20 +21,24 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_load_stage_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged order files streamed into a raw table, each file name once."""
     target, ck = _paths(spark, "stream-stage")
     return jobs.stream_load_stage_files(spark, stream_glob(table_path(data_dir, "stage_files")), target, ck)
 
 
 def stream_dedup_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw order feed streamed without exact repeats."""
     target, ck = _paths(spark, "stream-dedup")
     return jobs.stream_dedup_orders(spark, stream_glob(table_path(data_dir, "raw_orders")), target, ck)
 
 
 def stream_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily completed revenue kept current from each order's newest streamed version."""
     target, ck = _paths(spark, "stream-daily-revenue")
     return jobs.stream_daily_revenue(spark, stream_glob(table_path(data_dir, "raw_orders")), target, ck)
 
 
 def stream_customer_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer order counts and spend kept current from newest streamed versions."""
     target, ck = _paths(spark, "stream-customer-metrics")
     return jobs.stream_customer_metrics(spark, stream_glob(table_path(data_dir, "raw_orders")), target, ck)

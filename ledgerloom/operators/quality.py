@@ -58,18 +58,22 @@ def check_non_negative(df: DataFrame, column: str) -> DataFrame:
 
 
 def not_null_failures(column: str) -> Column:
+    """Rows where ``column`` is NULL."""
     return F.count_if(F.col(column).isNull())
 
 
 def valid_email_failures(column: str = "email") -> Column:
+    """Rows whose email is NULL or lacks an '@' followed by a '.'."""
     return F.count_if(~F.coalesce(has_email_shape(column), F.lit(False)))
 
 
 def range_failures(column: str, lo, hi) -> Column:
+    """Rows outside ``[lo, hi]``; NULL passes."""
     return F.count_if(~F.col(column).between(lo, hi))
 
 
 def non_negative_failures(column: str) -> Column:
+    """Rows below 0."""
     return F.count_if(F.col(column) < 0)
 
 
@@ -79,4 +83,5 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
 
 
 def relationship_failures(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """One row: child rows whose non-NULL key has no parent."""
     return check_relationship(child, column, parent, field).agg(F.count(F.lit(1)).alias("failures"))

@@ -97,10 +97,12 @@ def status_count(status: str, column: str = "order_status") -> Column:
 
 
 def agg_distinct_orders(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct orders per group."""
     return df.groupBy(*keys).agg(distinct_orders().alias("total_orders"))
 
 
 def agg_status_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Completed and cancelled row counts per group."""
     return df.groupBy(*keys).agg(
         status_count(COMPLETED).alias("completed_orders"),
         status_count(CANCELLED).alias("cancelled_orders"),
@@ -115,6 +117,7 @@ def agg_sum_avg(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 
 def agg_first_last_date(df: DataFrame, keys: Sequence[str], column: str = "order_date") -> DataFrame:
+    """Earliest and latest date per group."""
     return df.groupBy(*keys).agg(
         F.min(column).alias(f"first_{column}"), F.max(column).alias(f"last_{column}")
     )

@@ -31,10 +31,12 @@ def latest_versions(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def latest_order_versions(raw_orders: DataFrame) -> DataFrame:
+    """The newest row per order id."""
     return latest_versions(raw_orders, "order_id", ORDER_VERSION_ORDER)
 
 
 def latest_customer_versions(raw_customers: DataFrame) -> DataFrame:
+    """The newest row per customer id, ties broken by the customer tie rule."""
     return latest_versions(raw_customers, "customer_id", CUSTOMER_VERSION_ORDER)
 
 

@@ -18,6 +18,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def completed(fact: DataFrame) -> DataFrame:
+    """Fact rows whose cleaned status is exactly COMPLETED."""
     return fact.where(F.col("order_status") == COMPLETED)
 
 

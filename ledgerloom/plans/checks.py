@@ -68,6 +68,7 @@ def _row_failure(check: Check) -> Column:
 
 
 def select_checks(layer: str | None = None, model: str | None = None, check_name: str | None = None) -> list[tuple[int, Check]]:
+    """The declared checks matching the selection, with their report positions."""
     return [
         (i, c)
         for i, c in enumerate(DECLARED_CHECKS)

@@ -24,6 +24,7 @@ def exact_avg(x: str) -> str:
 
 
 def upper_full(x: str) -> str:
+    """DuckDB expression: trim spaces and upper-case with the full mapping of 'ß'."""
     return f"upper(replace(trim({x}, ' '), 'ß', 'SS'))"
 
 

@@ -25,6 +25,7 @@ from ledgerloom.params import AS_OF, COMPLETED, REPORT_SINCE, RUN_ID, TRAILING_D
 
 
 def completed(fact: DataFrame) -> DataFrame:
+    """Fact rows whose cleaned status is exactly COMPLETED."""
     return filter_status(fact, COMPLETED)
 
 

@@ -33,6 +33,7 @@ def extract_changed(df: DataFrame, as_of: date, lookback_days: int | None = 1) -
 
 
 def csv_field(name: str, dtype: T.DataType) -> Column:
+    """One column as CSV text: quoted text, bare numbers and dates, unquoted NULL token."""
     c = F.col(name)
     if isinstance(dtype, T.StringType):
         text = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))

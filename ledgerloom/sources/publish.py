@@ -32,6 +32,7 @@ def append_rows(df: DataFrame, target: str, columns: Sequence[str] | None = None
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, root: str) -> None:
+    """Creates the catalog namespace under ``root`` when missing."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}/{namespace}.db'")
 
 

@@ -15,6 +15,7 @@ from ledgerloom.schemas import RAW_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -138,4 +138,5 @@ def order_deltas(raw_orders: DataFrame, start_date=START_DATE, buckets: int = DE
 
 
 def cents_to_money(c: Column) -> Column:
+    """Whole cents to a decimal(28,2) amount."""
     return (c.cast("decimal(38,0)") / 100).cast("decimal(28,2)")

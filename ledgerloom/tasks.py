@@ -13,4 +13,5 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
+    """Pickles the functions of ``module_name`` by value for executors."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
