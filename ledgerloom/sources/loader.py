@@ -78,6 +78,7 @@ def load_pending(
     loaded_path = f"{run_folder}/loaded"
     rows.write.mode("errorifexists").parquet(loaded_path)
     loaded = spark.read.parquet(loaded_path)
+    # one name per file loaded in this run (a day's extract files), not per record
     names = [r[0] for r in files.where("batch_ok").select("file_name").collect()]
     done = files_in_raw(spark, raw_target, entity, names)
     append_raw = loaded.where(~F.col("file_name").isin(done)).select(*schema.fieldNames(), F.col("file_name").alias("_file_name"))
