@@ -145,3 +145,8 @@ def churn_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_load_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged files per batch still waiting for a successful load, with failures so far."""
     return analytics.stage_load_backlog(read_table(spark, data_dir, "stage_files"), read_table(spark, data_dir, "load_history"))
+
+
+def fact_count_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of the fact's row count from the freshness log."""
+    return analytics.fact_count_drift(read_table(spark, data_dir, "freshness_log"))

@@ -248,3 +248,29 @@ def stage_load_backlog(stage_files: DataFrame, load_history: DataFrame) -> DataF
         F.coalesce(F.sum("_failures"), F.lit(0)).cast("bigint").alias("failed_attempts"),
         F.max_by(F.col("_last_failure.error_message"), F.col("_last_failure.attempted_at")).alias("last_error"),
     )
+
+
+def fact_count_drift(log: DataFrame, table_name: str = "fct_orders") -> DataFrame:
+    """Day-over-day change of the fact's row count, to catch a run that silently lost rows.
+
+    Per run day the latest logged row counts (greatest ``last_updated_at``,
+    NULL oldest, then the greatest count).  ``change_pct`` is NULL when the
+    previous count is NULL or 0; ``dropped`` marks a count below the
+    previous one.  The log holds one row per run, so the ordering window
+    runs over at most one row per calendar day.
+    """
+    rows = log.where(F.col("table_name") == table_name).select(
+        F.to_date("pipeline_run_id").alias("run_date"), "last_updated_at", "record_count"
+    )
+    latest = rows.groupBy("run_date").agg(F.max(F.struct("last_updated_at", "record_count")).alias("_v"))
+    w = Window.orderBy("run_date")
+    counted = latest.select("run_date", F.col("_v.record_count").alias("record_count"))
+    previous = F.lag("record_count").over(w)
+    return counted.select(
+        "run_date",
+        "record_count",
+        previous.alias("previous_count"),
+        (F.col("record_count") - previous).alias("change"),
+        F.when(previous != 0, (F.col("record_count") - previous) / previous).alias("change_pct"),
+        (F.col("record_count") < previous).alias("dropped"),
+    )

@@ -189,3 +189,15 @@ clusters AS (SELECT node, min(other) AS cluster_id FROM reach GROUP BY node)
 SELECT node AS customer_id, cluster_id,
        CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size
 FROM clusters"""
+
+FACT_COUNT_DRIFT_SQL = """
+WITH r AS (
+  SELECT CAST(pipeline_run_id AS DATE) AS run_date, record_count,
+         row_number() OVER (PARTITION BY CAST(pipeline_run_id AS DATE)
+                            ORDER BY last_updated_at DESC NULLS LAST, record_count DESC) AS rn
+  FROM freshness_log WHERE table_name = 'fct_orders'),
+d AS (SELECT run_date, record_count, lag(record_count) OVER (ORDER BY run_date) AS previous_count FROM r WHERE rn = 1)
+SELECT run_date, record_count, previous_count, record_count - previous_count AS change,
+       CASE WHEN previous_count <> 0 THEN (record_count - previous_count) / previous_count END AS change_pct,
+       record_count < previous_count AS dropped
+FROM d"""
