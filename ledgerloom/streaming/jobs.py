@@ -2,13 +2,16 @@
 
 Every job writes through a checkpoint folder, so a stopped query resumes from
 its saved offsets and state.  Results with revisions are kept as append-only
-change logs (one folder per micro-batch, rewritten whole if that batch is
-retried) and read through a view that takes the newest row per key, so a
-retried batch never duplicates rows.
+change logs: every attempt of a micro-batch writes a new folder stamped with
+its write time, and readers take each key's row from the newest batch and,
+within it, the newest attempt.  A retried batch replays the same offsets and
+state, so its rows are the same and nothing is ever deleted or duplicated.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,16 +81,21 @@ def stream_dedup_orders(spark: SparkSession, source: str, target: str, checkpoin
 
 def _changelog_sink(target: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        stamped = batch.withColumns(
+            {"_batch": F.lit(batch_id).cast("long"), "_written": F.lit(time.time_ns()).cast("long")}
+        )
+        stamped.write.mode("errorifexists").parquet(f"{target}/batch-{batch_id:012d}-{attempt}")
 
     return write
 
 
 def read_changelog(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
     """The newest row per key of a change log written by the revised-aggregate jobs."""
-    log = spark.read.parquet(target)
-    newest = log.groupBy(*keys).agg(F.max("_batch").alias("_batch"))
-    return log.join(newest, [*keys, "_batch"]).drop("_batch", "batch")
+    log = spark.read.option("recursiveFileLookup", "true").parquet(target)
+    values = [c for c in log.columns if c not in keys and c not in ("_batch", "_written")]
+    newest = log.groupBy(*keys).agg(F.max(F.struct("_batch", "_written", *values)).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def _revised_aggregate(

@@ -127,3 +127,14 @@ def test_random_versions_match_batch_definition(spark):
         sub = f"{root}/{fn.__name__}"
         result = fn(spark, f"{folder}/*", f"{sub}/result", f"{sub}/checkpoint", max_files_per_trigger=1, state_buckets=3)
         assert norm_rows([tuple(r) for r in result.collect()]) == norm_rows(duck(folder, sql))
+
+
+def test_retried_batch_is_read_once(spark):
+    root, _ = landing(spark)
+    sink = jobs._changelog_sink(f"{root}/log")
+    first = spark.createDataFrame([(date(2025, 7, 1), 2, 100), (date(2025, 7, 2), 1, 5)], "order_date date, n long, c long")
+    sink(first, 0)
+    sink(first, 0)  # the same batch written again by a retry
+    sink(spark.createDataFrame([(date(2025, 7, 1), 3, 150)], "order_date date, n long, c long"), 1)
+    got = sorted(tuple(r) for r in jobs.read_changelog(spark, f"{root}/log", ["order_date"]).collect())
+    assert got == [(date(2025, 7, 1), 3, 150), (date(2025, 7, 2), 1, 5)]
