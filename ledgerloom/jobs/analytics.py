@@ -150,3 +150,8 @@ def stage_load_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_count_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-over-day change of the fact's row count from the freshness log."""
     return analytics.fact_count_drift(read_table(spark, data_dir, "freshness_log"))
+
+
+def order_status_spellings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order status spellings with their cleaned form, counts and whether they are known."""
+    return analytics.order_status_spellings(read_table(spark, data_dir, "raw_orders"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import date_lit, month_start
+from ledgerloom.functions.cleaning import normalize_upper
 from ledgerloom.functions.segments import spend_segment
 from ledgerloom.operators.ranking import with_rank
 from ledgerloom.params import AS_OF, COMPLETED
@@ -274,3 +275,28 @@ def fact_count_drift(log: DataFrame, table_name: str = "fct_orders") -> DataFram
         F.when(previous != 0, (F.col("record_count") - previous) / previous).alias("change_pct"),
         (F.col("record_count") < previous).alias("dropped"),
     )
+
+
+# The order statuses the source system knows, as they read after cleaning.
+KNOWN_STATUSES = ("COMPLETED", "CANCELLED", "PENDING", "SHIPPED", "REFUNDED")
+
+
+def order_status_spellings(raw_orders: DataFrame) -> DataFrame:
+    """Each raw status spelling with its cleaned form, row count and whether it is a known status.
+
+    Reports and checks count only exact cleaned statuses, so spellings that
+    clean to something unknown ('CANCELED', a trailing tab) silently drop
+    out of completed and cancelled amounts; this shows how many rows do.
+    """
+    counts = raw_orders.groupBy(F.col("order_status").alias("raw_status")).agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    cleaned = normalize_upper("raw_status")
+    return counts.select(
+        "raw_status",
+        cleaned.alias("cleaned_status"),
+        "order_rows",
+        "orders",
+        F.coalesce(cleaned.isin(*KNOWN_STATUSES), F.lit(False)).alias("known"),
+    )

@@ -201,3 +201,9 @@ SELECT run_date, record_count, previous_count, record_count - previous_count AS
        CASE WHEN previous_count <> 0 THEN (record_count - previous_count) / previous_count END AS change_pct,
        record_count < previous_count AS dropped
 FROM d"""
+
+ORDER_STATUS_SPELLINGS_SQL = """
+SELECT order_status AS raw_status, upper(trim(order_status, ' ')) AS cleaned_status,
+       CAST(count(*) AS BIGINT) AS order_rows, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       coalesce(upper(trim(order_status, ' ')) IN ('COMPLETED', 'CANCELLED', 'PENDING', 'SHIPPED', 'REFUNDED'), false) AS known
+FROM raw_orders GROUP BY order_status"""

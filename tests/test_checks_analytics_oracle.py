@@ -35,6 +35,7 @@ CASES = [
     (analytics.stage_load_backlog_job, analytics_sql.STAGE_LOAD_BACKLOG_SQL, False),
     (analytics.customer_identity_clusters_job, analytics_sql.CUSTOMER_IDENTITY_CLUSTERS_SQL, False),
     (analytics.fact_count_drift_job, analytics_sql.FACT_COUNT_DRIFT_SQL, False),
+    (analytics.order_status_spellings_job, analytics_sql.ORDER_STATUS_SPELLINGS_SQL, False),
 ]
 
 
