@@ -180,3 +180,21 @@ def test_rerun_after_stop_between_writes_adds_nothing(spark, data_root):
     assert spark.read.schema(RAW_ORDERS).parquet(f"{root}/raw").count() == n
     assert second.attempts.where("status = 'LOADED'").count() == first.attempts.where("status = 'LOADED'").count()
     assert RAW_ORDERS.fieldNames() == spark.read.schema(RAW_ORDERS).parquet(f"{root}/raw").columns
+
+
+def test_freshness_rows_append_on_every_run(spark, data_root):
+    from ledgerloom.plans.reports import freshness_metrics
+    from ledgerloom.sources.publish import append_rows
+
+    data_dir = f"{data_root}/sf0.01"
+    log = read_table(spark, data_dir, "freshness_log")
+    path = f"{scratch()}/freshness_log"
+    append_rows(log, path)
+    fact = models_from(read_table(spark, data_dir, "raw_customers"), read_table(spark, data_dir, "raw_orders")).fct_orders
+    row = freshness_metrics(fact, "fct_orders", "2025-08-01")
+    columns = ["table_name", "last_updated_at", "record_count", "pipeline_run_id"]
+    append_rows(row, path, columns)
+    append_rows(row, path, columns)
+    stored = spark.read.parquet(path)
+    assert stored.count() == log.count() + 2
+    assert stored.where("pipeline_run_id = '2025-08-01'").count() == 2
