@@ -65,9 +65,12 @@ def cancellation_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.log1p(F.col("total_amount").cast("double")).alias("log_amount"),
         _text_category("payment_method").alias("payment_method"),
         _text_category("currency").alias("currency"),
-        F.dayofweek("order_date").cast("double").alias("day_of_week"),
-        F.month("order_date").cast("double").alias("month"),
-        F.datediff(F.col("created_at").cast("date"), F.col("order_date")).cast("double").alias("entry_delay_days"),
+        F.coalesce(F.dayofweek("order_date").cast("double"), F.lit(0.0)).alias("day_of_week"),
+        F.coalesce(F.month("order_date").cast("double"), F.lit(0.0)).alias("month"),
+        # orders entered without a creation time count as entered on the order date
+        F.coalesce(F.datediff(F.col("created_at").cast("date"), F.col("order_date")).cast("double"), F.lit(0.0)).alias(
+            "entry_delay_days"
+        ),
         F.coalesce(F.datediff("order_date", "_registered"), F.lit(0)).cast("double").alias("days_registered"),
         F.coalesce("prior_orders", F.lit(0.0)).alias("prior_orders"),
         F.coalesce("prior_cancellations", F.lit(0.0)).alias("prior_cancellations"),
@@ -131,10 +134,14 @@ def customer_value_clusters(fact: DataFrame, k: int = 4, as_of: date = AS_OF, se
     """Customers grouped by k-means on standardised log spend, orders, recency and tenure."""
     profile = customer_profile(fact, as_of + timedelta(days=1))
     features = _stored(profile.select(
-        "*", F.log1p("spend").alias("_log_spend"), F.log1p("orders").alias("_log_orders")
+        "*",
+        F.log1p(F.coalesce("spend", F.lit(0.0))).alias("_log_spend"),
+        F.log1p("orders").alias("_log_orders"),
+        F.coalesce("recency_days", F.lit(0.0)).alias("_recency"),
+        F.coalesce("tenure_days", F.lit(0.0)).alias("_tenure"),
     ))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=["_log_spend", "_log_orders", "recency_days", "tenure_days"], outputCol="_raw", handleInvalid="skip"),
+        VectorAssembler(inputCols=["_log_spend", "_log_orders", "_recency", "_tenure"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
     ])
@@ -178,7 +185,8 @@ def churn_propensity(fact: DataFrame, as_of: date = AS_OF, horizon: int = 90, pe
     numerics = ["_log_spend", "_log_orders", "recency_days", "tenure_days"]
 
     def prepared(df: DataFrame) -> DataFrame:
-        return df.withColumns({"_log_spend": F.log1p("spend"), "_log_orders": F.log1p("orders")}).fillna(0.0, ["tenure_days"])
+        filled = df.fillna(0.0, ["spend", "recency_days", "tenure_days"])
+        return filled.withColumns({"_log_spend": F.log1p("spend"), "_log_orders": F.log1p("orders")})
 
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=numerics, outputCol="_raw", handleInvalid="keep"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.jobs.models import models_from
 from ledgerloom.plans import learning
 from ledgerloom.schemas import RAW_CUSTOMERS, RAW_ORDERS
+from ledgerloom.sources.tables import read_table
 
 
 def _customers(n):
@@ -74,3 +75,18 @@ def test_churn_scores_lapsed_customers_higher(spark):
     lapsed = sum(scores[c] for c in range(31, 61) if c in scores) / len([c for c in range(31, 61) if c in scores])
     assert lapsed > active + 0.3
     assert all(0.0 <= p <= 1.0 for p in scores.values())
+
+
+def test_models_cover_every_row_of_odd_tables(spark, odd_dir):
+    from ledgerloom.jobs import analytics
+
+    fact = models_from(read_table(spark, odd_dir, "raw_customers"), read_table(spark, odd_dir, "raw_orders")).fct_orders
+    customers = fact.where("order_status = 'COMPLETED'").select("customer_id").distinct().count()
+    clusters = analytics.customer_value_clusters_job(spark, odd_dir)
+    assert clusters.count() == customers
+    churn = analytics.churn_propensity_job(spark, odd_dir)
+    assert churn.count() == customers
+    assert churn.where(F.isnan("churn_probability") | F.col("churn_probability").isNull()).count() == 0
+    scored = analytics.cancellation_model_job(spark, odd_dir)
+    assert scored.count() > 0
+    assert scored.where(F.isnan("p_cancel") | F.col("p_cancel").isNull()).count() == 0
