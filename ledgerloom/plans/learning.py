@@ -119,9 +119,16 @@ def cancellation_model(orders: DataFrame, customers: DataFrame, cutoff: date = C
     )
 
 
-def customer_profile(fact: DataFrame, as_of: date) -> DataFrame:
-    """Per customer with completed orders before ``as_of``: spend, orders, recency and tenure."""
-    rows = fact.where((F.col("order_status") == COMPLETED) & (F.col("order_date") < date_lit(as_of)))
+def customer_profile(fact: DataFrame, as_of: date, before_only: bool = True) -> DataFrame:
+    """Per customer with completed orders: spend, orders, recency and tenure as of ``as_of``.
+
+    With ``before_only`` only orders dated before ``as_of`` count (training
+    cutoffs); otherwise every completed order counts, so pre-orders dated
+    after ``as_of`` give a negative recency instead of dropping the customer.
+    """
+    rows = fact.where(F.col("order_status") == COMPLETED)
+    if before_only:
+        rows = rows.where(F.col("order_date") < date_lit(as_of))
     return rows.groupBy("customer_id").agg(
         F.sum("revenue").cast("double").alias("spend"),
         F.count_distinct("order_id").cast("double").alias("orders"),
@@ -132,7 +139,7 @@ def customer_profile(fact: DataFrame, as_of: date) -> DataFrame:
 
 def customer_value_clusters(fact: DataFrame, k: int = 4, as_of: date = AS_OF, seed: int = 7) -> DataFrame:
     """Customers grouped by k-means on standardised log spend, orders, recency and tenure."""
-    profile = customer_profile(fact, as_of + timedelta(days=1))
+    profile = customer_profile(fact, as_of, before_only=False)
     features = _stored(profile.select(
         "*",
         F.log1p(F.coalesce("spend", F.lit(0.0))).alias("_log_spend"),
@@ -194,7 +201,7 @@ def churn_propensity(fact: DataFrame, as_of: date = AS_OF, horizon: int = 90, pe
         LogisticRegression(featuresCol="features", labelCol="churned", weightCol="_weight", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(_balanced(_stored(prepared(train)), "churned"))
-    current = prepared(customer_profile(fact, as_of + timedelta(days=1)))
+    current = prepared(customer_profile(fact, as_of, before_only=False))
     return model.transform(current).select(
         "customer_id", "recency_days", "orders", vector_to_array("probability")[1].alias("churn_probability")
     )
