@@ -66,7 +66,7 @@ def read_stage_folder(spark: SparkSession, path: str, entity: str, batch_date: d
     """Reads unloaded files back as a stage table: one row per file with its whole content."""
     files = spark.read.text(path, wholetext=True)
     return files.select(
-        F.input_file_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.lit(entity).alias("entity"),
         F.lit(str(batch_date)).cast("date").alias("batch_date"),
         F.current_timestamp().cast("timestamp_ntz").alias("staged_at"),

@@ -58,7 +58,7 @@ def load_raw(spark: SparkSession, stage_folder: str, target: str, checkpoint: st
     """
     files = spark.readStream.format("text").option("wholetext", True).load(stage_folder)
     stage = files.select(
-        F.input_file_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.lit(entity).alias("entity"),
         F.current_date().alias("batch_date"),
         F.current_timestamp().cast("timestamp_ntz").alias("staged_at"),

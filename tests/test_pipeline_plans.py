@@ -79,7 +79,7 @@ def test_partition_pruning(spark, sf001):
     recent = layout.scan_recent_partitions(spark, path, date(2025, 8, 1), 30)
     plan = _plan(recent)
     assert "PartitionFilters: [" in plan and "order_year" in plan
-    files = recent.select(F.input_file_name()).distinct().collect()
+    files = recent.select(F.col("_metadata.file_path")).distinct().collect()
     assert all("order_year=2025" in f[0] for f in files)
     assert table_path(sf001, "x").endswith("x.parquet")
 
