@@ -40,13 +40,15 @@ def latest_customer_versions(raw_customers: DataFrame) -> DataFrame:
     return latest_versions(raw_customers, "customer_id", CUSTOMER_VERSION_ORDER)
 
 
-def _changed(columns: Sequence[str], w) -> Column:
-    """True when any column differs from the previous row of the window (NULLs equal)."""
-    first = F.lag(F.lit(1)).over(w).isNull()
+def _differs(columns: Sequence[str], previous: str) -> Column:
+    """True when any column differs from the same field of struct ``previous`` (NULLs equal)."""
     diff = F.lit(False)
     for c in columns:
-        diff = diff | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    return first | diff
+        diff = diff | ~F.col(c).eqNullSafe(F.col(f"{previous}.{c}"))
+    return diff
+
+
+HISTORY_ATTRIBUTES = ["first_name", "last_name", "email", "phone", "registration_date", "status"]
 
 
 def customer_history(raw_customers: DataFrame) -> DataFrame:
@@ -57,21 +59,57 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
     a version equal to the one before it in the six attributes is merged into
     it.  ``valid_to`` is the next kept version's ``valid_from``.
 
-    The window is per customer; the number of versions of one customer grows
-    with its changes, not with the size of the table.
+    Neighbours are found in two levels so that no task holds all versions of
+    one customer: windows over (customer, day of ``updated_at``) give the
+    neighbours inside a day, and a window over one summary row per customer
+    and day (bounded by the calendar) gives the last version of the previous
+    day and the first kept version of the next day.
     """
-    attrs = ["first_name", "last_name", "email", "phone", "registration_date", "status"]
-    versions = raw_customers.where(F.col("updated_at").isNotNull()).dropDuplicates()
-    order = [F.col(c).asc_nulls_first() for c in CUSTOMER_VERSION_ORDER]
-    w = Window.partitionBy("customer_id").orderBy(*order)
-    kept = versions.withColumn("_new", _changed(attrs, w)).where("_new")
-    w2 = Window.partitionBy("customer_id").orderBy(*order)
-    return kept.select(
-        "customer_id",
-        *attrs,
-        F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w2).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    attrs = HISTORY_ATTRIBUTES
+    order_cols = list(CUSTOMER_VERSION_ORDER)
+    versions = (
+        raw_customers.where(F.col("updated_at").isNotNull())
+        .dropDuplicates()
+        .withColumn("_day", F.to_date("updated_at"))
+    )
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    in_day = Window.partitionBy("customer_id", "_day").orderBy(*order)
+    by_day = Window.partitionBy("customer_id").orderBy("_day")
+
+    # previous version: inside the day by window, else the last version of the previous day
+    last_of_day = versions.groupBy("customer_id", "_day").agg(
+        F.max(F.struct(*order_cols, *[F.col(a).alias(f"a_{a}") for a in attrs])).alias("_last")
+    )
+    last_attrs = F.struct(*[F.col(f"_last.a_{a}").alias(f"a_{a}") for a in attrs])
+    previous_day = last_of_day.select("customer_id", "_day", F.lag(last_attrs).over(by_day).alias("_prev_day"))
+    prev_in_day = F.struct(*[F.lag(a).over(in_day).alias(f"a_{a}") for a in attrs])
+    with_prev = versions.withColumn("_first_in_day", F.row_number().over(in_day) == 1).withColumn("_prev_in_day", prev_in_day)
+    with_prev = with_prev.join(previous_day, ["customer_id", "_day"])
+    previous = F.when(F.col("_first_in_day"), F.col("_prev_day")).otherwise(F.col("_prev_in_day"))
+    with_prev = with_prev.withColumn("_prev", previous)
+    no_previous = F.col("_first_in_day") & F.col("_prev_day").isNull()
+    changed = F.lit(False)
+    for a in attrs:
+        changed = changed | ~F.col(a).eqNullSafe(F.col(f"_prev.a_{a}"))
+    kept = with_prev.where(no_previous | changed).select("customer_id", "_day", *attrs, *[c for c in order_cols if c not in attrs])
+
+    # next kept version: inside the day by window, else the first kept version of the next day
+    first_kept = kept.groupBy("customer_id", "_day").agg(F.min(F.struct(*order_cols)).alias("_first"))
+    next_day = first_kept.select(
+        "customer_id", "_day", F.lead(F.col("_first.updated_at")).over(by_day).alias("_next_day_from")
+    )
+    next_in_day = F.lead("updated_at").over(in_day)
+    return (
+        kept.withColumn("_next_in_day", next_in_day)
+        .join(next_day, ["customer_id", "_day"])
+        .select(
+            "customer_id",
+            *attrs,
+            F.col("updated_at").alias("valid_from"),
+            F.coalesce("_next_in_day", "_next_day_from").alias("valid_to"),
+        )
+        .withColumn("is_current", F.col("valid_to").isNull())
+    )
 
 
 def upsert_latest(current: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -198,3 +198,20 @@ def test_freshness_rows_append_on_every_run(spark, data_root):
     stored = spark.read.parquet(path)
     assert stored.count() == log.count() + 2
     assert stored.where("pipeline_run_id = '2025-08-01'").count() == 2
+
+
+def test_history_within_and_across_days(spark):
+    from ledgerloom.schemas import RAW_CUSTOMERS
+
+    # made up for the test: one customer's versions, three on one day and two on the next
+    d1 = [datetime(2025, 3, 1, h) for h in (1, 2, 3)]
+    d2 = [datetime(2025, 3, 2, h) for h in (1, 2)]
+    def v(first, stamp):
+        return (9, first, "L", "x@y.io", None, date(2021, 1, 1), "Active", d1[0], stamp)
+    rows = [v("A", d1[0]), v("A", d1[1]), v("B", d1[2]), v("B", d2[0]), v("C", d2[1])]
+    hist = versions.customer_history(spark.createDataFrame(rows, RAW_CUSTOMERS)).orderBy("valid_from").collect()
+    assert [(r["first_name"], r["valid_from"], r["valid_to"]) for r in hist] == [
+        ("A", d1[0], d1[2]),
+        ("B", d1[2], d2[1]),  # the next day's first version repeats B and is merged
+        ("C", d2[1], None),
+    ]
