@@ -40,14 +40,6 @@ def latest_customer_versions(raw_customers: DataFrame) -> DataFrame:
     return latest_versions(raw_customers, "customer_id", CUSTOMER_VERSION_ORDER)
 
 
-def _differs(columns: Sequence[str], previous: str) -> Column:
-    """True when any column differs from the same field of struct ``previous`` (NULLs equal)."""
-    diff = F.lit(False)
-    for c in columns:
-        diff = diff | ~F.col(c).eqNullSafe(F.col(f"{previous}.{c}"))
-    return diff
-
-
 HISTORY_ATTRIBUTES = ["first_name", "last_name", "email", "phone", "registration_date", "status"]
 
 
