@@ -76,9 +76,10 @@ def late_arrivals_by_month(raw_orders: DataFrame, late_days: int = 30) -> DataFr
 
 def freshness_missing_runs(log: DataFrame, table_name: str = "fct_orders") -> DataFrame:
     """Run days between the first and last logged run with no row or with repeated rows."""
+    # a run id that is not a date names no day of the schedule
     rows = log.where(F.col("table_name") == table_name).select(
-        F.to_date("pipeline_run_id").alias("run_date"), "last_updated_at"
-    )
+        F.try_to_date("pipeline_run_id").alias("run_date"), "last_updated_at"
+    ).where(F.col("run_date").isNotNull())
     per_day = rows.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("entries"), F.max("last_updated_at").alias("last_logged_at")
     )
@@ -261,8 +262,8 @@ def fact_count_drift(log: DataFrame, table_name: str = "fct_orders") -> DataFram
     runs over at most one row per calendar day.
     """
     rows = log.where(F.col("table_name") == table_name).select(
-        F.to_date("pipeline_run_id").alias("run_date"), "last_updated_at", "record_count"
-    )
+        F.try_to_date("pipeline_run_id").alias("run_date"), "last_updated_at", "record_count"
+    ).where(F.col("run_date").isNotNull())
     latest = rows.groupBy("run_date").agg(F.max(F.struct("last_updated_at", "record_count")).alias("_v"))
     w = Window.orderBy("run_date")
     counted = latest.select("run_date", F.col("_v.record_count").alias("record_count"))

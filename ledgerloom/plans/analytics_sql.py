@@ -95,8 +95,8 @@ FROM raw_orders WHERE order_date IS NOT NULL
 GROUP BY 1"""
 
 FRESHNESS_MISSING_RUNS_SQL = """
-WITH r AS (SELECT CAST(pipeline_run_id AS DATE) AS run_date, last_updated_at
-           FROM freshness_log WHERE table_name = 'fct_orders'),
+WITH r AS (SELECT TRY_CAST(pipeline_run_id AS DATE) AS run_date, last_updated_at
+           FROM freshness_log WHERE table_name = 'fct_orders' AND TRY_CAST(pipeline_run_id AS DATE) IS NOT NULL),
 span AS (SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date FROM r),
 d AS (SELECT run_date, count(*) AS entries, max(last_updated_at) AS last_logged_at FROM r GROUP BY run_date)
 SELECT span.run_date, CAST(coalesce(d.entries, 0) AS BIGINT) AS entries, d.last_logged_at
@@ -192,10 +192,10 @@ FROM clusters"""
 
 FACT_COUNT_DRIFT_SQL = """
 WITH r AS (
-  SELECT CAST(pipeline_run_id AS DATE) AS run_date, record_count,
-         row_number() OVER (PARTITION BY CAST(pipeline_run_id AS DATE)
+  SELECT TRY_CAST(pipeline_run_id AS DATE) AS run_date, record_count,
+         row_number() OVER (PARTITION BY TRY_CAST(pipeline_run_id AS DATE)
                             ORDER BY last_updated_at DESC NULLS LAST, record_count DESC) AS rn
-  FROM freshness_log WHERE table_name = 'fct_orders'),
+  FROM freshness_log WHERE table_name = 'fct_orders' AND TRY_CAST(pipeline_run_id AS DATE) IS NOT NULL),
 d AS (SELECT run_date, record_count, lag(record_count) OVER (ORDER BY run_date) AS previous_count FROM r WHERE rn = 1)
 SELECT run_date, record_count, previous_count, record_count - previous_count AS change,
        CASE WHEN previous_count <> 0 THEN (record_count - previous_count) / previous_count END AS change_pct,
