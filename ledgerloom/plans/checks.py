@@ -136,7 +136,11 @@ def quality_report(
 
 def assert_passed(report: DataFrame) -> list:
     """Collects the report (at most 18 rows) and raises when any check failed."""
-    rows = report.collect()
+    return raise_if_failed(report.collect())
+
+
+def raise_if_failed(rows: list) -> list:
+    """Raises ``QualityCheckFailed`` naming every failed check of collected report rows."""
     failed = [r for r in rows if not r["passed"]]
     if failed:
         names = ", ".join(f"{r['model']}.{r['column_name']} {r['check_name']} ({r['failures']})" for r in failed)

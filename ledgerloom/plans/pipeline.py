@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.quality import QualityCheckFailed
+from ledgerloom.operators.versions import latest_customer_versions, latest_order_versions
 from ledgerloom.params import DEFAULT_PARAMS, RunParams
 from ledgerloom.plans import checks, marts, reports, staging
 from ledgerloom.schemas import ENTITY_SCHEMAS
@@ -45,6 +46,8 @@ def run_daily(
     run_folder: str,
     params: RunParams = DEFAULT_PARAMS,
     layers: Sequence[str] | None = None,
+    latest_only: bool = False,
+    on_failure: str = "stop",
 ) -> DataFrame:
     """Runs the selected layers (all by default) and returns the step report.
 
@@ -53,14 +56,25 @@ def run_daily(
     A layer run alone reads what earlier layers stored in ``run_folder``
     (the staged tables, the released marts), so a later layer can be rerun
     on its own after an earlier run of the same folder.
+
+    ``latest_only`` stages only the newest version of each order and
+    customer, so repeated extracts do not fail the uniqueness checks.
+    ``on_failure="report"`` records a failed check step as 'failed' but lets
+    later steps run (marts are then released even though checks failed);
+    the default ``"stop"`` skips every later step.
     """
+    if on_failure not in ("stop", "report"):
+        raise ValueError("on_failure must be 'stop' or 'report'")
     selected = set(STEPS) if layers is None else {s for layer in layers for s in LAYERS[layer]}
     store = TableStore(spark, f"{run_folder}/marts")
     statuses: list[tuple[str, int, str]] = []
     failed = False
 
     def raw(paths: Sequence[str], entity: str) -> DataFrame:
-        return spark.read.schema(ENTITY_SCHEMAS[entity]).parquet(*paths)
+        df = spark.read.schema(ENTITY_SCHEMAS[entity]).parquet(*paths)
+        if not latest_only:
+            return df
+        return latest_customer_versions(df) if entity == "customers" else latest_order_versions(df)
 
     state: dict[str, DataFrame] = {}
     mart_paths: dict[str, str] = {}
@@ -103,8 +117,10 @@ def run_daily(
         elif step == "test_marts":
             paths = mart_paths or store.current_paths()
             tables = {name: spark.read.parquet(p) for name, p in paths.items()}
-            checks.assert_passed(checks.quality_report(tables, layer="marts"))
-            store.release(paths)
+            rows = checks.quality_report(tables, layer="marts").collect()
+            if on_failure == "report" or all(r["passed"] for r in rows):
+                store.release(paths)
+            checks.raise_if_failed(rows)
         elif step == "freshness":
             fact = store.read("fct_orders")
             row = reports.freshness_metrics(fact, "fct_orders", params.run_id)
@@ -121,7 +137,7 @@ def run_daily(
             statuses.append((step, position, "succeeded"))
         except (QualityCheckFailed, LoadAborted):
             statuses.append((step, position, "failed"))
-            failed = True
+            failed = on_failure == "stop"
     return spark.createDataFrame(statuses, "step string, position int, status string")
 
 

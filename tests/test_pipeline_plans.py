@@ -15,7 +15,7 @@ from ledgerloom.sources.tables import read_table, table_path
 from tests.golden import frames
 
 
-def _run(spark, customers, orders, layers=None, root=None):
+def _run(spark, customers, orders, layers=None, root=None, **options):
     root = root or tempfile.mkdtemp(prefix="ledgerloom-run-", dir="/tmp")
     customers.write.mode("ignore").parquet(f"{root}/in/raw_customers")
     orders.write.mode("ignore").parquet(f"{root}/in/raw_orders")
@@ -23,7 +23,7 @@ def _run(spark, customers, orders, layers=None, root=None):
     history = spark.createDataFrame([], LOAD_HISTORY)
     report = run_daily(
         spark, [f"{root}/in/raw_customers", f"{root}/loaded_customers"], [f"{root}/in/raw_orders", f"{root}/loaded_orders"],
-        stage, history, f"{root}/freshness_log", f"{root}/run", layers=layers,
+        stage, history, f"{root}/freshness_log", f"{root}/run", layers=layers, **options,
     )
     return {r["step"]: r["status"] for r in report.collect()}, root
 
@@ -117,3 +117,26 @@ def test_later_layers_run_alone_after_staging(spark):
     later, _ = _run(spark, c, o, layers=["intermediate", "marts", "freshness"], root=root)
     assert later == {"intermediate": "succeeded", "marts": "succeeded", "test_marts": "succeeded", "freshness": "succeeded"}
     assert spark.read.parquet(f"{root}/freshness_log").count() == 1
+
+
+
+def test_report_mode_runs_on_after_failed_checks(spark):
+    c, o = frames(spark)
+    statuses, root = _run(spark, c, o, on_failure="report")
+    assert statuses["test_staging"] == "failed"
+    assert [statuses[s] for s in ("intermediate", "marts", "test_marts", "freshness")] == ["succeeded"] * 4
+    assert spark.read.parquet(f"{root}/freshness_log").count() == 1
+
+
+def test_latest_only_stages_newest_versions(spark):
+    from datetime import datetime
+
+    from tests.golden import orders_rows
+
+    # made up for the test: order 104 arrives again, one day later
+    later = [r[:9] + (datetime(2024, 1, 2),) for r in orders_rows() if r[0] == 104]
+    c, o = frames(spark, drop_orders=(106,), extra_orders=later)
+    default, _ = _run(spark, c, o, layers=["staging"])
+    assert default["test_staging"] == "failed"
+    newest, _ = _run(spark, c, o, layers=["staging"], latest_only=True)
+    assert newest["test_staging"] == "succeeded"
