@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.jobs.models import models_from, staged
 from ledgerloom.operators import versions
 from ledgerloom.operators.skew import heavy_keys
-from ledgerloom.plans import analytics, marts, staging
+from ledgerloom.plans import analytics, learning, marts, staging
 from ledgerloom.session import new_run_dir
 from ledgerloom.sources.tables import read_table
 
@@ -119,8 +119,6 @@ def customer_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def cancellation_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out orders from 2025 on with their predicted chance of ending cancelled."""
-    from ledgerloom.plans import learning
-
     customers = versions.latest_customer_versions(read_table(spark, data_dir, "raw_customers"))
     orders = versions.latest_order_versions(read_table(spark, data_dir, "raw_orders"))
     return learning.cancellation_model(staging.stg_orders(orders), staging.stg_customers(customers))
@@ -128,16 +126,12 @@ def cancellation_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer groups found by k-means on spend, orders, recency and tenure."""
-    from ledgerloom.plans import learning
-
     customers, orders = staged(spark, data_dir)
     return learning.customer_value_clusters(marts.fct_orders(orders, customers))
 
 
 def churn_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of no completed order in the 90 days after the run date."""
-    from ledgerloom.plans import learning
-
     customers, orders = staged(spark, data_dir)
     return learning.churn_propensity(marts.fct_orders(orders, customers))
 

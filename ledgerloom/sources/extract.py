@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.calendar import ts_ntz_lit
-from ledgerloom.sources.stage_csv import NULL_TOKEN, load_stage_strict
+from ledgerloom.schemas import ENTITY_SCHEMAS
+from ledgerloom.sources.stage_csv import NULL_TOKEN, load_stage_strict, records_of, stored_judgement
 
 
 def extract_changed(df: DataFrame, as_of: date, lookback_days: int | None = 1) -> DataFrame:
@@ -84,8 +85,6 @@ def read_csv_strict(spark: SparkSession, path: str, entity: str, batch_date: dat
     The files are judged once (an action); when every record is good the
     typed rows are returned, otherwise ``StrictLoadAborted`` names the count.
     """
-    from ledgerloom.sources.stage_csv import ENTITY_SCHEMAS, records_of, stored_judgement
-
     files = stored_judgement(read_stage_folder(spark, path, entity, batch_date), entity)
     bad = files.agg(F.coalesce(F.sum("n_bad"), F.lit(0))).first()[0]
     if bad:
