@@ -107,7 +107,7 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01, capacity: int =
 
 # Rows a salted task should receive at most, and the cap on salts per key.
 ROWS_PER_SALT = 1_000_000
-MAX_SALTS = 4096
+MAX_SALTS = 65536
 
 
 def hot_key_counts(df: DataFrame, key: str, min_share: float = 0.01) -> dict:
