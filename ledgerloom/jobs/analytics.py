@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.jobs.models import models_from, staged
 from ledgerloom.operators import versions
 from ledgerloom.operators.skew import heavy_keys
+from ledgerloom.params import DEFAULT_PARAMS
 from ledgerloom.plans import analytics, learning, marts, staging
 from ledgerloom.session import new_run_dir
 from ledgerloom.sources.tables import read_table
@@ -149,3 +150,9 @@ def fact_count_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_spellings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order status spellings with their cleaned form, counts and whether they are known."""
     return analytics.order_status_spellings(read_table(spark, data_dir, "raw_orders"))
+
+
+def customer_attributes_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's attributes as valid at midnight of the run date, from the customer history."""
+    history = versions.customer_history(read_table(spark, data_dir, "raw_customers"))
+    return versions.attributes_as_of(history, f"{DEFAULT_PARAMS.as_of} 00:00:00")

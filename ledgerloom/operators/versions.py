@@ -119,3 +119,15 @@ def upsert_latest(current: DataFrame, incoming: DataFrame, key: str, order: Sequ
     packed = F.struct(*[F.col(c) for c in (*order, "_src", "_file", "_record", *rest)])
     best = cur.unionByName(inc).groupBy(key).agg(F.max(packed).alias("_v"))
     return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in cols if c != key]).select(*cols)
+
+
+def attributes_as_of(history: DataFrame, instant) -> DataFrame:
+    """The customer version valid at ``instant``: valid_from <= instant < valid_to (open end).
+
+    Reads the history built by ``customer_history``; customers whose first
+    version came later than ``instant`` have no row.
+    """
+    at = F.lit(str(instant)).cast("timestamp_ntz")
+    return history.where(
+        (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    ).select("customer_id", *HISTORY_ATTRIBUTES, "valid_from", "valid_to")

@@ -207,3 +207,10 @@ SELECT order_status AS raw_status, upper(trim(order_status, ' ')) AS cleaned_sta
        CAST(count(*) AS BIGINT) AS order_rows, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
        coalesce(upper(trim(order_status, ' ')) IN ('COMPLETED', 'CANCELLED', 'PENDING', 'SHIPPED', 'REFUNDED'), false) AS known
 FROM raw_orders GROUP BY order_status"""
+
+CUSTOMER_ATTRIBUTES_AS_OF_SQL = f"""
+WITH h AS ({CUSTOMER_HISTORY_SCD2_SQL})
+SELECT customer_id, first_name, last_name, email, phone, registration_date, status, valid_from, valid_to
+FROM h
+WHERE valid_from <= TIMESTAMP '2025-08-01 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2025-08-01 00:00:00')"""

@@ -36,6 +36,7 @@ CASES = [
     (analytics.customer_identity_clusters_job, analytics_sql.CUSTOMER_IDENTITY_CLUSTERS_SQL, False),
     (analytics.fact_count_drift_job, analytics_sql.FACT_COUNT_DRIFT_SQL, False),
     (analytics.order_status_spellings_job, analytics_sql.ORDER_STATUS_SPELLINGS_SQL, False),
+    (analytics.customer_attributes_as_of_job, analytics_sql.CUSTOMER_ATTRIBUTES_AS_OF_SQL, False),
 ]
 
 
