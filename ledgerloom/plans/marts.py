@@ -100,13 +100,13 @@ def fct_orders(
     customers: DataFrame,
     start_date: date = START_DATE,
     loaded_at: datetime = LOADED_AT,
-    hot_keys: Sequence | None = None,
+    hot_keys: dict | Sequence | None = None,
 ) -> DataFrame:
     """Staged orders of staged customers with customer attributes, calendar parts and status amounts.
 
-    ``hot_keys`` are customer ids to salt in the join; by default they are
-    found with a one-pass frequent-items summary of the orders.  Pass ``()``
-    to join without salting.
+    ``hot_keys`` maps customer ids to their number of salts in the join; by
+    default they are found with a frequent-items summary of the orders and
+    an exact count of the candidates.  Pass ``()`` to join without salting.
     """
     orders = orders.where(F.col("order_date") >= date_lit(start_date))
     if hot_keys is None:

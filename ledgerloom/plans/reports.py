@@ -29,7 +29,7 @@ def completed(fact: DataFrame) -> DataFrame:
     return filter_status(fact, COMPLETED)
 
 
-def with_segment(fact: DataFrame, dim: DataFrame, hot_keys: Sequence | None = None) -> DataFrame:
+def with_segment(fact: DataFrame, dim: DataFrame, hot_keys: dict | Sequence | None = None) -> DataFrame:
     """Pairs each fact row with every dimension row of its customer, adding the segment."""
     if hot_keys is None:
         hot_keys = hot_key_values(fact, "customer_id")
@@ -37,7 +37,7 @@ def with_segment(fact: DataFrame, dim: DataFrame, hot_keys: Sequence | None = No
     return salted_join(fact, dim.select("customer_id", "customer_segment"), "customer_id", hot_keys, salt_by=salt_by)
 
 
-def segment_monthly_revenue(fact: DataFrame, dim: DataFrame, since: date = REPORT_SINCE, hot_keys: Sequence | None = None) -> DataFrame:
+def segment_monthly_revenue(fact: DataFrame, dim: DataFrame, since: date = REPORT_SINCE, hot_keys: dict | Sequence | None = None) -> DataFrame:
     """Completed orders, revenue and mean order value per spend segment and calendar month.
 
     Months are first days of the month, so equal months of different years
@@ -117,7 +117,7 @@ def top_customers_by_revenue(fact: DataFrame, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("revenue_rank"), "customer_id", "total_revenue")
 
 
-def cancellation_rate_by_segment(fact: DataFrame, dim: DataFrame, hot_keys: Sequence | None = None) -> DataFrame:
+def cancellation_rate_by_segment(fact: DataFrame, dim: DataFrame, hot_keys: dict | Sequence | None = None) -> DataFrame:
     """Share of cancelled among completed and cancelled distinct orders per spend segment."""
     rows = fact.select("customer_id", "order_id", "order_status")
     paired = with_segment(rows, dim, hot_keys)
@@ -132,7 +132,7 @@ def cancellation_rate_by_segment(fact: DataFrame, dim: DataFrame, hot_keys: Sequ
 
 
 def approx_order_value_quantiles(
-    fact: DataFrame, dim: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10000, hot_keys: Sequence | None = None
+    fact: DataFrame, dim: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10000, hot_keys: dict | Sequence | None = None
 ) -> DataFrame:
     """Approximate percentiles of completed order revenue per spend segment.
 
