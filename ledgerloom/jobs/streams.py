@@ -2,8 +2,10 @@
 
 Each job streams the table's files through a fresh checkpoint and sink in
 the shared folder with an available-now trigger, then returns the result
-table.  Pointed at a landing folder instead, the same functions keep running
-as files arrive.
+table.  The streaming functions in ``ledgerloom.streaming.jobs`` take the
+source, sink and checkpoint as arguments; pointed at a landing folder and
+called on a schedule with the same checkpoint, each call processes only the
+files that arrived since the last one.
 """
 
 from __future__ import annotations

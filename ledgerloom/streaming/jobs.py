@@ -23,6 +23,11 @@ from ledgerloom.streaming.order_state import DEFAULT_BUCKETS, cents_to_money, or
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
+    """Starts the query; by default it processes everything available, then returns.
+
+    Each call resumes from ``checkpoint``, so calling again after new files
+    land processes only those files.
+    """
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     q = writer.start()
