@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from ledgerloom.session import ensure_checkpoint_dir
 from ledgerloom.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -91,7 +92,10 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01, capacity: int =
             T.StructField("is_total", T.BooleanType()),
         ]
     )
-    summaries = df.select(key).mapInArrow(_summarise(key, capacity, arrow_type), out_schema)
+    # the summaries hold at most `capacity` rows per partition; storing them
+    # once lets the row total and the merged counts share a single input pass
+    ensure_checkpoint_dir(df.sparkSession)
+    summaries = df.select(key).mapInArrow(_summarise(key, capacity, arrow_type), out_schema).checkpoint(eager=True)
     merged = summaries.groupBy(key, "is_total").agg(
         F.sum("count").alias("estimated_rows"), F.sum("part_rows").alias("part_rows")
     )
