@@ -12,6 +12,7 @@ from ledgerloom.functions.calendar import (
     days_before,
     days_between,
     month_start,
+    stamp_load_time,
     timestamp_lit,
     ts_ntz_lit,
 )
@@ -46,6 +47,7 @@ __all__ = [
     "normalize_email",
     "normalize_upper",
     "spend_segment",
+    "stamp_load_time",
     "status_amount",
     "status_amounts",
     "tenure_segment",
