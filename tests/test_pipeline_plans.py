@@ -140,3 +140,19 @@ def test_latest_only_stages_newest_versions(spark):
     assert default["test_staging"] == "failed"
     newest, _ = _run(spark, c, o, layers=["staging"], latest_only=True)
     assert newest["test_staging"] == "succeeded"
+
+
+def test_lookup_layout_writes_bloom_filters(spark, sf001):
+    import glob
+    import os
+
+    m = models_from(read_table(spark, sf001, "raw_customers"), read_table(spark, sf001, "raw_orders"))
+    root = tempfile.mkdtemp(prefix="ledgerloom-", dir="/tmp")
+    layout.write_for_lookup(m.fct_orders, f"{root}/with", ["order_date", "customer_id"], ["customer_id"], num_files=2)
+    layout.write_for_lookup(m.fct_orders, f"{root}/without", ["order_date", "customer_id"], [], num_files=2)
+
+    def size(folder):
+        return sum(os.path.getsize(f) for f in glob.glob(f"{folder}/*.parquet"))
+
+    # a bloom filter adds a bitset per column chunk, so the files grow
+    assert size(f"{root}/with") > size(f"{root}/without") + 1024
