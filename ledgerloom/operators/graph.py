@@ -1,11 +1,13 @@
 """Connected components of an undirected graph with DataFrame joins.
 
-Labels start as the node ids.  Each round every node takes the smallest
-label among itself and its neighbours, then jumps to its label's label
-(pointer jumping), which roughly halves the remaining distance to the
-smallest id in the component.  The loop stops when a round changes nothing.
-Every round's labels are checkpointed to the shared folder, so the lineage
-stays one round long and a lost executor recomputes at most one round.
+Labels start as the node ids.  Each round every edge offers the label of one
+end to the other end and to the node that the other end's label names, so whole
+trees of labels merge at once.  Every node keeps the smallest offer, then takes
+its label's label (pointer jumping).  Chains in any order settle in a number
+of rounds that grows with the logarithm of their length, and the loop runs
+until a round changes nothing.  Every round's labels are checkpointed to the
+shared folder, so the lineage stays one round long and a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
     return pairs.join(hub, "_g").where(F.col("a") != F.col("b")).select("a", "b")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node id of each node's component.
 
     ``nodes`` has column ``node``; ``edges`` has columns ``a`` and ``b``.
@@ -36,17 +38,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        lowest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (
-            lowest.alias("x")
-            .join(lowest.alias("y"), F.col("x.label") == F.col("y.node"), "left")
-            .select(F.col("x.node").alias("node"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"))
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = jumped
-        if changed == 0:
+    while True:
+        jumped = _label_round(both, labels).checkpoint(eager=True)
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("before")).limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+def _label_round(both: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(node, label, before)`` after one round of offers and one pointer jump."""
+    ends = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b").join(
+        labels.select(F.col("node").alias("a"), F.col("label").alias("named")), "a"
+    )
+    offers = ends.select(F.explode(F.array("a", "named")).alias("node"), F.col("offer").alias("label"))
+    own = labels.select("node", "label", F.col("label").alias("before"))
+    lowest = (
+        own.unionByName(offers, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("label").alias("label"), F.min("before").alias("before"))
+    )
+    target = lowest.select(F.col("node").alias("label"), F.col("label").alias("next"))
+    return lowest.join(target, "label", "left").select(
+        "node", F.coalesce("next", "label").alias("label"), "before"
+    )

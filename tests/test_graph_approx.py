@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs.models import models_from
+from ledgerloom.operators import graph
 from ledgerloom.operators.ranking import value_ranks
 from ledgerloom.operators.skew import heavy_keys, hot_key_values, salted_join
 from ledgerloom.plans import analytics, reports
@@ -153,3 +154,16 @@ def test_heavy_keys_with_empty_partitions(spark):
     df = spark.createDataFrame([(1,)] * 50 + [(2,)] * 3, "customer_id long").repartition(16)
     got = {r[0]: r[1] for r in heavy_keys(df, "customer_id", 0.1).collect()}
     assert got == {1: 50}
+
+
+@pytest.mark.parametrize("length", [90, 5000])
+def test_long_chains_settle_in_logarithmic_rounds(spark, monkeypatch, length):
+    rounds = []
+    one_round = graph._label_round
+    monkeypatch.setattr(graph, "_label_round", lambda *args: rounds.append(1) or one_round(*args))
+    order = [1, *range(length, 1, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    nodes = spark.range(1, length + 3).select(F.col("id").alias("node"))
+    got = dict(graph.connected_components(nodes, edges).collect())
+    assert got == {n: 1 if n <= length else n for n in range(1, length + 3)}
+    assert len(rounds) <= 2 * math.log2(length)
