@@ -32,7 +32,7 @@ ship_by_value(__name__)
 
 SAMPLE_DOCS = 1000  # labelled documents of either class to learn from, about
 SAMPLE_CHARS = 10_000  # longer documents are not learned from
-STEM_SIZES = (4, 5, 6)
+STEM_SIZES = (4, 5, 6, 7, 8)
 MIN_DOCS = 3  # stems of fewer documents are no features
 STEPS = 40
 CACHED_WORDS = 300_000
