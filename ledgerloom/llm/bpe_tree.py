@@ -15,6 +15,7 @@ Byte-pair merges are local, so tokens beyond such a common token stay as they ar
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,7 +31,9 @@ ship_by_value(__name__)
 
 PIECE_CHARS = 4096
 WINDOW_CHARS = 64
-CACHED_RUNS = 200_000
+ENCODED_BYTES = 2_000_000  # of text at once: its runs and ids take about 50 times the space
+CACHED_RUNS = 600_000
+RUNS_AT_ONCE = 5_000  # an encoded run takes much more memory than its ids
 
 # a piece's tokens: ids, first characters and end characters in the run
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -125,13 +128,14 @@ class RunEncoder:
         new = list(set().union(*rows).difference(self.seen))
         if len(self.seen) + len(new) > CACHED_RUNS:
             self.seen, new = {}, list(set().union(*rows))
-        runs = [run.decode() for run in new]
-        short = [i for i, run in enumerate(runs) if len(run) <= self.piece]
-        encoded = self.tokenizer.encode_batch_fast([runs[i] for i in short], add_special_tokens=False)
-        self.seen.update((new[i], np.array(e.ids, dtype=np.int32).tobytes()) for i, e in zip(short, encoded))
-        for run, text in zip(new, runs):
-            if len(text) > self.piece:
-                self.seen[run] = encode_run(self.tokenizer, text, self.piece).tobytes()
+        short = [run for run in new if len(run) <= self.piece]
+        for start in range(0, len(short), RUNS_AT_ONCE):
+            runs = short[start : start + RUNS_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast([run.decode() for run in runs], add_special_tokens=False)
+            self.seen.update((run, array("i", e.ids).tobytes()) for run, e in zip(runs, encoded))
+        for run in new:
+            if len(run) > self.piece:
+                self.seen[run] = encode_run(self.tokenizer, run.decode(), self.piece).tobytes()
         ids = [b"".join([self.seen[run] for run in row]) for row in rows]
         ends = np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)
         return np.frombuffer(b"".join(ids), dtype=np.int32), ends
@@ -148,7 +152,7 @@ def encode_documents(docs: DataFrame, definition: str, piece: int = PIECE_CHARS,
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = RunEncoder(load_tokenizer(definition), piece)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=ENCODED_BYTES):
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             ids, ends = encoder.encode(texts)
             offsets = np.append(0, ends).astype(np.int32)
