@@ -31,8 +31,7 @@ ship_by_value(__name__)
 
 PIECE_CHARS = 4096
 WINDOW_CHARS = 64
-ENCODED_BYTES = 2_000_000  # of text at once: its runs and ids take about 50 times the space
-CACHED_RUNS = 600_000
+CACHED_RUNS = 400_000
 RUNS_AT_ONCE = 5_000  # an encoded run takes much more memory than its ids
 
 # a piece's tokens: ids, first characters and end characters in the run
@@ -152,7 +151,7 @@ def encode_documents(docs: DataFrame, definition: str, piece: int = PIECE_CHARS,
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = RunEncoder(load_tokenizer(definition), piece)
-        for batch in text_slices(batches, limit=ENCODED_BYTES):
+        for batch in text_slices(batches):
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             ids, ends = encoder.encode(texts)
             offsets = np.append(0, ends).astype(np.int32)

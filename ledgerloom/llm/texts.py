@@ -14,7 +14,7 @@ from ledgerloom.tasks import ship_by_value
 
 ship_by_value(__name__)
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000  # words and what operators derive from them take up to 100 times the space
 WORD = re.compile(r"\w+")
 
 
