@@ -75,3 +75,11 @@ def stamp_load_time(df: DataFrame, loaded_at: datetime | None = None, column: st
     """Adds the load stamp: ``loaded_at`` when given, else the query's current time."""
     stamp = F.current_timestamp() if loaded_at is None else timestamp_lit(loaded_at)
     return df.withColumn(column, stamp)
+
+
+def ntz_micros(column: str) -> Column:
+    """Microseconds from 1970 to a timestamp without a zone, whatever the session's time zone."""
+    c = F.col(column)
+    days = F.date_diff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (days * 24 + F.hour(c)) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")

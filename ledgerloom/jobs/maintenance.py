@@ -56,7 +56,7 @@ def write_fact_for_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact sorted by date and customer with bloom filters; dimension sorted by id with bloom on email."""
     m = build_models(spark, data_dir)
     run = new_run_dir(spark, "fact-lookup")
-    fact = layout.write_for_lookup(m.fct_orders, f"{run}/fct_orders", ["order_date", "customer_id"], ["customer_id", "order_status"])
+    fact = layout.write_for_lookup(m.fct_orders, f"{run}/fct_orders", ["order_status", "order_date", "customer_id"], ["customer_id"])
     dim = layout.write_for_lookup(m.dim_customers, f"{run}/dim_customers", ["customer_id"], ["customer_id", "email"])
     # customer_id is declared unique on the dimension: reported, not enforced
     checks.quality_report({"dim_customers": dim}, model="dim_customers", check_name="unique").write.mode(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import date_lit, month_start
+from ledgerloom.functions.calendar import date_lit, month_start, ntz_micros
 from ledgerloom.functions.cleaning import normalize_upper
 from ledgerloom.functions.segments import spend_segment
 from ledgerloom.operators.graph import connected_components, star_edges
@@ -61,7 +61,7 @@ def shared_email_customers(stg_customers: DataFrame) -> DataFrame:
 
 def late_arrivals_by_month(raw_orders: DataFrame, late_days: int = 30) -> DataFrame:
     """Per order month: orders, orders with a version ``late_days`` or more after the order date, longest delay."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("updated_at"))
+    delay = ntz_micros("updated_at") - ntz_micros("order_date")
     rows = raw_orders.where(F.col("order_date").isNotNull()).select(
         month_start("order_date").alias("order_month"),
         "order_id",

@@ -201,7 +201,9 @@ def churn_propensity(fact: DataFrame, as_of: date = AS_OF, horizon: int = 90, pe
         LogisticRegression(featuresCol="features", labelCol="churned", weightCol="_weight", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(_balanced(_stored(prepared(train)), "churned"))
-    current = prepared(customer_profile(fact, as_of, before_only=False))
+    # orders dated after the run date belong to the period to predict; who has only those is scored without a history
+    everyone = fact.where(F.col("order_status") == COMPLETED).select("customer_id").distinct()
+    current = prepared(everyone.join(customer_profile(fact, as_of), "customer_id", "left").fillna(0.0, ["orders"]))
     return model.transform(current).select(
         "customer_id", "recency_days", "orders", vector_to_array("probability")[1].alias("churn_probability")
     )

@@ -84,14 +84,19 @@ def run_daily(
 
     def do(step: str) -> None:
         if step == "load":
+            attempted, aborted = history, []
             for entity, paths in (("customers", raw_customers_path), ("orders", raw_orders_path)):
                 result = load_pending(
-                    spark, stage, history, entity, raw_target=paths[-1],
+                    spark, stage, attempted, entity, raw_target=paths[-1],
                     history_target=f"{run_folder}/load_history", attempted_at=params.loaded_at.replace(tzinfo=None),
                     run_folder=f"{run_folder}/load-{entity}",
                 )
+                # the next entity's attempts are numbered after these
+                attempted = attempted.unionByName(result.attempts)
                 if result.attempts.where("status <> 'LOADED'").count() > 0:
-                    raise LoadAborted(f"a batch of staged {entity} had a bad record")
+                    aborted.append(entity)
+            if aborted:
+                raise LoadAborted(f"a batch of staged {' and '.join(aborted)} had a bad record")
         elif step == "staging":
             c = staging.stg_customers(raw(raw_customers_path, "customers"), params.start_date, params.loaded_at)
             o = staging.stg_orders(raw(raw_orders_path, "orders"), params.start_date, params.loaded_at)

@@ -39,7 +39,9 @@ def csv_field(name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         text = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
     elif isinstance(dtype, T.TimestampNTZType):
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        # the cast knows no time zone, but leaves out trailing zeros of the fraction
+        whole, fraction = F.substring_index(c.cast("string"), ".", 1), F.split_part(c.cast("string"), F.lit("."), F.lit(2))
+        text = F.concat(whole, F.lit("."), F.rpad(fraction, 6, "0"))
     elif isinstance(dtype, T.DateType):
         text = F.date_format(c, "yyyy-MM-dd")
     else:

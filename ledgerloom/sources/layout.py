@@ -39,18 +39,26 @@ def write_for_lookup(
     sort_keys: Sequence[str],
     bloom_columns: Sequence[str] = (),
     num_files: int | None = None,
+    bloom_values: int = 500_000,
 ) -> DataFrame:
-    """Writes ``df`` sorted by ``sort_keys`` with Parquet bloom filters on ``bloom_columns``."""
+    """Writes ``df`` sorted by ``sort_keys`` with Parquet bloom filters on ``bloom_columns``.
+
+    Parquet writes no bloom filter for a column that a dictionary encodes in full,
+    so these columns have none.  ``bloom_values`` is the expected number of
+    different values in a row group.
+    """
     writer = df.repartitionByRange(_files(df, num_files), *sort_keys).sortWithinPartitions(*sort_keys).write
     for c in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+        writer = writer.option(f"parquet.bloom.filter.expected.ndv#{c}", str(bloom_values))
+        writer = writer.option(f"parquet.enable.dictionary#{c}", "false")
     writer.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_partitioned_by_month(df: DataFrame, path: str) -> None:
-    """Writes the fact partitioned by ``order_year`` and ``order_month`` folders."""
-    df.repartition("order_year", "order_month").write.mode("errorifexists").partitionBy("order_year", "order_month").parquet(path)
+    """Writes the fact partitioned by ``order_year`` and ``order_month`` folders; large months go to several tasks."""
+    df.hint("rebalance", "order_year", "order_month").write.mode("errorifexists").partitionBy("order_year", "order_month").parquet(path)
 
 
 def scan_recent_partitions(spark: SparkSession, path: str, as_of: date, days: int) -> DataFrame:

@@ -9,8 +9,7 @@ history, so a rerun sees the files as loaded and adds nothing twice.
 Raw rows are written with an extra ``_file_name`` column, which readers
 using the declared raw schema never see.  If a run stops after the raw
 append but before the history append, the rerun finds those files already
-in the raw table (a filter on ``_file_name`` that Parquet statistics prune)
-and only records their attempts.
+in the raw table by their ``_file_name`` and only records their attempts.
 """
 
 from __future__ import annotations
@@ -37,17 +36,16 @@ def pending_files(stage: DataFrame, history: DataFrame, entity: str) -> DataFram
     return stage.where(F.col("entity") == entity).join(done, "file_name", "left_anti")
 
 
-def files_in_raw(spark: SparkSession, raw_target: str, entity: str, names: list[str]) -> list[str]:
-    """Which of ``names`` already have rows in the raw table (from an interrupted earlier run)."""
-    if not names:
-        return []
+def files_in_raw(spark: SparkSession, raw_target: str, entity: str) -> DataFrame:
+    """``file_name`` of each file with rows in the raw table, to find those of an interrupted earlier run."""
     schema = T.StructType(ENTITY_SCHEMAS[entity].fields + [T.StructField("_file_name", T.StringType())])
     try:
         raw = spark.read.schema(schema).parquet(raw_target)
-        rows = raw.where(F.col("_file_name").isin(names)).select("_file_name").distinct().collect()
-    except AnalysisException:
-        return []
-    return [r[0] for r in rows]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "file_name string")
+    return raw.select(F.col("_file_name").alias("file_name")).where("file_name IS NOT NULL").distinct()
 
 
 @dataclass
@@ -78,10 +76,7 @@ def load_pending(
     loaded_path = f"{run_folder}/loaded"
     rows.write.mode("errorifexists").parquet(loaded_path)
     loaded = spark.read.parquet(loaded_path)
-    # one name per file loaded in this run (a day's extract files), not per record
-    names = [r[0] for r in files.where("batch_ok").select("file_name").collect()]
-    done = files_in_raw(spark, raw_target, entity, names)
-    append_raw = loaded.where(~F.col("file_name").isin(done)).select(*schema.fieldNames(), F.col("file_name").alias("_file_name"))
+    append_raw = loaded.join(files_in_raw(spark, raw_target, entity), "file_name", "left_anti").select(*schema.fieldNames(), F.col("file_name").alias("_file_name"))
     append_raw.write.mode("append").parquet(raw_target)
 
     first_reason = F.get(F.filter("records", lambda r: r["reason"].isNotNull()), 0)["reason"]

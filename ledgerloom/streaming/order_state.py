@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerloom.functions.calendar import ntz_micros
 from ledgerloom.params import COMPLETED, START_DATE
 from ledgerloom.plans.staging import order_keep_condition
 from ledgerloom.tasks import ship_by_value
@@ -53,11 +54,10 @@ DEFAULT_BUCKETS = 1024
 def contributions(raw_orders: DataFrame, start_date=START_DATE, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per order version: its state bucket, ordering stamp and would-be contribution (JVM side)."""
     cents = (F.col("total_amount").cast("decimal(18,2)") * 100).cast("long")
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return raw_orders.select(
         F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"),
         "order_id",
-        F.timestamp_diff("MICROSECOND", epoch, F.col("updated_at")).alias("updated_us"),
+        ntz_micros("updated_at").alias("updated_us"),
         F.coalesce(order_keep_condition(start_date), F.lit(False)).alias("counts"),
         F.col("order_date").cast("date").alias("day"),
         "customer_id",

@@ -90,3 +90,10 @@ def test_models_cover_every_row_of_odd_tables(spark, odd_dir):
     scored = analytics.cancellation_model_job(spark, odd_dir)
     assert scored.count() > 0
     assert scored.where(F.isnan("p_cancel") | F.col("p_cancel").isNull()).count() == 0
+
+
+def test_churn_scores_ignore_orders_after_the_run_date(spark, sf001):
+    fact = models_from(read_table(spark, sf001, "raw_customers"), read_table(spark, sf001, "raw_orders")).fct_orders
+    scores = learning.churn_propensity(fact, date(2025, 3, 1)).where("orders > 0")
+    earlier = learning.churn_propensity(fact.where("order_date < '2025-03-01'"), date(2025, 3, 1))
+    assert {r[0]: round(r[3], 6) for r in scores.collect()} == {r[0]: round(r[3], 6) for r in earlier.collect()}

@@ -156,3 +156,24 @@ def test_lookup_layout_writes_bloom_filters(spark, sf001):
 
     # a bloom filter adds a bitset per column chunk, so the files grow
     assert size(f"{root}/with") > size(f"{root}/without") + 1024
+
+
+def test_load_step_takes_good_files_of_both_entities(spark):
+    from datetime import date, datetime
+
+    c, o = frames(spark, drop_orders=(106,))
+    root = tempfile.mkdtemp(prefix="ledgerloom-run-", dir="/tmp")
+    c.write.parquet(f"{root}/raw_customers")
+    o.write.parquet(f"{root}/raw_orders")
+    # made-up stage files: the customer record has text in a number field
+    bad = "not a number," + ",".join(["\\N"] * 8) + "\n"
+    good = "900,1,2025-07-01 00:00:00.000000," + '"PENDING",5,"USD","card","a",' + ",".join(["2025-07-01 00:00:00.000000"] * 2) + "\n"
+    files = [(f"{e}/2025-08-01/a.csv", e, date(2025, 8, 1), datetime(2025, 8, 1), text) for e, text in (("customers", bad), ("orders", good))]
+    report = run_daily(
+        spark, [f"{root}/raw_customers", f"{root}/new_customers"], [f"{root}/raw_orders", f"{root}/new_orders"],
+        spark.createDataFrame(files, STAGE_FILES), spark.createDataFrame([], LOAD_HISTORY), f"{root}/log", f"{root}/run",
+    )
+    assert {r.step: r.status for r in report.collect()}["load"] == "failed"
+    assert [r.order_id for r in spark.read.parquet(f"{root}/new_orders").collect()] == [900]
+    attempts = spark.read.parquet(f"{root}/run/load_history").orderBy("load_id").collect()
+    assert [(r.load_id, r.entity, r.status) for r in attempts] == [(1, "customers", "LOAD_FAILED"), (2, "orders", "LOADED")]
