@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerloom.plans.model_sql import MODEL_CTES, model_ctes, over_models
+from ledgerloom.plans.model_sql import MODEL_CTES, over_models
 
 LATEST_ORDER_VERSIONS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
@@ -43,12 +43,6 @@ SELECT customer_id, first_name, last_name, email, phone, registration_date, stat
        lead(updated_at) OVER (PARTITION BY customer_id ORDER BY {CUSTOMER_TIE_ORDER_ASC}) IS NULL AS is_current
 FROM k"""
 
-FCT_ORDERS_LATEST_ONLY_SQL = f"""
-WITH latest_customers AS ({LATEST_CUSTOMER_VERSIONS_SQL}),
-latest_orders AS ({LATEST_ORDER_VERSIONS_SQL}),
-{model_ctes(customers="latest_customers", orders="latest_orders")}
-SELECT * FROM fct_orders"""
-
 STAGING_ORDER_REJECTS_SQL = """
 SELECT order_id, updated_at,
        CASE WHEN order_date IS NULL OR order_date < TIMESTAMP '2020-01-01 00:00:00' THEN 'order_date'
@@ -114,9 +108,7 @@ s AS (SELECT CAST(date_trunc('month', registration_date) AS DATE) AS cohort_mont
 SELECT a.cohort_month, a.months_since, a.active_customers, CAST(coalesce(s.cohort_size, 0) AS BIGINT) AS cohort_size
 FROM a LEFT JOIN s ON a.cohort_month = s.cohort_month"""
 
-SEGMENT_MIGRATION_SQL = f"""
-WITH {MODEL_CTES},
-{model_ctes(prefix="before_", order_filter="AND CAST(order_date AS DATE) <= DATE '2024-12-31'")}
+SEGMENT_MIGRATION_SQL = """
 SELECT b.customer_segment AS segment_before, a.customer_segment AS segment_after,
        CAST(count(*) AS BIGINT) AS customers
 FROM before_dim_customers b JOIN dim_customers a

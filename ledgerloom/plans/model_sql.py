@@ -1,7 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the staging, intermediate and mart models.
+"""Reference SQL (DuckDB dialect) for the staging models.
 
-These statements restate each model the plain way, joining before grouping,
-over views named like the raw tables.  Tests run them in DuckDB and compare
+These statements restate each model over views named like the raw tables.  Tests run them in DuckDB and compare
 with the Spark models row for row.  Dialect notes: DuckDB's ``trim`` needs the
 space named to leave tabs alone, ``upper`` lacks the full mapping of 'ß',
 ``regexp_replace`` needs the 'g' flag, and ``avg`` of decimals is a double,
@@ -29,7 +28,7 @@ def upper_full(x: str) -> str:
 
 
 STG_CUSTOMERS_CTE = f"""
-{{prefix}}stg_customers AS (
+stg_customers AS (
   SELECT customer_id,
          {upper_full('first_name')} AS first_name,
          {upper_full('last_name')} AS last_name,
@@ -37,84 +36,30 @@ STG_CUSTOMERS_CTE = f"""
          regexp_replace(phone, '[^0-9]', '', 'g') AS phone,
          registration_date, status, created_at, updated_at,
          TIMESTAMP '{LOADED_AT}' AS loaded_at
-  FROM {{customers}}
+  FROM raw_customers
   WHERE registration_date >= DATE '{START_DATE}' AND email IS NOT NULL AND email LIKE '%@%.%'
 )"""
 
 STG_ORDERS_CTE = f"""
-{{prefix}}stg_orders AS (
+stg_orders AS (
   SELECT order_id, customer_id, CAST(order_date AS DATE) AS order_date,
          {upper_full('order_status')} AS order_status,
          CAST(total_amount AS DECIMAL(18,2)) AS total_amount,
          {upper_full('currency')} AS currency,
          payment_method, shipping_address, created_at, updated_at,
          TIMESTAMP '{LOADED_AT}' AS loaded_at
-  FROM {{orders}}
+  FROM raw_orders
   WHERE order_date >= TIMESTAMP '{START_DATE} 00:00:00' AND customer_id IS NOT NULL
-    AND total_amount IS NOT NULL AND total_amount >= 0 {{order_filter}}
+    AND total_amount IS NOT NULL AND total_amount >= 0
 )"""
 
-INT_CUSTOMER_ORDERS_CTE = f"""
-{{prefix}}int_customer_orders AS (
-  SELECT c.customer_id, c.first_name, c.last_name, c.email, c.registration_date,
-         c.status AS customer_status,
-         CAST(count(DISTINCT o.order_id) AS BIGINT) AS total_orders,
-         CAST(sum(CASE WHEN o.order_status = 'COMPLETED' THEN 1 ELSE 0 END) AS BIGINT) AS completed_orders,
-         CAST(sum(CASE WHEN o.order_status = 'CANCELLED' THEN 1 ELSE 0 END) AS BIGINT) AS cancelled_orders,
-         CAST(sum(o.total_amount) AS DECIMAL(28,2)) AS total_spent,
-         {exact_avg('o.total_amount')} AS avg_order_value,
-         min(o.order_date) AS first_order_date,
-         max(o.order_date) AS last_order_date,
-         CAST(date_diff('day', min(o.order_date), max(o.order_date)) AS INTEGER) AS customer_lifetime_days,
-         CAST(date_diff('day', c.registration_date, min(o.order_date)) AS INTEGER) AS days_to_first_order
-  FROM {{prefix}}stg_customers c LEFT JOIN {{prefix}}stg_orders o ON c.customer_id = o.customer_id
-  GROUP BY c.customer_id, c.first_name, c.last_name, c.email, c.registration_date, c.status
-)"""
-
-DIM_CUSTOMERS_CTE = """
-{prefix}dim_customers AS (
-  SELECT *,
-         CASE WHEN total_spent >= 10000 THEN 'VIP' WHEN total_spent >= 5000 THEN 'Premium'
-              WHEN total_spent >= 1000 THEN 'Standard' ELSE 'New' END AS customer_segment,
-         CASE WHEN total_orders >= 20 THEN 'High Frequency' WHEN total_orders >= 10 THEN 'Medium Frequency'
-              WHEN total_orders >= 1 THEN 'Low Frequency' ELSE 'No Orders' END AS order_frequency_segment,
-         CASE WHEN customer_lifetime_days >= 365 THEN 'Long-term' WHEN customer_lifetime_days >= 180 THEN 'Medium-term'
-              WHEN customer_lifetime_days >= 30 THEN 'Short-term' ELSE 'New' END AS customer_tenure_segment
-  FROM {prefix}int_customer_orders
-)"""
-
-FCT_ORDERS_CTE = f"""
-{{prefix}}fct_orders AS (
-  SELECT o.order_id, o.customer_id, o.order_date, o.order_status, o.total_amount, o.currency,
-         o.payment_method, c.first_name, c.last_name, c.email,
-         c.registration_date AS customer_registration_date, c.status AS customer_status,
-         CAST(year(o.order_date) AS INTEGER) AS order_year,
-         CAST(quarter(o.order_date) AS INTEGER) AS order_quarter,
-         CAST(month(o.order_date) AS INTEGER) AS order_month,
-         CAST(dayofweek(o.order_date) AS INTEGER) AS order_day_of_week,
-         CASE WHEN o.order_status = 'COMPLETED' THEN o.total_amount ELSE CAST(0 AS DECIMAL(18,2)) END AS revenue,
-         CASE WHEN o.order_status = 'CANCELLED' THEN o.total_amount ELSE CAST(0 AS DECIMAL(18,2)) END AS cancelled_amount,
-         o.created_at, o.updated_at, TIMESTAMP '{LOADED_AT}' AS loaded_at
-  FROM {{prefix}}stg_orders o JOIN {{prefix}}stg_customers c ON o.customer_id = c.customer_id
-  WHERE o.order_date >= DATE '{START_DATE}'
-)"""
-
-def model_ctes(customers: str = "raw_customers", orders: str = "raw_orders", prefix: str = "", order_filter: str = "") -> str:
-    """The five model CTEs over the named sources, their names prefixed with ``prefix``."""
-    parts = [STG_CUSTOMERS_CTE, STG_ORDERS_CTE, INT_CUSTOMER_ORDERS_CTE, DIM_CUSTOMERS_CTE, FCT_ORDERS_CTE]
-    return ",".join(p.format(prefix=prefix, customers=customers, orders=orders, order_filter=order_filter) for p in parts)
-
-
-MODEL_CTES = model_ctes()
+MODEL_CTES = f"{STG_CUSTOMERS_CTE},{STG_ORDERS_CTE}"
 
 
 def over_models(select: str) -> str:
-    """A statement that can read every model by name."""
+    """A statement that can read the staging models by name; the later models must exist as tables."""
     return f"WITH {MODEL_CTES}\n{select}"
 
 
 STG_CUSTOMERS_SQL = over_models("SELECT * FROM stg_customers")
 STG_ORDERS_SQL = over_models("SELECT * FROM stg_orders")
-INT_CUSTOMER_ORDERS_SQL = over_models("SELECT * FROM int_customer_orders")
-DIM_CUSTOMERS_SQL = over_models("SELECT * FROM dim_customers")
-FCT_ORDERS_SQL = over_models("SELECT * FROM fct_orders")

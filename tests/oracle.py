@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables and the models worked out in Python."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ import datetime as dt
 import glob
 import math
 import os
+import re
 from collections import Counter
 from decimal import Decimal
 
 import duckdb
 
+from tests.model_reference import model_tables
+
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
@@ -18,6 +21,9 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    if re.search(r"(FROM|JOIN) (int_customer_orders|(before_)?dim_customers|fct_orders)", sql):
+        for name, table in model_tables(data_dir).items():
+            con.register(name, table)
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()

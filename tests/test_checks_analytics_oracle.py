@@ -4,7 +4,8 @@ import pytest
 
 from ledgerloom.jobs import analytics, quality
 from ledgerloom.plans import analytics_sql, check_sql
-from tests.oracle import assert_same
+from tests.model_reference import models
+from tests.oracle import assert_same, duck_rows, norm_rows, spark_rows
 
 CASES = [
     (quality.check_unique_job, check_sql.CHECK_UNIQUE_SQL, False),
@@ -19,7 +20,6 @@ CASES = [
     (analytics.latest_order_versions_job, analytics_sql.LATEST_ORDER_VERSIONS_SQL, False),
     (analytics.latest_customer_versions_job, analytics_sql.LATEST_CUSTOMER_VERSIONS_SQL, False),
     (analytics.customer_history_scd2_job, analytics_sql.CUSTOMER_HISTORY_SCD2_SQL, False),
-    (analytics.fct_orders_latest_only_job, analytics_sql.FCT_ORDERS_LATEST_ONLY_SQL, False),
     (analytics.staging_order_rejects_job, analytics_sql.STAGING_ORDER_REJECTS_SQL, False),
     (analytics.staging_customer_rejects_job, analytics_sql.STAGING_CUSTOMER_REJECTS_SQL, False),
     (analytics.raw_duplicate_rows_job, analytics_sql.RAW_DUPLICATE_ROWS_SQL, False),
@@ -45,3 +45,16 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql, ordered):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fact_of_newest_versions(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    newest = []
+    for sql in (analytics_sql.LATEST_CUSTOMER_VERSIONS_SQL, analytics_sql.LATEST_ORDER_VERSIONS_SQL):
+        columns, rows = duck_rows(data_dir, sql)
+        newest.append([dict(zip(columns, row)) for row in rows])
+    _, fact = models(*newest)
+    columns, got = spark_rows(analytics.fct_orders_latest_only_job(spark, data_dir))
+    expected = [tuple(row[c].replace(tzinfo=None) if c == "loaded_at" else row[c] for c in columns) for row in fact]
+    assert norm_rows(got) == norm_rows(expected)

@@ -9,9 +9,9 @@ from tests.oracle import assert_same
 CASES = [
     (models.stg_customers_job, model_sql.STG_CUSTOMERS_SQL, False),
     (models.stg_orders_job, model_sql.STG_ORDERS_SQL, False),
-    (models.int_customer_orders_job, model_sql.INT_CUSTOMER_ORDERS_SQL, False),
-    (models.dim_customers_job, model_sql.DIM_CUSTOMERS_SQL, False),
-    (models.fct_orders_job, model_sql.FCT_ORDERS_SQL, False),
+    (models.int_customer_orders_job, "SELECT * FROM int_customer_orders", False),
+    (models.dim_customers_job, "SELECT * FROM dim_customers", False),
+    (models.fct_orders_job, "SELECT * FROM fct_orders", False),
     (reports.segment_monthly_revenue_job, report_sql.SEGMENT_MONTHLY_REVENUE_SQL, True),
     (reports.daily_revenue_job, report_sql.DAILY_REVENUE_SQL, False),
     (reports.trailing_customer_revenue_job, report_sql.TRAILING_CUSTOMER_REVENUE_SQL, False),
