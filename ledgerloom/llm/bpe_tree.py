@@ -31,8 +31,8 @@ ship_by_value(__name__)
 
 PIECE_CHARS = 4096
 WINDOW_CHARS = 64
-CACHED_RUNS = 400_000
-RUNS_AT_ONCE = 5_000  # an encoded run takes much more memory than its ids
+CACHED_RUNS = 200_000
+RUNS_AT_ONCE = 1_000  # an encoded run takes much more memory than its ids
 
 # a piece's tokens: ids, first characters and end characters in the run
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]
