@@ -124,9 +124,11 @@ class RunEncoder:
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the end of each text in it."""
         rows = [text.split() for text in texts]
-        new = list(set().union(*rows).difference(self.seen))
+        runs_here = set().union(*rows)
+        new = list(runs_here.difference(self.seen))
         if len(self.seen) + len(new) > CACHED_RUNS:
-            self.seen, new = {}, list(set().union(*rows))
+            # frequent runs occur here too, so they stay
+            self.seen = {run: ids for run, ids in self.seen.items() if run in runs_here}
         short = [run for run in new if len(run) <= self.piece]
         for start in range(0, len(short), RUNS_AT_ONCE):
             runs = short[start : start + RUNS_AT_ONCE]
