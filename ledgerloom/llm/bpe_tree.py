@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.texts import text_slices
+from ledgerloom.llm.texts import once_per_worker, text_slices
 from ledgerloom.tasks import ship_by_value
 
 ship_by_value(__name__)
@@ -32,6 +32,7 @@ ship_by_value(__name__)
 PIECE_CHARS = 4096
 WINDOW_CHARS = 64
 CACHED_RUNS = 200_000
+CACHED_BYTES = 64  # longer runs are forgotten after their slice of rows
 RUNS_AT_ONCE = 1_000  # an encoded run takes much more memory than its ids
 
 # a piece's tokens: ids, first characters and end characters in the run
@@ -138,6 +139,9 @@ class RunEncoder:
             if len(run) > self.piece:
                 self.seen[run] = encode_run(self.tokenizer, run.decode(), self.piece).tobytes()
         ids = [b"".join([self.seen[run] for run in row]) for row in rows]
+        for run in new:
+            if len(run) > CACHED_BYTES:
+                del self.seen[run]
         ends = np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)
         return np.frombuffer(b"".join(ids), dtype=np.int32), ends
 
@@ -152,7 +156,8 @@ def encode_documents(docs: DataFrame, definition: str, piece: int = PIECE_CHARS,
     """
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = RunEncoder(load_tokenizer(definition), piece)
+        # the tokenizer is slow to load and never gives all of its memory back
+        encoder = once_per_worker("run encoder", (definition, piece), lambda: RunEncoder(load_tokenizer(definition), piece))
         for batch in text_slices(batches):
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             ids, ends = encoder.encode(texts)

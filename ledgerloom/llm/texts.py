@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+import sys
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,18 @@ def fold(text: str) -> str:
     return lowered if len(lowered) == len(text) else text
 
 
+def once_per_worker(name: str, key: Hashable, build: Callable[[], Any]) -> Any:
+    """``build()``, or its earlier result for the same ``key`` in this Python worker.
+
+    Functions that are shipped by value get new globals in each task, so the result lies in a module of
+    its own.  Only the last result of each ``name`` is kept.
+    """
+    kept = vars(sys.modules.setdefault("ledgerloom_worker_state", ModuleType("ledgerloom_worker_state")))
+    if name not in kept or kept[name][0] != key:
+        kept[name] = key, build()
+    return kept[name][1]
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in order, cut so that a slice holds about ``limit`` bytes of text or one row."""
     for batch in batches:
