@@ -1,7 +1,7 @@
 """URL filter that learns which path templates of a host lead to good pages.
 
 The paths of a host form a tree of segments.  Level by level, segments that vary from page to
-page (numbers, or names that are mostly seen once) become a wildcard.  So do
+page (numbers, or names with few pages of their own) become a wildcard.  So do
 branches whose share of good pages is statistically the same as that of their siblings, which
 merges them.  What stays apart is a template, such as ``/en/*``.  Its purity is
 the share of good pages among its labelled ones, smoothed towards the
@@ -23,7 +23,7 @@ LEVELS = 3
 WILDCARD = "*"
 MIN_PURITY = 0.5
 PRIOR_PAGES = 10.0
-ONCE_SHARE = 0.5
+LEAST_PAGES = 5  # of a branch that can stay apart; fewer say too little about it
 SAME_Z = 1.96
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -67,8 +67,6 @@ def _generalised(pages: DataFrame, level: int) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("pure")
     )
     siblings = branches.groupBy("host", "template").agg(
-        F.sum("pages").alias("all_pages"),
-        F.count(F.lit(1)).alias("names"),
         F.sum("labelled").alias("all_labelled"),
         F.sum("pure").alias("all_pure"),
     )
@@ -77,7 +75,7 @@ def _generalised(pages: DataFrame, level: int) -> DataFrame:
     error = F.sqrt(share * (1 - share) * (1 / F.col("labelled") + 1 / others))
     gap = F.abs(F.col("pure") / F.col("labelled") - (F.col("all_pure") - F.col("pure")) / others)
     differs = (F.col("labelled") > 0) & (others > 0) & (error > 0) & (gap > SAME_Z * error)
-    varies = F.col("segment").rlike(r"^\d+\b") | (F.col("names") > ONCE_SHARE * F.col("all_pages"))
+    varies = F.col("segment").rlike(r"^\d+\b") | (F.col("pages") < LEAST_PAGES)
     kept = branches.join(siblings, ["host", "template"]).where((F.col("segment") != "") & differs & ~varies)
     kept = kept.select(*branch, F.lit(True).alias("kept"))
     name = F.when(F.col("segment") == "", "").when(F.col("kept"), F.concat(F.lit("/"), "segment")).otherwise("/" + WILDCARD)

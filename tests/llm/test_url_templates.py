@@ -51,5 +51,14 @@ def test_bad_branches_are_blocked(spark):
     assert {r.template for r in judged if r.path.startswith("/shop")} == {"/shop/*"}
 
 
+def test_large_branches_stay_apart_among_many_single_pages(spark):
+    rows = [(f"/slug{i:x}", int(i % 10 < 7)) for i in range(500)] + [(f"/good/{i}", 1) for i in range(200)] + [(f"/spam/{i}", 0) for i in range(200)]
+    table = [(i, "https://site.example" + path, good if i % 2 else None) for i, (path, good) in enumerate(rows)]
+    judged = url_templates.judge_urls(spark.createDataFrame(table, "page_id long, url string, good int")).collect()
+    for r in judged:
+        assert r.verdict == ("block" if r.path.startswith("/spam") else "allow"), r
+    assert {r.template for r in judged} == {"/*", "/good/*", "/spam/*"}
+
+
 def test_empty_table(spark):
     assert url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string, good int")).collect() == []
