@@ -3,7 +3,7 @@
 The paths of a host form a tree of segments.  Level by level, segments that vary from page to
 page (numbers, or names with few pages of their own) become a wildcard.  So do
 branches whose share of good pages is statistically the same as that of their siblings, which
-merges them.  What stays apart is a template, such as ``/en/*``.  Its purity is
+merges them.  This goes on to the end of the longest paths.  What stays apart is a template, such as ``/en/*``.  Its purity is
 the share of good pages among its labelled ones, smoothed towards the
 share of its host and of all pages.  Pages of templates below a threshold are blocked.
 
@@ -13,13 +13,13 @@ Given rules for hosts and paths come first, the longest that fits.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import ensure_checkpoint_dir
 
-LEVELS = 3
 WILDCARD = "*"
 MIN_PURITY = 0.5
 PRIOR_PAGES = 10.0
@@ -53,16 +53,14 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found, verdict
 
 
-def _segment(path: Column, level: int) -> Column:
-    """Segment number ``level`` of a path; the last level holds all that follows."""
-    parts = F.split(F.regexp_replace(path, "^/", ""), "/", LEVELS)
-    return F.coalesce(F.get(parts, F.lit(level)), F.lit(""))
+def _segments(path: Column) -> Column:
+    return F.split(F.regexp_replace(path, "^/", ""), "/")
 
 
 def _generalised(pages: DataFrame, level: int) -> DataFrame:
     """``pages`` with one more segment, or a wildcard for it, in ``template``."""
     branch = ["host", "template", "segment"]
-    rows = pages.withColumn("segment", _segment(F.col("path"), level))
+    rows = pages.withColumn("segment", F.coalesce(F.get(_segments(F.col("path")), F.lit(level)), F.lit("")))
     branches = rows.groupBy(*branch).agg(
         F.count(F.lit(1)).alias("pages"), F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0)).alias("pure")
     )
@@ -82,6 +80,22 @@ def _generalised(pages: DataFrame, level: int) -> DataFrame:
     return rows.join(kept, branch, "left").withColumn("template", F.concat("template", name)).drop("segment", "kept")
 
 
+def _with_templates(pages: DataFrame) -> DataFrame:
+    """``pages`` with the template of the whole path in ``template``."""
+    left, done, level = pages.withColumn("template", F.lit("")).checkpoint(eager=True), [], 0
+    # only groups with more pages, and with good and bad ones, can hold a branch that stays apart
+    divisible = (F.count(F.lit(1)) > LEAST_PAGES) & (F.min("good") < F.max("good"))
+    while not left.groupBy("host", "template").agg(divisible.alias("divisible")).where("divisible").isEmpty():
+        stepped = _generalised(left, level).checkpoint(eager=True)
+        # a page that ends here still counts as a sibling of those that go on
+        ended = F.size(_segments(F.col("path"))) <= level
+        done.append(stepped.where(ended))
+        left, level = stepped.where(~ended), level + 1
+    rest = F.filter(_segments(F.col("path")), lambda segment, at: (at >= level) & (segment != ""))
+    wildcards = F.repeat(F.lit("/" + WILDCARD), F.size(rest))
+    return reduce(DataFrame.union, done, left.withColumn("template", F.concat("template", wildcards)))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = (), min_purity: float = MIN_PURITY) -> DataFrame:
     """``(page_id, host, path, rule, verdict, template, purity)`` for every row of ``pages``.
 
@@ -96,11 +110,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = (), min_puri
         url_host(F.col("url")).alias("host"),
         url_path(F.col("url")).alias("path"),
         F.col("good").cast("long").alias("good"),
-        F.lit("").alias("template"),
     )
-    for level in range(LEVELS):
-        rows = _generalised(rows.checkpoint(eager=True), level)
-    rows = rows.checkpoint(eager=True)
+    rows = _with_templates(rows)
 
     overall = rows.agg(F.avg("good")).first()[0]
     templates = rows.groupBy("host", "template").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("pure"))

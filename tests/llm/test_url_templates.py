@@ -60,5 +60,16 @@ def test_large_branches_stay_apart_among_many_single_pages(spark):
     assert {r.template for r in judged} == {"/*", "/good/*", "/spam/*"}
 
 
+def test_deep_branches_are_told_apart(spark):
+    rows = [(f"/en/blog/2020/{part}/{i}", int(part == "good")) for i in range(60) for part in ("good", "spam")]
+    rows += [("/en/blog", 1), ("/en/blog/", 1), ("", 1), ("/en" * 200, 1)]
+    table = [(i, "https://site.example" + path, good if i % 3 else None) for i, (path, good) in enumerate(rows)]
+    judged = url_templates.judge_urls(spark.createDataFrame(table, "page_id long, url string, good int")).collect()
+    assert sorted(r.page_id for r in judged) == list(range(len(rows)))
+    for r in judged:
+        assert r.verdict == ("block" if "/spam/" in r.path else "allow"), r
+    assert {r.template for r in judged if "/spam/" in r.path} == {"/*/*/*/spam/*"}
+
+
 def test_empty_table(spark):
     assert url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string, good int")).collect() == []
