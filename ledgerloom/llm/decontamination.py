@@ -1,8 +1,9 @@
 """Benchmark items that leaked into training documents, exact, edited or paraphrased.
 
 Runs of three words that are rare enough not to meet by chance are the seeds.  Rare means
-that independent words of their frequencies would hardly ever meet: the number of copies of a
-leaked item has no part in it.  Where a document holds a seed of an item, Smith-Waterman
+that independent words of their frequencies would hardly ever meet.  Frequencies leave out
+passages that repeat an item, so the number of copies of a leaked item has no part in it.  Each
+stretch of an item has a seed, however common its words are.  Where a document holds a seed of an item, Smith-Waterman
 alignment compares the item with the words around the seed.  The best local alignment, with its
 inserted, dropped and changed words, gives the similarity.
 
@@ -29,7 +30,9 @@ ship_by_value(__name__)
 
 SEED_WORDS = 3
 RARE_CHANCE = 1e-8  # a seed's words meet by chance at most this often per word of text
-LEAST_SEEDS = 5  # of each item, however common its words are
+LEAST_SEEDS = 5  # of each item, spread over it, however common its words are
+STRETCH = 6  # an item has a seed at least once in so many words
+PASSAGE_WORDS = 5  # so many words in a row, as in an item, are taken for a copy of it
 MIN_SIMILARITY = 0.5  # equal words less edits, over the words of the item
 BLOCK_BYTES = 8_000_000
 CELLS_AT_ONCE = 2_000_000
@@ -38,17 +41,36 @@ Item = tuple[int | None, list[str]]
 LEAKS = "doc_id long, item_id long, similarity double, start long, end long"
 
 
-def word_counts(docs: DataFrame, words: set[str]) -> tuple[Counter, int]:
-    """How often each of ``words`` occurs in all documents, and the number of all words."""
+def _runs(words: list[str], size: int) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[i:] for i in range(size)))
+
+
+def word_counts(docs: DataFrame, items: list[Item]) -> tuple[Counter, int]:
+    """How often each word of ``items`` occurs in all documents, and the number of all words.
+
+    Runs of words that stand in an item, and the words next to them, do not count.
+    """
+    known = {word for _, words in items for word in words}
+    passages = {run for _, words in items for run in _runs(words, PASSAGE_WORDS)}
+
+    def outside(words: list[str]) -> list[str]:
+        if passages.isdisjoint(_runs(words, PASSAGE_WORDS)):
+            return words
+        kept, end = [], 0
+        for at, run in enumerate(_runs(words, PASSAGE_WORDS)):
+            if run in passages:
+                kept += words[end : max(end, at - PASSAGE_WORDS)]
+                end = at + 2 * PASSAGE_WORDS
+        return kept + words[end:]
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         total = 0
         for batch in text_slices(batches):
             for text in batch.column("text").to_pylist():
-                found = WORD.findall(fold(text or ""))
+                found = outside(WORD.findall(fold(text or "")))
                 total += len(found)
-                counts.update(filter(words.__contains__, found))
+                counts.update(filter(known.__contains__, found))
         rows = [*counts.items(), (None, total)]
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows])], ["word", "n"])
 
@@ -62,12 +84,12 @@ def rare_seeds(items: list[Item], counts: Counter, total: int) -> dict[tuple[str
     rarity = lambda word: math.log(max(counts[word], 1) / max(total, 1))
     seeds = defaultdict(list)
     for number, (_, words) in enumerate(items):
-        size = min(SEED_WORDS, len(words))
-        runs = [tuple(words[i : i + size]) for i in range(len(words) - size + 1)] if words else []
+        runs = list(_runs(words, min(SEED_WORDS, len(words))))
         chances = [sum(map(rarity, run)) for run in runs]
-        rare = max(math.log(RARE_CHANCE), sorted(chances)[: LEAST_SEEDS][-1]) if runs else 0
+        stretch = max(1, min(STRETCH, len(runs) // LEAST_SEEDS))
+        spread = {min(range(at, min(at + stretch, len(runs))), key=chances.__getitem__) for at in range(0, len(runs), stretch)}
         for place, (run, chance) in enumerate(zip(runs, chances)):
-            if chance <= rare:
+            if chance <= math.log(RARE_CHANCE) or place in spread:
                 seeds[run].append((number, place))
     return dict(seeds)
 
@@ -161,7 +183,7 @@ def leak_finders(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         held = [(r.item_id, WORD.findall(fold(r.text))) for r in rows]
-        counts, total = word_counts(docs, {word for _, words in held for word in words})
+        counts, total = word_counts(docs, held)
         yield LeakFinder(held, rare_seeds(held, counts, total), min_similarity)
 
 

@@ -62,6 +62,26 @@ def test_planted_leaks_are_found(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {d for d, _ in expected} | {999, None}
 
 
+def test_edited_copies_are_found_among_many_exact_ones(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    item = rng.choices(vocabulary, k=60)
+    texts = [rng.choices(vocabulary, k=200) for _ in range(100)] + [item] * 400
+    copies = [[rng.choice(vocabulary) if rng.random() < 0.2 else word for word in item] for _ in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(copies + texts)], "doc_id long, text string")
+    found = {r.doc_id for r in decontamination.find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()}
+    expected = {i for i, words in enumerate(copies) if plain_alignment(item, words) >= 30} | set(range(300, 700))
+    assert found == expected
+
+
+def test_every_part_of_an_item_has_seeds():
+    # all words are common, those at the start a little less so
+    words = [f"w{i}" for i in range(60)]
+    seeds = decontamination.rare_seeds([(1, words)], {w: 1000 + i for i, w in enumerate(words)}, 60_000)
+    places = sorted(place for held in seeds.values() for _, place in held)
+    assert places[-1] > 50 and max(b - a for a, b in zip(places, places[1:])) <= 2 * decontamination.STRETCH
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words here")], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
