@@ -1,6 +1,6 @@
 """Differences between versions of a text by invertible Bloom lookup sketches of its paragraphs.
 
-A text is a set of paragraph digests.  Its sketch hashes every digest into one cell of each of three tables; a cell
+A text is a set of digests of its paragraphs, cut into pieces of a few words.  Its sketch hashes every digest into one cell of each of three tables; a cell
 holds the number of its digests, their XOR and the XOR of their check hashes.  Subtracting
 two sketches cancels what both texts share.  A cell left with one digest reveals it,
 and taking that digest out of its other cells reveals more, until the
@@ -19,17 +19,42 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import ensure_checkpoint_dir
 
-# a line, or a part of at least 120 characters of a long line, up to the end of a sentence
-PARAGRAPH = r"[^\n]{120,}?[.!?]|[^\n]+"
+LINE = r"[^\n]+"
+# a word and the space before it; in scripts without spaces each character counts as a word
+UNSPACED = r"\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+LINE_WORD = rf"\s*(?:[{UNSPACED}]|[^\s{UNSPACED}]+)|\s+"
+NEAR_WORDS = 2
 TABLES = 3
 ROUNDS = 12
 FINGERPRINT_CELLS = 12
 
 
+def _pieces(words: Column) -> Column:
+    """The pieces of a line that consists of ``words``.
+
+    A piece ends at each word whose hash is the least among ``NEAR_WORDS`` on both sides.  So the words
+    decide, and an edit moves only the ends near it.
+    """
+
+    def marked(line: Column) -> Column:
+        near = lambda at, step: F.get(line.hashes, at + step)
+        before = lambda own, at, step: F.coalesce(own <= near(at, -step), F.lit(True))
+        # NULL, and so no end, among the last words of a line
+        ends = lambda own, at: reduce(
+            Column.__and__, [before(own, at, step) & (own <= near(at, step)) for step in range(1, NEAR_WORDS + 1)]
+        )
+        return F.zip_with(line.words, F.transform(line.hashes, ends), lambda word, end: F.when(end, F.concat(word, F.lit("\n"))).otherwise(word))
+
+    # the lambda gets words and hashes as values, so they are worked out once
+    line = F.transform(F.array(words), lambda w: F.struct(w.alias("words"), F.transform(w, lambda word: F.xxhash64(word)).alias("hashes")))
+    return F.split(F.array_join(F.get(F.transform(line, marked), F.lit(0)), ""), "\n")
+
+
 def paragraph_digests(text: Column) -> Column:
-    """The set of 64-bit digests of a text's paragraphs; empty for NULL and for empty texts."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
-    return F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))
+    """The set of 64-bit digests of a text's paragraphs, cut into pieces of a few words; empty for NULL and for empty texts."""
+    lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LINE), F.lit(0))
+    pieces = F.flatten(F.transform(lines, lambda line: _pieces(F.regexp_extract_all(line, F.lit(LINE_WORD), F.lit(0)))))
+    return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
 
 
 def _place(digest: Column, table: Column | int, size: Column | int) -> Column:
