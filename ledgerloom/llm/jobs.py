@@ -14,8 +14,11 @@ from ledgerloom.llm import (
     bpe_tree,
     class_ngrams,
     decontamination,
+    importance,
+    repeated_passages,
     sharding,
     simhash_gray,
+    tokenizer_links,
     toxic_spans,
     url_templates,
 )
@@ -32,6 +35,8 @@ SHARDS = 16
 TOXICITY_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def _held_out(folds: int) -> Column:
@@ -39,10 +44,15 @@ def _held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
 
 
+def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def load_tokenizer_definition(folder: str | None = None) -> str:
     """The tokenizer's JSON text, from ``folder`` or the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
-        return file.read()
+    return read_tokenizer_file(TOKENIZER, folder).decode()
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +112,22 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near copies that it belongs to."""
     return simhash_gray.near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+def drawn_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, a tenth of them drawn and ranked so that their words are distributed like the benchmark's."""
+    return importance.draw_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer cover each document, and how common their links are."""
+    definition, model = read_tokenizer_file(BYTE_TOKENIZER).decode(), read_tokenizer_file(PIECE_TOKENIZER)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    linked = tokenizer_links.link_tokens(read_table(spark, data_dir, "documents"), definition, model, digest)
+    return linked.withColumnRenamed("groups", "groups_sha256")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and a digest of what is left."""
+    left = repeated_passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
