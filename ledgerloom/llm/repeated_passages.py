@@ -1,15 +1,16 @@
 """Passages that repeat an earlier document, word by word, are cut out of later ones.
 
 A window is a run of ``WINDOW`` words.  Most windows occur in one document only, so a count-min sketch goes first.
-Equal windows have the same rarest part, here the run of ``PART`` words in them with the least hash, and neighbouring windows
-often share it.  Each task counts these parts, once per document, in cells of ``HASHES`` rows; the cells of all tasks are
-added up.  The least cell of a part is never below the number of documents with any of its windows, so a window
-whose part has a cell below two occurs once.
+Its key is a window's rarest part: of the runs of ``PART`` words in it, the one with the least hash.  Equal windows have
+equal parts, and neighbouring windows often share one.  Each task counts parts, once per document, in cells
+of ``HASHES`` rows, and the cells of all tasks are added up.  The least cell of a part is never below the number of
+documents with any of its windows, so a window whose part has a cell below two occurs once and is left out.
 
-A second pass groups all other windows by a 128-bit hash and finds the first document of each.  The sketch grows with the
-texts up to a fixed size.  Beyond that more windows reach the second pass, which does not need the sketch to be right.
+The second pass groups what is left exactly.  Windows in a row with the same part form a stretch.  Where all stretches of a part
+have the same words, the first document with it is that of each of its windows too.  Only the windows of other parts, which
+lie at the ends of repeated passages and around edits, are grouped one by one.
 
-Groups of many equal texts are known by their texts: all but the first document repeat it as a whole.
+The sketch grows with the texts up to a fixed size.  Beyond that more stretches are grouped; no repeat is lost.
 """
 
 from __future__ import annotations
@@ -29,16 +30,15 @@ from ledgerloom.tasks import ship_by_value
 ship_by_value(__name__)
 
 WINDOW = 50
-PART = 10
+PART = 20
 HASHES = 2
 LEAST_BITS, MOST_BITS = 20, 27  # of cells in a row of the sketch, as a power of two
 BYTES_PER_CELL = 32
 CACHED_WORDS = 500_000
-COMMON = 100_000  # texts or windows with a larger share than one in so many go to the tasks
+COMMON = 100_000  # keys with a larger share of the rows than one in so many go to the tasks
 
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 SPREADS = (0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)
-TEXT_KEY = ["text_hash", "text_check"]
 
 
 class WordHashes(dict):
@@ -48,10 +48,13 @@ class WordHashes(dict):
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 
-    def of(self, rows: list[list[bytes]]) -> np.ndarray:
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the words of all texts, and the number of words of each."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        return np.fromiter((self[word] for row in rows for word in row), dtype=np.uint64, count=sum(map(len, rows)))
+        rows = [(text or b"").split() for text in texts.cast(pa.binary()).to_pylist()]
+        lengths = np.array([len(row) for row in rows], dtype=np.int64)
+        return np.fromiter((self[word] for row in rows for word in row), dtype=np.uint64, count=lengths.sum()), lengths
 
 
 def run_hashes(words: np.ndarray, size: int, base: int) -> np.ndarray:
@@ -83,108 +86,130 @@ def windows_of(words: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.nd
     return owner[inside], inside, _least(run_hashes(words, part, BASES[0]), size - part + 1)[inside]
 
 
-def _cells(parts: np.ndarray, bits: int) -> Iterator[np.ndarray]:
-    """The cell of each part in each row of the sketch, counted through all rows."""
-    for row, spread in enumerate(SPREADS[:HASHES]):
-        yield (((parts ^ (parts >> np.uint64(31))) * np.uint64(spread)) >> np.uint64(64 - bits)).astype(np.int64) + (row << bits)
+def _changes(owner: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Where a window has another text or part than the one before."""
+    return np.flatnonzero(np.append(True, (parts[1:] != parts[:-1]) | (owner[1:] != owner[:-1])))
 
 
-def _rows(batch: pa.RecordBatch, firsts: dict[tuple[int, int], int]) -> tuple[list[list[bytes]], list[bool]]:
-    """The words of each text, and whether it is a later copy of a common text."""
-    keys = zip(*(batch.column(name).to_pylist() for name in TEXT_KEY))
-    doc_ids = batch.column("doc_id").to_pylist()
-    copies = [key in firsts and doc_id is not None and doc_id > firsts[key] for key, doc_id in zip(keys, doc_ids)]
-    return [(text or b"").split() for text in batch.column("text").cast(pa.binary()).to_pylist()], copies
+def _window_hashes(words: np.ndarray, size: int, start: np.ndarray) -> list[np.ndarray]:
+    """Two independent hashes of the windows that begin at ``start``."""
+    return [run_hashes(words ^ np.uint64(i * BASES[1]), size, BASES[i])[start] for i in range(2)]
 
 
-def _first_rows(batch: pa.RecordBatch, firsts: dict[tuple[int, int], int]) -> list[list[bytes]]:
-    """The words of each text, none for later copies of common texts."""
-    return [[] if copy else words for words, copy in zip(*_rows(batch, firsts))]
+def _cells(parts: np.ndarray, bits: int) -> np.ndarray:
+    """The cells of all parts in each row of the sketch, counted through all rows."""
+    mixed = parts ^ (parts >> np.uint64(31))
+    return np.stack([((mixed * np.uint64(spread)) >> np.uint64(64 - bits)).astype(np.int64) + (i << bits) for i, spread in enumerate(SPREADS[:HASHES])])
 
 
-def repeated_cells(docs: DataFrame, size: int, bits: int, firsts: dict[tuple[int, int], int]) -> np.ndarray:
-    """A bit for each cell of the merged sketch: whether it counts two documents or more."""
+def _marked(cells: DataFrame, bits: int) -> np.ndarray:
+    """A bit for each cell of a sketch, set for those in ``cells``."""
+    packed = cells.groupBy(F.shiftright("cell", 5).alias("at")).agg(F.expr("bit_or(shiftleft(1, CAST(cell % 32 AS int)))").alias("bits")).toArrow()
+    sketch = np.zeros(HASHES << bits >> 5, dtype=np.int32)
+    sketch[packed.column("at").to_numpy()] = packed.column("bits").to_numpy()
+    return sketch
+
+
+def _all_marked(parts: np.ndarray, sketch: np.ndarray, bits: int) -> np.ndarray:
+    """Which parts have all their cells marked."""
+    cells = _cells(parts, bits)
+    return ((sketch[cells >> 5] >> (cells & 31)) & 1 == 1).all(axis=0)
+
+
+def repeated_parts(docs: DataFrame, size: int, bits: int) -> np.ndarray:
+    """The cells that count two documents or more in the merged sketches of all tasks."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in text_slices(batches):
-            rows = _first_rows(batch, firsts)
-            owner, _, parts = windows_of(hashes.of(rows), np.array([len(row) for row in rows]), size)
+            owner, _, parts = windows_of(*hashes.of(batch.column("text")), size)
             if len(parts) == 0:
                 continue
-            for order in (slice(None), None):  # neighbours first, so that less is sorted
-                order = np.lexsort((parts, owner)) if order is None else order
-                owner, parts = owner[order], parts[order]
-                new = np.append(True, (parts[1:] != parts[:-1]) | (owner[1:] != owner[:-1]))
-                owner, parts = owner[new], parts[new]
-            cells, n = np.unique(np.concatenate(list(_cells(parts, bits))), return_counts=True)
+            first = _changes(owner, parts)
+            owner, parts = owner[first], parts[first]
+            order = np.lexsort((parts, owner))
+            cells, n = np.unique(_cells(parts[order][_changes(owner[order], parts[order])], bits), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
-    cells = docs.mapInArrow(compute, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
-    bits_of = F.expr("bit_or(shiftleft(1, CAST(cell % 32 AS int)))")
-    packed = cells.groupBy(F.shiftright("cell", 5).alias("at")).agg(bits_of.alias("bits")).toArrow()
-    sketch = np.zeros(HASHES << bits >> 5, dtype=np.int32)
-    sketch[packed.column("at").to_numpy()] = packed.column("bits").to_numpy()
-    return sketch
+    counts = docs.select("text").mapInArrow(compute, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return _marked(counts.where("n > 1"), bits)
 
 
-def candidate_windows(docs: DataFrame, size: int, bits: int, sketch: np.ndarray, firsts: dict[tuple[int, int], int]) -> DataFrame:
-    """``(doc_id, text_hash, at, high, low)`` for each window that the sketch takes for repeated; ``at`` is its first word."""
+def _stretches(docs: DataFrame, size: int, bits: int, sketch: np.ndarray, single: bool) -> DataFrame:
+    """``(doc_id, text_hash, at, n, part, high, low)``: ``n`` windows from word ``at`` on whose part is marked in ``sketch``.
+
+    With ``single`` each window has its own row; else windows in a row with the same part have one.
+    """
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in text_slices(batches):
-            rows = _first_rows(batch, firsts)
-            words, lengths = hashes.of(rows), np.array([len(row) for row in rows])
+            words, lengths = hashes.of(batch.column("text"))
             owner, start, parts = windows_of(words, lengths, size)
-            kept = np.ones(len(parts), dtype=bool)
-            for cells in _cells(parts, bits):
-                kept &= (sketch[cells >> 5] >> (cells & 31)) & 1 == 1
-            owner, start = owner[kept], start[kept]
-            if len(owner) == 0:
+            kept = np.flatnonzero(_all_marked(parts, sketch, bits))
+            if len(kept) == 0:
                 continue
-            both = [run_hashes(words ^ np.uint64(i * BASES[1]), size, BASES[i])[start].astype(np.int64) for i in range(2)]
-            at = start - (np.cumsum(lengths) - lengths)[owner]
-            columns = [batch.column(name).take(pa.array(owner)) for name in ("doc_id", "text_hash")]
-            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, (at, *both))], ["doc_id", "text_hash", "at", "high", "low"])
-
-    return docs.mapInArrow(compute, "doc_id long, text_hash long, at long, high long, low long")
-
-
-def repeated_windows(candidates: DataFrame) -> DataFrame:
-    """The ``candidates`` that also start in a document with a smaller ``doc_id``."""
-    window = ["high", "low"]
-    found = candidates.groupBy(*window).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
-    found = found.where("first < last").select(*window, "first", "n").checkpoint(eager=True)
-    total = candidates.count()
-    # at most COMMON windows, however many rows each of them has
-    common = F.broadcast(found.where(F.col("n") * COMMON >= total))
-    others = candidates.join(common, window, "left_anti").join(found.where(F.col("n") * COMMON < total), window)
-    return candidates.join(common, window).union(others).where("doc_id > first").select("doc_id", "text_hash", "at")
-
-
-def _covered(n_words: int, starts: np.ndarray, size: int) -> np.ndarray:
-    """Which words lie in a window that begins at one of ``starts``."""
-    edges = np.zeros(n_words + 1, dtype=np.int64)
-    starts = np.unique(starts)
-    edges[starts] += 1
-    edges[starts + size] -= 1
-    return np.cumsum(edges)[:-1] > 0
-
-
-def _without_repeats(size: int, firsts: dict[tuple[int, int], int]):
+            owner, start, parts = owner[kept], start[kept], parts[kept]
+            first = np.arange(len(kept)) if single else _changes(owner, parts)
+            n = np.diff(np.append(first, len(kept)))
+            place = np.arange(len(kept)) - np.repeat(first, n)
+            both = []
+            for values, base in zip(_window_hashes(words, size, start), BASES):
+                powers = np.cumprod(np.append(np.uint64(1), np.full(n.max() - 1, base, dtype=np.uint64)))
+                both.append(np.add.reduceat(values * powers[place], first).astype(np.int64))
+            at = start[first] - (np.cumsum(lengths) - lengths)[owner[first]]
+            columns = [batch.column(name).take(pa.array(owner[first])) for name in ("doc_id", "text_hash")]
+            columns += map(pa.array, (at, n, parts[first].astype(np.int64), *both))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "at", "n", "part", "high", "low"])
+
+    return docs.mapInArrow(compute, "doc_id long, text_hash long, at long, n long, part long, high long, low long")
+
+
+def _later_rows(rows: DataFrame, firsts: DataFrame, keys: list[str]) -> DataFrame:
+    """``(doc_id, text_hash, at, n)`` of the ``rows`` whose keys have an earlier document in ``firsts``, which has their number in ``rows``."""
+    total = rows.count()
+    # at most COMMON keys, however many rows each of them has
+    common = F.broadcast(firsts.where(F.col("rows") * COMMON >= total))
+    others = rows.join(common, keys, "left_anti").join(firsts.where(F.col("rows") * COMMON < total), keys)
+    return rows.join(common, keys).union(others).where("doc_id > first").select("doc_id", "text_hash", "at", "n")
+
+
+def repeated_windows(docs: DataFrame, size: int, bits: int) -> DataFrame:
+    """``(doc_id, text_hash, at, n)``: ``n`` windows from word ``at`` on that also start in a document with a smaller ``doc_id``."""
+    held = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("rows")]
+    stretches = _stretches(docs, size, bits, repeated_parts(docs, size, bits), single=False).checkpoint(eager=True)
+    equal = [F.min(c) == F.max(c) for c in ("n", "high", "low")]
+    parts = stretches.groupBy("part").agg(*held, (equal[0] & equal[1] & equal[2]).alias("same")).where("first < last").checkpoint(eager=True)
+
+    def cells_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_cells(batch.column("part").to_numpy().astype(np.uint64), bits).ravel())], ["cell"])
+
+    differing = _marked(parts.where("NOT same").select("part").mapInArrow(cells_of, "cell long"), bits)
+    windows = _stretches(docs, size, bits, differing, single=True).checkpoint(eager=True)
+    single = windows.groupBy("high", "low").agg(*held).where("first < last").checkpoint(eager=True)
+    return _later_rows(stretches, parts.where("same"), ["part"]).union(_later_rows(windows, single, ["high", "low"]))
+
+
+def _without_repeats(size: int):
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            kept, removed = [], []
-            rows, copies = _rows(batch, firsts)
-            for words, copy, starts in zip(rows, copies, batch.column("starts")):
-                covered = np.full(len(words), copy and len(words) >= size)
-                if starts.is_valid:
-                    covered |= _covered(len(words), starts.values.to_numpy(), size)
-                removed.append(int(covered.sum()))
-                kept.append(b" ".join([words[i] for i in np.flatnonzero(~covered)] if removed[-1] else words))
-            sizes = pa.array([len(words) for words in rows], pa.int64())
-            columns = [batch.column("doc_id"), sizes, pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+            sizes, removed, kept = [], [], []
+            for text, found in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("found")):
+                words = (text or b"").split()
+                sizes.append(len(words))
+                removed.append(0)
+                if found.is_valid:
+                    at, n = (found.values.field(name).to_numpy() for name in ("at", "n"))
+                    edges = np.zeros(len(words) + 1, dtype=np.int64)
+                    np.add.at(edges, at, 1)
+                    np.add.at(edges, at + n + size - 1, -1)
+                    left = np.flatnonzero(np.cumsum(edges)[:-1] == 0)
+                    removed[-1] = len(words) - len(left)
+                    words = [words[i] for i in left]
+                kept.append(b" ".join(words))
+            numbers = [pa.array(values, pa.int64()) for values in (sizes, removed)]
+            columns = [batch.column("doc_id"), *numbers, pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
 
     return compute
@@ -199,25 +224,12 @@ def drop_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    text = F.coalesce("text", F.lit(""))
-    keyed = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64(text).alias("text_hash"), F.xxhash64(F.lit(1), text).alias("text_check")
-    )
-    known = keyed.where("doc_id IS NOT NULL")
-    texts = known.groupBy(*TEXT_KEY).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).alias("bytes"))
-    texts = texts.checkpoint(eager=True)
-    rows, held = texts.agg(F.sum("n"), F.sum("bytes")).first()
-    common = texts.where((F.col("n") > 1) & (F.col("n") * COMMON >= (rows or 0)))
-    firsts = {(r.text_hash, r.text_check): r.first_id for r in common.select(*TEXT_KEY, F.col("first").alias("first_id")).collect()}
-    bits = min(MOST_BITS, max(LEAST_BITS, ((held or 0) // BYTES_PER_CELL).bit_length()))
-
-    sketch = repeated_cells(known, size, bits, firsts)
-    candidates = candidate_windows(known, size, bits, sketch, firsts).checkpoint(eager=True)
-    starts = repeated_windows(candidates).groupBy("doc_id", "text_hash").agg(F.collect_list("at").alias("starts"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(MOST_BITS, max(LEAST_BITS, (held // BYTES_PER_CELL).bit_length()))
+    found = repeated_windows(docs.where("doc_id IS NOT NULL"), size, bits)
     # a stored table has a known size, by which Spark chooses the join
     stored = new_run_dir(spark, "repeated-passages")
-    starts.write.parquet(stored)
-    joined = keyed.join(spark.read.parquet(stored), ["doc_id", "text_hash"], "left")
-    return joined.select("doc_id", "text", *TEXT_KEY, "starts").mapInArrow(
-        _without_repeats(size, firsts), "doc_id long, n_words long, n_removed long, kept string"
-    )
+    found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("at", "n")).alias("found")).write.parquet(stored)
+    joined = docs.join(spark.read.parquet(stored), ["doc_id", "text_hash"], "left").select("doc_id", "text", "found")
+    return joined.mapInArrow(_without_repeats(size), "doc_id long, n_words long, n_removed long, kept string")

@@ -70,8 +70,8 @@ def test_odd_rows(spark):
 def test_windows_that_the_sketch_drops_occur_once():
     rng = np.random.default_rng(1)
     words = rng.integers(0, 1 << 62, 500).astype(np.uint64)
-    words[300:360] = words[100:160]
+    words[300:390] = words[100:190]
     _, start, parts = repeated_passages.windows_of(words, np.array([250, 0, 250]), 50)
     assert list(start) == [*range(201), *range(250, 451)]
     by_start = dict(zip(start.tolist(), parts.tolist()))
-    assert all(by_start[100 + i] == by_start[300 + i] for i in range(11))
+    assert all(by_start[100 + i] == by_start[300 + i] for i in range(41))
