@@ -39,11 +39,13 @@ def once_per_worker(name: str, key: Hashable, build: Callable[[], Any]) -> Any:
     return kept[name][1]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, cut so that a slice holds about ``limit`` bytes of text or one row."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES, size_of: Callable[[pa.Array], pa.Array] = pc.binary_length
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, cut so that a slice holds about ``limit`` bytes of text, or what ``size_of`` counts, or one row."""
     for batch in batches:
         start = held = 0
-        for row, size in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+        for row, size in enumerate(size_of(batch.column(column)).to_pylist()):
             if held and held + (size or 0) > limit:
                 yield batch.slice(start, row - start)
                 start, held = row, 0

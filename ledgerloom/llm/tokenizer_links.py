@@ -1,11 +1,9 @@
 """Which tokens of two tokenizers cover the same text.
 
-One tokenizer merges bytes, the other characters with a fallback to bytes.  Both start a new token
-at a space that follows other text, so texts are cut there, and each different piece is aligned once while it is kept.
-
-In a piece, dictionaries lead from the end byte of each token to its number.  The ends that both
-tokenizers have cut the two lists of ids into groups.  Within a group, tokens that overlap are linked.
-A link's support is the number of documents that hold the same two ids linked.
+One tokenizer merges bytes, the other characters with a fallback to bytes.  Both encode each text once, and the ids are stored.
+Dictionaries lead from the end byte of each token to its number.  The ends that both tokenizers have
+cut the two lists of ids into groups.  Within a group, tokens that overlap are linked.  A link's support is the
+number of documents that hold the same two ids linked.
 
 Support of common links, at least one in ``COMMON`` of all, goes to the tasks; that of all others is joined.
 """
@@ -13,12 +11,11 @@ Support of common links, at least one in ``COMMON`` of all, goes to the tasks; t
 from __future__ import annotations
 
 import json
-import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -26,30 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.texts import once_per_worker, text_slices
-from ledgerloom.session import ensure_checkpoint_dir
+from ledgerloom.session import ensure_checkpoint_dir, new_run_dir
 from ledgerloom.tasks import ship_by_value
 
 ship_by_value(__name__)
 
 COMMON = 200_000
-CACHED_PIECES = 150_000
-CACHED_CHARS = 40  # longer pieces are forgotten after their slice of rows
-COUNTED_AT_ONCE = 500_000
+TOKENS_AT_ONCE = 300_000  # their dictionaries take about 300 times the space
 
 # how byte-level BPE splits a text before merging
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPACE_AFTER_SPACE = re.compile(r"(?:^|\s) ")
-SPACE_AFTER_TEXT = re.compile(r"(?<=\S) ")
-
-
-@dataclass(frozen=True)
-class Aligned:
-    """The tokens of a piece: both numbers, and the ids of each group as text and of each link."""
-
-    n_a: int
-    n_b: int
-    groups: tuple[str, ...]
-    links: tuple[int, ...]  # both ids in one number
 
 
 def byte_symbols() -> dict[str, int]:
@@ -70,86 +53,121 @@ def load_byte_tokenizer(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def align_tokens(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
-    """The groups of ids between common ends, and the linked ids.  Ends are counted from the start of the text."""
-    a_at = {end: i for i, end in enumerate(a_ends, 1)}
-    b_at = {end: i for i, end in enumerate(b_ends, 1)}
-    groups, links, i, j = [], [], 0, 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        groups.append((a[i : a_at[end]], b[j : b_at[end]]))
-        while i < a_at[end]:
-            links.append((a[i], b[j]))
-            i, j = i + (a_ends[i] <= b_ends[j]), j + (b_ends[j] <= a_ends[i])
-    return groups, links
-
-
-class PieceAligner:
-    """Aligns texts piece by piece and keeps what it found for pieces that it has seen."""
+class TokenizerPair:
+    """Both tokenizers, and the bytes that each of their tokens stands for."""
 
     def __init__(self, definition: str, model: bytes):
         self.bytes, self.pieces = load_byte_tokenizer(definition), sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
-        if any("▁" in name.lstrip("▁") for name in names):
-            raise ValueError("the tokenizer joins words, so texts cannot be cut at spaces")
         self.content = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-        self.size = {i: len(self.bytes.decode_single_token_bytes(i)) for i in range(self.bytes.n_vocab)}
-        self.lone_space = self.pieces.piece_to_id("▁")
-        self.seen: dict[str, Aligned | None] = {}
-        self.long: list[str] = []
-
-    def _align(self, piece: str, b: list[int]) -> Aligned | None:
-        whole = f" {piece}"
-        a = self.bytes.encode_ordinary(whole)
-        if b"".join([self.content[i] for i in b]) != whole.encode():
-            return None
-        ends = []
-        for sizes in ([self.size[i] for i in a], [len(self.content[i]) for i in b]):
-            end = 0
-            ends.append([end := end + size for size in sizes])
-        groups, links = align_tokens(a, b, *ends)
-        as_text = tuple(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
-        return Aligned(len(a), len(b), as_text, tuple([x << 32 | y for x, y in links]))
-
-    def align(self, texts: list[str | None]) -> list[list[str]]:
-        """The pieces of each text, to be looked up in ``seen`` until the next call; none for texts that have no tokens."""
-        for piece in self.long:
-            self.seen.pop(piece, None)
-        rows = [[] if not t else SPACE_AFTER_TEXT.split(t) if SPACE_AFTER_SPACE.search(t) else t.split(" ") for t in texts]
-        here = set().union(*rows)
-        new = [piece for piece in here if piece not in self.seen]
-        if len(self.seen) + len(new) > CACHED_PIECES:
-            # frequent pieces occur here too, so they stay
-            self.seen = {piece: found for piece, found in self.seen.items() if piece in here}
-        for start in range(0, len(new), 1000):
-            part = new[start : start + 1000]
-            for piece, ids in zip(part, self.pieces.encode(part, num_threads=1)):
-                self.seen[piece] = self._align(piece, ids if piece else [self.lone_space])
-        self.long = [piece for piece in new if len(piece) > CACHED_CHARS]
-        return [row if all([self.seen[piece] is not None for piece in row]) else [] for row in rows]
-
-
-def _aligner(definition: str, model: bytes) -> PieceAligner:
-    return once_per_worker("piece aligner", (definition, model), lambda: PieceAligner(definition, model))
-
-
-def count_links(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
-    """``(link, n, best)``: in how many documents two ids are linked, and whether the first id has no more frequent link."""
+        self.a_sizes = np.array([len(self.bytes.decode_single_token_bytes(i)) for i in range(self.bytes.n_vocab)], dtype=np.int64)
+        self.b_sizes = np.array([len(token) for token in self.content], dtype=np.int64)
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of both for each text, none for texts that are empty or that a tokenizer changes."""
+        none = np.zeros(0, dtype=np.int32)
+        for text, b in zip(texts, self.pieces.encode([text or "" for text in texts], num_threads=1)):
+            whole = f" {text}"
+            if text and b"".join([self.content[i] for i in b]) == whole.encode():
+                yield np.array(self.bytes.encode_ordinary(whole), dtype=np.int32), np.array(b, dtype=np.int32)
+            else:
+                yield none, none
+
+
+def _pair(definition: str, model: bytes) -> TokenizerPair:
+    return once_per_worker("tokenizer pair", (definition, model), lambda: TokenizerPair(definition, model))
+
+
+def encode_both(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
+    """``(row, doc_id, a, b)``: the ids of both tokenizers for every row of ``docs``, which ``row`` numbers."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, counts = _aligner(definition, model), Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())], ["link", "n"])
+        pair, row = _pair(definition, model), TaskContext.get().partitionId() << 33
         for batch in text_slices(batches):
-            for pieces in aligner.align(batch.column("text").to_pylist()):
-                counts.update(set().union(*[aligner.seen[piece].links for piece in set(pieces)]))
-            if len(counts) > COUNTED_AT_ONCE:
-                yield rows()
-                counts.clear()
-        yield rows()
+            ids = zip(*pair.encode(batch.column("text").to_pylist()))
+            columns = [pa.array(range(row, row + batch.num_rows), pa.int64()), batch.column("doc_id")]
+            columns += [pa.array(side, pa.list_(pa.int32())) for side in ids]
+            row += batch.num_rows
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "a", "b"])
 
-    counts = docs.select("text").mapInArrow(compute, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    first = F.shiftright("link", 32).alias("first")
-    top = counts.groupBy(first).agg(F.max("n").alias("top"))
-    return counts.withColumn("first", first).join(top, "first").select("link", "n", (F.col("n") == F.col("top")).alias("best"))
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return source.mapInArrow(compute, "row long, doc_id long, a array<int>, b array<int>")
+
+
+def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in both lists of tokens after which both tokenizers have an end, starting with 0."""
+    a_at = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
+    b_at = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
+    common = sorted(a_at.keys() & b_at.keys())
+    return np.array([0, *map(a_at.__getitem__, common)]), np.array([0, *map(b_at.__getitem__, common)])
+
+
+def linked_tokens(a_ends: np.ndarray, b_ends: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the two tokens of every link."""
+    a_size, b_size = np.diff(a_cuts), np.diff(b_cuts)
+    # one token on a side overlaps all on the other
+    plain = (a_size == 1) | (b_size == 1)
+    links = np.where(plain, np.maximum(a_size, b_size), 0)
+    group = np.repeat(np.arange(len(links)), links)
+    step = np.arange(len(group)) - np.repeat(np.cumsum(links) - links, links)
+    a_places = a_cuts[:-1][group] + np.where(a_size[group] > 1, step, 0)
+    b_places = b_cuts[:-1][group] + np.where(b_size[group] > 1, step, 0)
+    # where both sides have several, each end of either side closes one link
+    a_inside, b_inside = (ends[np.repeat(~plain, size)] for ends, size in ((a_ends, a_size), (b_ends, b_size)))
+    ends = np.union1d(a_inside, b_inside)
+    return np.append(a_places, np.searchsorted(a_ends, ends)), np.append(b_places, np.searchsorted(b_ends, ends))
+
+
+class AlignedRows:
+    """The groups and links of some rows, whose texts are taken as one: all of them end with an end of both tokenizers."""
+
+    def __init__(self, batch: pa.RecordBatch, pair: TokenizerPair):
+        a, b = batch.column("a"), batch.column("b")
+        self.a, self.b = a.flatten().to_numpy(), b.flatten().to_numpy()
+        self.n_a, self.n_b = (pc.list_value_length(side).to_numpy() for side in (a, b))
+        a_ends, b_ends = np.cumsum(pair.a_sizes[self.a]), np.cumsum(pair.b_sizes[self.b])
+        self.a_cuts, self.b_cuts = common_cuts(a_ends, b_ends)
+        places, b_places = linked_tokens(a_ends, b_ends, self.a_cuts, self.b_cuts)
+        owner = np.repeat(np.arange(len(self.n_a)), self.n_a)
+        self.links = self.a[places].astype(np.int64) << 32 | self.b[b_places]
+        self.link_owner, self.group_owner = owner[places], owner[self.a_cuts[:-1]] if len(owner) else owner
+
+    def distinct_links(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, link and number of equal ones among the ``chosen`` links."""
+        owner, links = self.link_owner[chosen], self.links[chosen]
+        order = np.lexsort((links, owner))
+        owner, links = owner[order], links[order]
+        first = np.flatnonzero(np.append(True, (links[1:] != links[:-1]) | (owner[1:] != owner[:-1]))[: len(links)])
+        return owner[first], links[first], np.diff(np.append(first, len(links)))
+
+    def groups_as_text(self) -> list[str]:
+        """For each row its groups, such as ``11,12|7;13|8,9``."""
+        a, b = list(map(str, self.a.tolist())), list(map(str, self.b.tolist()))
+        # most groups have one token on each side
+        groups = [f"{a[i]}|{b[k]}" for i, k in zip(self.a_cuts[:-1].tolist(), self.b_cuts[:-1].tolist())]
+        for g in np.flatnonzero((np.diff(self.a_cuts) > 1) | (np.diff(self.b_cuts) > 1)).tolist():
+            groups[g] = ",".join(a[self.a_cuts[g] : self.a_cuts[g + 1]]) + "|" + ",".join(b[self.b_cuts[g] : self.b_cuts[g + 1]])
+        ends = np.searchsorted(self.group_owner, np.arange(len(self.n_a)), side="right").tolist()
+        return [";".join(groups[start:end]) for start, end in zip([0, *ends], ends)]
+
+
+def _aligned(batches: Iterable[pa.RecordBatch], pair: TokenizerPair) -> Iterator[tuple[pa.RecordBatch, AlignedRows]]:
+    for batch in text_slices(batches, "a", TOKENS_AT_ONCE, pc.list_value_length):
+        yield batch, AlignedRows(batch, pair)
+
+
+def count_links(encoded: DataFrame, definition: str, model: bytes) -> DataFrame:
+    """``(link, n, best)``: in how many documents two ids are linked, and whether the first id has no more frequent link."""
+
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _aligned(batches, _pair(definition, model)):
+            links, n = np.unique(rows.distinct_links(np.arange(len(rows.links)))[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(n)], ["link", "n"])
+
+    counts = encoded.select("a", "b").mapInArrow(compute, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).checkpoint(eager=True)
+    counts = counts.withColumn("first", F.shiftright("link", 32))
+    top = counts.groupBy("first").agg(F.max("n").alias("top"))
+    return counts.join(top, "first").select("link", "n", (F.col("n") == F.col("top")).alias("best"))
 
 
 def link_tokens(docs: DataFrame, definition: str, model: bytes, groups: Column | None = None) -> DataFrame:
@@ -163,44 +181,34 @@ def link_tokens(docs: DataFrame, definition: str, model: bytes, groups: Column |
     NULL and empty texts, and those that a tokenizer changes, have no tokens: zeros and an empty string.
     Repeated rows count as documents of their own.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    support = count_links(docs, definition, model).checkpoint(eager=True)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    stored = new_run_dir(spark, "tokenizer-links")
+    encode_both(docs, definition, model).write.option("compression", "zstd").parquet(stored)
+    encoded = spark.read.parquet(stored)
+    support = count_links(encoded, definition, model).checkpoint(eager=True)
     total = support.agg(F.sum("n")).first()[0] or 0
-    common = {r.link: (r.n, r.best) for r in support.where(F.col("n") * COMMON >= total).collect()}
+    common = support.where(F.col("n") * COMMON >= total).orderBy("link").toArrow()
+    known, counts, best = (common.column(name).to_numpy() for name in ("link", "n", "best"))
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, row = _aligner(definition, model), TaskContext.get().partitionId() << 33
-        none = (0, False)
         names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "link"]
-        for batch in text_slices(batches):
-            known: dict[str, tuple[int, ...]] = {}
-            found, rare = [], []
-            for doc_id, pieces in zip(batch.column("doc_id").to_pylist(), aligner.align(batch.column("text").to_pylist())):
-                others: Counter = Counter()
-                sums = [0] * 6
-                for piece, times in Counter(pieces).items():
-                    held = aligner.seen[piece]
-                    if piece not in known:
-                        supports = [common.get(link, none) for link in held.links]
-                        best, count = sum([b for _, b in supports]), sum([n for n, _ in supports])
-                        known[piece] = held.n_a, held.n_b, len(held.groups), len(held.links), best, count
-                    sums = [s + times * n for s, n in zip(sums, known[piece])]
-                    for link in held.links:
-                        if link not in common:
-                            others[link] += times
-                texts = ";".join([";".join(aligner.seen[piece].groups) for piece in pieces])
-                found.append((row, doc_id, *sums, texts, None))
-                rare += [(row, None, None, None, None, n, None, None, None, link) for link, n in others.items()]
-                row += 1
-            for rows in (found, rare):
-                if rows:
-                    kinds = [pa.string() if name == "groups" else pa.int64() for name in names]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        for batch, rows in _aligned(batches, _pair(definition, model)):
+            at = np.minimum(np.searchsorted(known, rows.links), max(len(known) - 1, 0))
+            found = known[at] == rows.links if len(known) else np.zeros(len(at), dtype=bool)
+            of_rows = lambda owner, values=None: np.bincount(owner, values, minlength=batch.num_rows).astype(np.int64)
+            owner, place = rows.link_owner[found], at[found]
+            sums = [rows.n_a, rows.n_b, of_rows(rows.group_owner), of_rows(rows.link_owner), of_rows(owner, best[place]), of_rows(owner, counts[place])]
+            columns = [batch.column("row"), batch.column("doc_id"), *(pa.array(s, pa.int64()) for s in sums), pa.array(rows.groups_as_text(), pa.string())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(batch.num_rows, pa.int64())], names)
+            owner, links, times = rows.distinct_links(np.flatnonzero(~found))
+            nulls = {name: pa.nulls(len(links), pa.string() if name == "groups" else pa.int64()) for name in names}
+            rare = nulls | {"row": batch.column("row").take(pa.array(owner)), "n_links": pa.array(times), "link": pa.array(links)}
+            yield pa.RecordBatch.from_arrays(list(rare.values()), names)
 
     numbers = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     kept = F.col("groups") if groups is None else groups
-    rows = source.mapInArrow(compute, f"{numbers}, groups string, link long").withColumn("groups", kept).checkpoint(eager=True)
+    rows = encoded.mapInArrow(compute, f"{numbers}, groups string, link long").withColumn("groups", kept).checkpoint(eager=True)
     rare = rows.where("link IS NOT NULL").select("row", "link", F.col("n_links").alias("times"))
     more = rare.join(support.where(F.col("n") * COMMON < total), "link").groupBy("row")
     more = more.agg(F.sum(F.col("times") * F.col("best").cast("long")).alias("more_best"), F.sum(F.col("times") * F.col("n")).alias("more_count"))
