@@ -8,6 +8,7 @@ from ledgerloom.jobs.models import build_models
 from ledgerloom.operators.quality import QualityCheckFailed
 from ledgerloom.params import DEFAULT_PARAMS
 from ledgerloom.plans import checks, reports
+from ledgerloom.plans.erasure import ErasableTables, erase_closed_customers
 from ledgerloom.plans.pipeline import run_daily
 from ledgerloom.session import ensure_checkpoint_dir, new_run_dir
 from ledgerloom.sources import layout
@@ -90,3 +91,11 @@ def daily_etl_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
         log_path,
         run,
     )
+
+
+def erase_closed_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw customers after erasing the personal data of closed accounts from stored copies of both raw tables."""
+    tables = ErasableTables(spark, new_run_dir(spark, "erasure"))
+    tables.publish({name: read_table(spark, data_dir, name) for name in ("raw_customers", "raw_orders")})
+    erase_closed_customers(tables)
+    return tables.read("raw_customers")

@@ -49,7 +49,8 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
     Versions with a NULL ``updated_at`` are left out and exact repeats count
     once.  Per customer the versions are ordered by the version tie rule;
     a version equal to the one before it in the six attributes is merged into
-    it.  ``valid_to`` is the next kept version's ``valid_from``.
+    it.  ``valid_to`` is the next kept version's ``valid_from``, and
+    ``version_no`` counts a customer's kept versions from 1.
 
     Neighbours are found in two levels so that no task holds all versions of
     one customer: windows over (customer, day of ``updated_at``) give the
@@ -86,16 +87,21 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
     kept = with_prev.where(no_previous | changed).select("customer_id", "_day", *attrs, *[c for c in order_cols if c not in attrs])
 
     # next kept version: inside the day by window, else the first kept version of the next day
-    first_kept = kept.groupBy("customer_id", "_day").agg(F.min(F.struct(*order_cols)).alias("_first"))
+    first_kept = kept.groupBy("customer_id", "_day").agg(F.min(F.struct(*order_cols)).alias("_first"), F.count(F.lit(1)).alias("_n"))
     next_day = first_kept.select(
-        "customer_id", "_day", F.lead(F.col("_first.updated_at")).over(by_day).alias("_next_day_from")
+        "customer_id",
+        "_day",
+        F.lead(F.col("_first.updated_at")).over(by_day).alias("_next_day_from"),
+        (F.sum("_n").over(by_day) - F.col("_n")).alias("_earlier"),
     )
     next_in_day = F.lead("updated_at").over(in_day)
     return (
         kept.withColumn("_next_in_day", next_in_day)
+        .withColumn("_no_in_day", F.row_number().over(in_day))
         .join(next_day, ["customer_id", "_day"])
         .select(
             "customer_id",
+            (F.col("_earlier") + F.col("_no_in_day")).cast("int").alias("version_no"),
             *attrs,
             F.col("updated_at").alias("valid_from"),
             F.coalesce("_next_in_day", "_next_day_from").alias("valid_to"),

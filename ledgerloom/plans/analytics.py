@@ -277,6 +277,29 @@ def fact_count_drift(log: DataFrame, table_name: str = "fct_orders") -> DataFram
     )
 
 
+def dimension_count_drift(log: DataFrame, table_name: str = "dim_customers") -> DataFrame:
+    """Change of a dimension's row count from each run day in the log to the next, however far apart.
+
+    The row logged last counts for its run day.  Run ids that are no dates are left out.  The log holds one
+    row per run, so the ordering window runs over at most one row per calendar day.
+    """
+    is_day = F.col("pipeline_run_id").rlike(r"^\d{4}-\d{2}-\d{2}$")
+    rows = log.where(F.col("table_name") == table_name).select(
+        F.when(is_day, F.try_to_date("pipeline_run_id")).alias("run_date"), "logged_at", "record_count"
+    )
+    latest = rows.where("run_date IS NOT NULL").groupBy("run_date").agg(F.max(F.struct("logged_at", "record_count")).alias("last"))
+    in_time = Window.orderBy("run_date")
+    counted = latest.select("run_date", F.col("last.record_count").alias("record_count"))
+    counted = counted.withColumns({"previous_run_date": F.lag("run_date").over(in_time), "previous_count": F.lag("record_count").over(in_time)})
+    change = F.col("record_count") - F.col("previous_count")
+    return counted.select(
+        "*",
+        change.alias("change"),
+        F.when(F.col("previous_count") != 0, change / F.col("previous_count")).alias("change_ratio"),
+        F.coalesce(change < 0, F.lit(False)).alias("dropped"),
+    )
+
+
 # The order statuses the source system knows, as they read after cleaning.
 KNOWN_STATUSES = ("COMPLETED", "CANCELLED", "PENDING", "SHIPPED", "REFUNDED")
 

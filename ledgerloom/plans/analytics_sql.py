@@ -37,7 +37,8 @@ k AS (
   WHERE rn = 1 OR first_name IS DISTINCT FROM p1 OR last_name IS DISTINCT FROM p2
      OR email IS DISTINCT FROM p3 OR phone IS DISTINCT FROM p4
      OR registration_date IS DISTINCT FROM p5 OR status IS DISTINCT FROM p6)
-SELECT customer_id, first_name, last_name, email, phone, registration_date, status,
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY {CUSTOMER_TIE_ORDER_ASC}) AS INTEGER) AS version_no,
+       first_name, last_name, email, phone, registration_date, status,
        updated_at AS valid_from,
        lead(updated_at) OVER (PARTITION BY customer_id ORDER BY {CUSTOMER_TIE_ORDER_ASC}) AS valid_to,
        lead(updated_at) OVER (PARTITION BY customer_id ORDER BY {CUSTOMER_TIE_ORDER_ASC}) IS NULL AS is_current
