@@ -2,7 +2,8 @@
 
 The tokenizer drops white space and never merges across it, so a text's tokens are
 those of its runs of other characters, one after another.  Most runs repeat, and
-each different run of a slice of rows is encoded once.
+each different run of a slice of rows is encoded once.  Many short runs go to the tokenizer as one text, with a
+separator between them that has a token of its own.
 
 A run that is too long to encode in one go is halved until the pieces are short.
 The pieces are encoded in parallel, then joined in pairs up the tree.  A cut changes
@@ -34,6 +35,7 @@ WINDOW_CHARS = 64
 CACHED_RUNS = 200_000
 CACHED_BYTES = 64  # longer runs are forgotten after their slice of rows
 RUNS_AT_ONCE = 1_000  # an encoded run takes much more memory than its ids
+SEPARATOR = "|"
 
 # a piece's tokens: ids, first characters and end characters in the run
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -117,33 +119,59 @@ def _encode_halves(tokenizer: Tokenizer, run: str, piece: int, window: int) -> n
 
 
 class RunEncoder:
-    """Encodes texts run by run and keeps the ids of runs that it has seen."""
-
-    def __init__(self, tokenizer: Tokenizer, piece: int = PIECE_CHARS):
-        self.tokenizer, self.piece, self.seen = tokenizer, piece, {}
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the end of each text in it."""
+    """Encodes texts run by run and keeps the ids of runs that it has seen, and with ``decode`` the text that they decode to."""
+
+    def __init__(self, tokenizer: Tokenizer, piece: int = PIECE_CHARS, decode: bool = True):
+        self.tokenizer, self.piece, self.decode, self.seen = tokenizer, piece, decode, {}
+        separator = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.separator = separator[0] if len(separator) == 1 else None
+        # without a decoder a text is its tokens with a space between them, so those of runs can be joined
+        self.names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())] if decode and tokenizer.decoder is None else None
+
+    def _encode_short(self, runs: list[str]) -> list[np.ndarray]:
+        """The ids of each run."""
+        if self.separator is not None and not any(SEPARATOR in run for run in runs):
+            ids = np.array(self.tokenizer.encode(f" {SEPARATOR} ".join(runs), add_special_tokens=False).ids, dtype=np.int32)
+            cuts = np.flatnonzero(ids == self.separator)
+            if len(cuts) == len(runs) - 1:
+                return [ids[start:end] for start, end in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]
+        return [np.array(e.ids, dtype=np.int32) for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+
+    def _keep(self, run: bytes, ids: np.ndarray) -> None:
+        text = " ".join([self.names[i] for i in ids.tolist()]) if self.names else None
+        self.seen[run] = ids.tobytes(), text
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[str | None]]:
+        """The ids of all texts in one array, the end of each text in it, and what each text decodes to, if asked for."""
         rows = [text.split() for text in texts]
         runs_here = set().union(*rows)
         new = list(runs_here.difference(self.seen))
         if len(self.seen) + len(new) > CACHED_RUNS:
             # frequent runs occur here too, so they stay
-            self.seen = {run: ids for run, ids in self.seen.items() if run in runs_here}
+            self.seen = {run: found for run, found in self.seen.items() if run in runs_here}
         short = [run for run in new if len(run) <= self.piece]
-        for start in range(0, len(short), RUNS_AT_ONCE):
-            runs = short[start : start + RUNS_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast([run.decode() for run in runs], add_special_tokens=False)
-            self.seen.update((run, array("i", e.ids).tobytes()) for run, e in zip(runs, encoded))
+        marked = [run for run in short if SEPARATOR.encode() in run]
+        for kind in (marked, list(set(short).difference(marked))):
+            for start in range(0, len(kind), RUNS_AT_ONCE):
+                runs = kind[start : start + RUNS_AT_ONCE]
+                for run, ids in zip(runs, self._encode_short([run.decode() for run in runs])):
+                    self._keep(run, ids)
         for run in new:
             if len(run) > self.piece:
-                self.seen[run] = encode_run(self.tokenizer, run.decode(), self.piece).tobytes()
-        ids = [b"".join([self.seen[run] for run in row]) for row in rows]
+                self._keep(run, encode_run(self.tokenizer, run.decode(), self.piece))
+        ids = [b"".join([self.seen[run][0] for run in row]) for row in rows]
+        if self.names:
+            # a run may have no token at all
+            decoded = [" ".join([text for text in [self.seen[run][1] for run in row] if text]) for row in rows]
+        elif not self.decode:
+            decoded = [None] * len(texts)
+        else:
+            decoded = self.tokenizer.decode_batch([np.frombuffer(i, dtype=np.int32).tolist() for i in ids], skip_special_tokens=False)
         for run in new:
             if len(run) > CACHED_BYTES:
                 del self.seen[run]
         ends = np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)
-        return np.frombuffer(b"".join(ids), dtype=np.int32), ends
+        return np.frombuffer(b"".join(ids), dtype=np.int32), ends, decoded
 
 
 def encode_documents(docs: DataFrame, definition: str, piece: int = PIECE_CHARS, decode: bool = True) -> DataFrame:
@@ -157,15 +185,11 @@ def encode_documents(docs: DataFrame, definition: str, piece: int = PIECE_CHARS,
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # the tokenizer is slow to load and never gives all of its memory back
-        encoder = once_per_worker("run encoder", (definition, piece), lambda: RunEncoder(load_tokenizer(definition), piece))
+        encoder = once_per_worker("run encoder", (definition, piece, decode), lambda: RunEncoder(load_tokenizer(definition), piece, decode))
         for batch in text_slices(batches):
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            ids, ends = encoder.encode(texts)
+            ids, ends, decoded = encoder.encode(texts)
             offsets = np.append(0, ends).astype(np.int32)
-            decoded = [None] * len(texts)
-            if decode:
-                rows = [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])]
-                decoded = encoder.tokenizer.decode_batch(rows, skip_special_tokens=False)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(decoded, pa.string())],
                 ["doc_id", "ids", "decoded"],
