@@ -5,7 +5,10 @@ that independent words of their frequencies would hardly ever meet.  Frequencies
 passages that repeat an item, so the number of copies of a leaked item has no part in it.  Each
 stretch of an item has a seed, however common its words are.  Where a document holds a seed of an item, Smith-Waterman
 alignment compares the item with the words around the seed.  The best local alignment, with its
-inserted, dropped and changed words, gives the similarity.
+inserted, dropped and changed words, gives the similarity.  What is left of the window on both sides is compared again.
+
+A match counts only if its words would hardly ever meet by chance.  Items of fewer than ``SHORT_ITEM`` words must
+match as a whole.  So an item of a few common words, such as "yes", is never reported.
 
 Benchmark items go to the tasks in blocks of a bounded size, each against all
 documents, so documents are never shuffled.
@@ -33,6 +36,7 @@ RARE_CHANCE = 1e-8  # a seed's words meet by chance at most this often per word
 LEAST_SEEDS = 5  # of each item, spread over it, however common its words are
 STRETCH = 6  # an item has a seed at least once in so many words
 PASSAGE_WORDS = 5  # so many words in a row, as in an item, are taken for a copy of it
+SHORT_ITEM = 12
 MIN_SIMILARITY = 0.5  # equal words less edits, over the words of the item
 BLOCK_BYTES = 8_000_000
 CELLS_AT_ONCE = 2_000_000
@@ -79,9 +83,14 @@ def word_counts(docs: DataFrame, items: list[Item]) -> tuple[Counter, int]:
     return counts, counts.pop(None, 0)
 
 
+def word_chance(word: str, counts: Counter, total: int) -> float:
+    """The logarithm of a word's share of all words."""
+    return math.log(max(counts[word], 1) / max(total, 1))
+
+
 def rare_seeds(items: list[Item], counts: Counter, total: int) -> dict[tuple[str, ...], list[tuple[int, int]]]:
     """For each seed, the numbers of its items and its places there."""
-    rarity = lambda word: math.log(max(counts[word], 1) / max(total, 1))
+    rarity = lambda word: word_chance(word, counts, total)
     seeds = defaultdict(list)
     for number, (_, words) in enumerate(items):
         runs = list(_runs(words, min(SEED_WORDS, len(words))))
@@ -117,13 +126,16 @@ def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class LeakFinder:
     """Finds the items of one block in texts."""
 
-    def __init__(self, items: list[Item], seeds: dict, min_similarity: float):
-        self.items, self.seeds, self.min_similarity = items, seeds, min_similarity
+    def __init__(self, items: list[Item], counts: Counter, total: int, min_similarity: float):
+        self.items, self.seeds, self.min_similarity = items, rare_seeds(items, counts, total), min_similarity
+        seeds = self.seeds
         self.sizes = sorted({len(seed) for seed in seeds})
         self.numbers: dict[str, int] = {}
         for _, words in items:
             for word in words:
                 self.numbers.setdefault(word, len(self.numbers))
+        # the last one is that of words in no item
+        self.chances = np.array([*(word_chance(word, counts, total) for word in self.numbers), 0.0])
 
     def _windows(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
         """``(item, first word, end word)`` around the seeds that a text holds."""
@@ -157,8 +169,9 @@ class LeakFinder:
         found = []
         for number, held in windows.items():
             item = np.array([self.numbers[w] for w in self.items[number][1]], dtype=np.int32)
-            held.sort(key=lambda w: len(w[2]))
+            least = len(item) if len(item) < SHORT_ITEM else self.min_similarity * len(item)
             while held:
+                held.sort(key=lambda w: len(w[2]))
                 part = [held.pop()]
                 while held and len(part) * len(part[0][2]) < CELLS_AT_ONCE:
                     part.append(held.pop())
@@ -166,11 +179,15 @@ class LeakFinder:
                 for row, (_, _, ids) in zip(table, part):
                     row[: len(ids)] = ids
                 best, ends = align(item, table)
-                for i in np.flatnonzero(best >= self.min_similarity * len(item)):
-                    row, first, _ = part[i]
+                for i in np.flatnonzero(best >= least):
+                    row, first, ids = part[i]
                     # the alignment read backwards ends where it starts
-                    _, length = align(item[::-1], table[i : i + 1, : ends[i]][:, ::-1])
-                    found.append((row, number, best[i] / len(item), first + int(ends[i] - length[0]), first + int(ends[i])))
+                    end = int(ends[i])
+                    start = end - int(align(item[::-1], table[i : i + 1, :end][:, ::-1])[1][0])
+                    if self.chances[np.unique(ids[start:end])].sum() <= math.log(RARE_CHANCE):
+                        found.append((row, number, best[i] / len(item), first + start, first + end))
+                    rest = ((row, first, ids[:start]), (row, first + end, ids[end:]))
+                    held += [window for window in rest if len(window[2]) >= least]
         at = {row: [m.span() for m in WORD.finditer(folded[row])] for row in {f[0] for f in found}}
         return [(row, number, float(s), at[row][a][0], at[row][b - 1][1]) for row, number, s, a, b in sorted(found)]
 
@@ -184,7 +201,7 @@ def leak_finders(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         held = [(r.item_id, WORD.findall(fold(r.text))) for r in rows]
         counts, total = word_counts(docs, held)
-        yield LeakFinder(held, rare_seeds(held, counts, total), min_similarity)
+        yield LeakFinder(held, counts, total, min_similarity)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -100,11 +100,11 @@ def _peeled(cells: DataFrame, table: int) -> DataFrame:
     return _summed(cells.select("pair", "size", F.explode(F.when(alone, found).otherwise(same)).alias("r")).select("pair", "size", "r.*"))
 
 
-def _attempt(pairs: DataFrame, growth: int) -> DataFrame:
-    """``(pair, only_ours, only_theirs, stuck)`` for pairs that differ, with sketches ``growth`` times the usual size."""
+def _attempt(pairs: DataFrame, growth: int, found: list[Column]) -> DataFrame:
+    """``found`` and ``stuck`` for pairs that differ, with sketches ``growth`` times the usual size."""
     signed = lambda side, sign: F.transform(side, lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("n")))
-    # enough cells to recover all digests if the texts share none
-    size = (F.size("ours") + F.size("theirs")) / 2 + 4
+    # so many cells that peeling ends within ROUNDS if the texts share nothing; empty cells take no space
+    size = F.size("ours") + F.size("theirs") + 4
     digests = pairs.repartition("pair").select(
         "pair", F.ceil(size * growth).alias("size"), F.explode(F.concat(signed("ours", 1), signed("theirs", -1))).alias("d")
     )
@@ -118,23 +118,16 @@ def _attempt(pairs: DataFrame, growth: int) -> DataFrame:
         _check(F.col("digest")).alias("check"),
     )
     left = reduce(_peeled, [i % TABLES for i in range(ROUNDS)], _summed(cells))
-    only = lambda sign: F.array_sort(F.collect_list(F.when((F.col("cell") < 0) & (F.col("n") == sign), F.col("digest"))))
-    return left.groupBy("pair").agg(
-        only(1).alias("only_ours"), only(-1).alias("only_theirs"), F.max(F.col("cell") >= 0).alias("stuck")
-    )
-
+    return left.groupBy("pair").agg(*found, F.max(F.col("cell") >= 0).alias("stuck"))
 
-def differing_paragraphs(pairs: DataFrame) -> DataFrame:
-    """``(pair, only_ours, only_theirs)`` for each pair of versions that differ.
 
-    ``pairs`` has a unique ``pair`` and the digest sets ``ours`` and ``theirs`` (see :func:`paragraph_digests`).
-    Pairs with equal sets give no row.
-    """
+def _recovered(pairs: DataFrame, found: list[Column]) -> DataFrame:
+    """``found`` over the recovered digests of each pair that differs; those that get stuck are tried again with twice the size."""
     ensure_checkpoint_dir(pairs.sparkSession)
     pairs = pairs.select("pair", "ours", "theirs")
     done, growth = [], 1
     while True:
-        tried = _attempt(pairs, growth).checkpoint(eager=True)
+        tried = _attempt(pairs, growth, found).checkpoint(eager=True)
         done.append(tried.where("NOT stuck").drop("stuck"))
         stuck = tried.where("stuck").select("pair")
         if stuck.limit(1).count() == 0:
@@ -143,10 +136,21 @@ def differing_paragraphs(pairs: DataFrame) -> DataFrame:
         growth *= 2
 
 
+def differing_paragraphs(pairs: DataFrame) -> DataFrame:
+    """``(pair, only_ours, only_theirs)`` for each pair of versions that differ.
+
+    ``pairs`` has a unique ``pair`` and the digest sets ``ours`` and ``theirs`` (see :func:`paragraph_digests`).
+    Pairs with equal sets give no row.
+    """
+    only = lambda sign: F.array_sort(F.collect_list(F.when((F.col("cell") < 0) & (F.col("n") == sign), F.col("digest"))))
+    return _recovered(pairs, [only(1).alias("only_ours"), only(-1).alias("only_theirs")])
+
+
 def likeness(pairs: DataFrame) -> DataFrame:
     """``(pair, likeness)`` for every row of ``pairs``: shared paragraphs over all paragraphs of both, 1 if neither has any."""
-    found = differing_paragraphs(pairs).select("pair", (F.size("only_ours") + F.size("only_theirs")).alias("differing"))
-    both = F.size("ours") + F.size("theirs")
+    found = _recovered(pairs, [F.count_if(F.col("cell") < 0).alias("differing")])
+    both = F.col("both")
     differing = F.coalesce("differing", F.lit(0))
     share = F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing))
-    return pairs.join(found, "pair", "left").select("pair", share.alias("likeness"))
+    sizes = pairs.select("pair", (F.size("ours") + F.size("theirs")).alias("both"))
+    return sizes.join(found, "pair", "left").select("pair", share.alias("likeness"))

@@ -31,7 +31,7 @@ from ledgerloom.tasks import ship_by_value
 ship_by_value(__name__)
 
 SAMPLE_DOCS = 1000  # labelled documents of either class to learn from, about
-SAMPLE_CHARS = 10_000  # longer documents are not learned from
+SAMPLE_CHARS = 5_000_000  # of each label
 STEM_SIZES = (4, 5, 6, 7, 8)
 MIN_DOCS = 3  # stems of fewer documents are no features
 STEPS = 40
@@ -203,7 +203,7 @@ def fit_sample(texts: list[str], labels: np.ndarray, toxic_share: float) -> Toxi
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicModel:
     """Learns from about ``sample_docs`` documents of each label in ``labels`` (``doc_id, toxic``).
 
-    The sample is drawn by a hash of ``doc_id``.  Without both labels the model calls every document clean.
+    The sample is drawn by a hash of ``doc_id``, from texts of any length, and has up to ``SAMPLE_CHARS`` characters of each label or one text.  Without both labels the model calls every document clean.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -213,8 +213,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     share = F.when(F.col("toxic") == 1, sample_docs / counts[1]).otherwise(sample_docs / counts[0])
     # about two thousand ids at most, so the documents need not move
     drawn = F.broadcast(known.where(place < share * 1_000_000))
-    usable = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
-    rows = sorted(usable.join(drawn, "doc_id").select("doc_id", "text", "toxic").collect())
+    usable = docs.where(F.length("text") > 0).select("doc_id", "text").join(drawn, "doc_id")
+    sizes = usable.select("toxic", place.alias("place"), "doc_id", F.length("text").alias("chars")).collect()
+    chosen, held = set(), {0: 0, 1: 0}
+    for r in sorted(sizes):
+        if held[r.toxic] == 0 or held[r.toxic] + r.chars <= SAMPLE_CHARS:
+            chosen.add(r.doc_id)
+            held[r.toxic] += r.chars
+    rows = sorted(usable.where(F.col("doc_id").isin(chosen)).select("doc_id", "text", "toxic").collect())
     if len({r.toxic for r in rows}) < 2:
         return ToxicModel()
     return fit_sample([r.text for r in rows], np.array([r.toxic for r in rows]), counts[1] / sum(counts.values()))

@@ -88,3 +88,20 @@ def test_empty_tables(spark):
     assert decontamination.find_leaks(docs, benchmark).collect() == []
     assert decontamination.drop_contaminated(docs, benchmark).count() == 1
     assert decontamination.find_leaks(docs.limit(0), docs.selectExpr("doc_id AS item_id", "text")).collect() == []
+
+
+def test_short_items_match_only_as_a_whole(spark):
+    rng = random.Random(2)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(500)] + ["what", "is", "the", "yes", "of"] * 50
+    texts = [" ".join(rng.choices(vocabulary, k=200)) for _ in range(100)]
+    texts += ["I wonder what is the best way to cook rice", "Well, what is the capital of France? Paris.", "yes"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is the capital of France"), (2, "Yes"), (3, "is the")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.similarity) for r in decontamination.find_leaks(docs, items).collect()] == [(101, 1, 1.0)]
+
+
+def test_each_copy_in_a_row_is_found(spark):
+    item = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, f"Start {item} {item} {item} end"), (2, " ".join(f"other{i}" for i in range(3000)))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted((r.start, r.end) for r in found) == [(6 + i * (len(item) + 1), 6 + i * (len(item) + 1) + len(item)) for i in range(3)]

@@ -71,3 +71,12 @@ def test_without_labels_or_documents(spark):
     assert toxic_spans.score_toxicity(none, model).collect() == []
     one = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     assert toxic_spans.score_toxicity(one, model).first().score < 0.5
+
+
+def test_learns_from_long_texts_where_all_toxic_ones_are_long(spark):
+    clean = " ".join(text for _, text, toxic in made_up_rows() if not toxic)
+    rows = [(i, f"{clean[i * 100 : i * 100 + 12_000]} Grumblex snorfta grumblex" if toxic else text, toxic) for i, text, toxic in list(made_up_rows())[:90]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxic_spans.fit_toxicity(docs, docs)
+    got = {r.doc_id: r.score for r in toxic_spans.score_toxicity(docs, model).collect()}
+    assert min(got[i] for i, _, toxic in rows if toxic) > max(got[i] for i, _, toxic in rows if not toxic)
