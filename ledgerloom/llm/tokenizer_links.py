@@ -1,6 +1,6 @@
 """Which tokens of two tokenizers cover the same text.
 
-One tokenizer merges bytes, the other characters with a fallback to bytes.  Both encode each text once, and the ids are stored.
+One tokenizer merges bytes, the other characters with a fallback to bytes.  Both encode each text once, and its links are stored.
 Dictionaries lead from the end byte of each token to its number.  The ends that both tokenizers have
 cut the two lists of ids into groups.  Within a group, tokens that overlap are linked.  A link's support is the
 number of documents that hold the same two ids linked.
@@ -29,7 +29,8 @@ from ledgerloom.tasks import ship_by_value
 ship_by_value(__name__)
 
 COMMON = 200_000
-TOKENS_AT_ONCE = 300_000  # their dictionaries take about 300 times the space
+BYTES_AT_ONCE = 500_000  # of text, whose dictionaries take about 100 times the space
+LINKS_AT_ONCE = 1_000_000
 
 # how byte-level BPE splits a text before merging
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,6 +63,10 @@ class TokenizerPair:
         self.content = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.a_sizes = np.array([len(self.bytes.decode_single_token_bytes(i)) for i in range(self.bytes.n_vocab)], dtype=np.int64)
         self.b_sizes = np.array([len(token) for token in self.content], dtype=np.int64)
+        # ids as text, followed by what comes after them: a further id, or the end of a side of a group
+        a_ids, b_ids = map(str, range(len(self.a_sizes))), map(str, range(len(self.b_sizes)))
+        a_ids, b_ids = list(a_ids), list(b_ids)
+        self.written = [i + mark for ids, marks in ((a_ids, ",|"), (b_ids, ",;")) for mark in marks for i in ids]
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of both for each text, none for texts that are empty or that a tokenizer changes."""
@@ -78,27 +83,12 @@ def _pair(definition: str, model: bytes) -> TokenizerPair:
     return once_per_worker("tokenizer pair", (definition, model), lambda: TokenizerPair(definition, model))
 
 
-def encode_both(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
-    """``(row, doc_id, a, b)``: the ids of both tokenizers for every row of ``docs``, which ``row`` numbers."""
-
-    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, row = _pair(definition, model), TaskContext.get().partitionId() << 33
-        for batch in text_slices(batches):
-            ids = zip(*pair.encode(batch.column("text").to_pylist()))
-            columns = [pa.array(range(row, row + batch.num_rows), pa.int64()), batch.column("doc_id")]
-            columns += [pa.array(side, pa.list_(pa.int32())) for side in ids]
-            row += batch.num_rows
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "a", "b"])
-
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return source.mapInArrow(compute, "row long, doc_id long, a array<int>, b array<int>")
-
-
 def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places in both lists of tokens after which both tokenizers have an end, starting with 0."""
     a_at = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
     b_at = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
-    common = sorted(a_at.keys() & b_at.keys())
+    # ascending, as the ends are
+    common = [end for end in b_at if end in a_at]
     return np.array([0, *map(a_at.__getitem__, common)]), np.array([0, *map(b_at.__getitem__, common)])
 
 
@@ -118,53 +108,85 @@ def linked_tokens(a_ends: np.ndarray, b_ends: np.ndarray, a_cuts: np.ndarray, b_
     return np.append(a_places, np.searchsorted(a_ends, ends)), np.append(b_places, np.searchsorted(b_ends, ends))
 
 
-class AlignedRows:
-    """The groups and links of some rows, whose texts are taken as one: all of them end with an end of both tokenizers."""
-
-    def __init__(self, batch: pa.RecordBatch, pair: TokenizerPair):
-        a, b = batch.column("a"), batch.column("b")
-        self.a, self.b = a.flatten().to_numpy(), b.flatten().to_numpy()
-        self.n_a, self.n_b = (pc.list_value_length(side).to_numpy() for side in (a, b))
-        a_ends, b_ends = np.cumsum(pair.a_sizes[self.a]), np.cumsum(pair.b_sizes[self.b])
-        self.a_cuts, self.b_cuts = common_cuts(a_ends, b_ends)
-        places, b_places = linked_tokens(a_ends, b_ends, self.a_cuts, self.b_cuts)
-        owner = np.repeat(np.arange(len(self.n_a)), self.n_a)
-        self.links = self.a[places].astype(np.int64) << 32 | self.b[b_places]
-        self.link_owner, self.group_owner = owner[places], owner[self.a_cuts[:-1]] if len(owner) else owner
-
-    def distinct_links(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, link and number of equal ones among the ``chosen`` links."""
-        owner, links = self.link_owner[chosen], self.links[chosen]
-        order = np.lexsort((links, owner))
-        owner, links = owner[order], links[order]
-        first = np.flatnonzero(np.append(True, (links[1:] != links[:-1]) | (owner[1:] != owner[:-1]))[: len(links)])
-        return owner[first], links[first], np.diff(np.append(first, len(links)))
-
-    def groups_as_text(self) -> list[str]:
-        """For each row its groups, such as ``11,12|7;13|8,9``."""
-        a, b = list(map(str, self.a.tolist())), list(map(str, self.b.tolist()))
-        # most groups have one token on each side
-        groups = [f"{a[i]}|{b[k]}" for i, k in zip(self.a_cuts[:-1].tolist(), self.b_cuts[:-1].tolist())]
-        for g in np.flatnonzero((np.diff(self.a_cuts) > 1) | (np.diff(self.b_cuts) > 1)).tolist():
-            groups[g] = ",".join(a[self.a_cuts[g] : self.a_cuts[g + 1]]) + "|" + ",".join(b[self.b_cuts[g] : self.b_cuts[g + 1]])
-        ends = np.searchsorted(self.group_owner, np.arange(len(self.n_a)), side="right").tolist()
-        return [";".join(groups[start:end]) for start, end in zip([0, *ends], ends)]
-
-
-def _aligned(batches: Iterable[pa.RecordBatch], pair: TokenizerPair) -> Iterator[tuple[pa.RecordBatch, AlignedRows]]:
-    for batch in text_slices(batches, "a", TOKENS_AT_ONCE, pc.list_value_length):
-        yield batch, AlignedRows(batch, pair)
-
-
-def count_links(encoded: DataFrame, definition: str, model: bytes) -> DataFrame:
+def align_texts(texts: list[str | None], pair: TokenizerPair) -> dict[str, pa.Array]:
+    """For each text its numbers of tokens and groups, the groups as text and both ids of all links.
+
+    The texts are aligned as one: each of them ends with an end of both tokenizers.
+    """
+    a_ids, b_ids = zip(*pair.encode(texts))
+    n_a, n_b = (np.array([len(ids) for ids in side]) for side in (a_ids, b_ids))
+    a, b = np.concatenate(a_ids), np.concatenate(b_ids)
+    a_ends, b_ends = np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b])
+    a_cuts, b_cuts = common_cuts(a_ends, b_ends)
+    a_linked, b_linked = linked_tokens(a_ends, b_ends, a_cuts, b_cuts)
+
+    # a group is written as its ids of one side, then those of the other
+    groups = np.arange(len(a_cuts) - 1)
+    written = np.empty(len(a) + len(b), dtype=np.int64)
+    a_marks, b_marks = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+    a_marks[a_cuts[1:] - 1], b_marks[b_cuts[1:] - 1] = 1, 1
+    written[np.arange(len(a)) + b_cuts[np.repeat(groups, np.diff(a_cuts))]] = a + a_marks * len(pair.a_sizes)
+    b_names = b + b_marks * len(pair.b_sizes) + 2 * len(pair.a_sizes)
+    written[np.arange(len(b)) + a_cuts[np.repeat(groups, np.diff(b_cuts)) + 1]] = b_names
+    names, ends = list(map(pair.written.__getitem__, written.tolist())), np.cumsum(n_a + n_b).tolist()
+    as_text = ["".join(names[start:end])[:-1] for start, end in zip([0, *ends], ends)]
+
+    owner = np.repeat(np.arange(len(texts)), n_a)
+    order = np.argsort(a_linked, kind="stable")
+    links = np.bincount(owner[a_linked], minlength=len(texts)) if len(a) else np.zeros(len(texts), dtype=np.int64)
+    offsets = pa.array(np.append(0, np.cumsum(links)).astype(np.int32))
+    return {
+        "n_a": pa.array(n_a, pa.int64()),
+        "n_b": pa.array(n_b, pa.int64()),
+        "n_groups": pa.array(np.bincount(owner[a_cuts[:-1]], minlength=len(texts)) if len(a) else np.zeros(len(texts)), pa.int64()),
+        "groups": pa.array(as_text, pa.string()),
+        "a": pa.ListArray.from_arrays(offsets, pa.array(a[a_linked[order]], pa.int32())),
+        "b": pa.ListArray.from_arrays(offsets, pa.array(b[b_linked[order]], pa.int32())),
+    }
+
+
+def align_documents(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
+    """``(row, doc_id, n_a, n_b, n_groups, groups, a, b)`` for every row of ``docs``; ``a`` and ``b`` have the ids of all links."""
+
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # both tokenizers are slow to load
+        pair = once_per_worker("tokenizer pair", (definition, model), lambda: TokenizerPair(definition, model))
+        row = TaskContext.get().partitionId() << 33
+        for batch in text_slices(batches, limit=BYTES_AT_ONCE):
+            rows = pa.array(range(row, row + batch.num_rows), pa.int64())
+            columns = {"row": rows, "doc_id": batch.column("doc_id"), **align_texts(batch.column("text").to_pylist(), pair)}
+            row += batch.num_rows
+            yield pa.RecordBatch.from_pydict(columns)
+
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return source.mapInArrow(compute, "row long, doc_id long, n_a long, n_b long, n_groups long, groups string, a array<int>, b array<int>")
+
+
+def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with all their links, each as both ids in one number, and the place of the row that each belongs to."""
+    for batch in text_slices(batches, "a", LINKS_AT_ONCE, pc.list_value_length):
+        a, b = (batch.column(side).flatten().to_numpy() for side in ("a", "b"))
+        owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("a")).to_numpy())
+        yield batch, owner, a.astype(np.int64) << 32 | b
+
+
+def _distinct(owner: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's different links, and how often it has them."""
+    order = np.lexsort((links, owner))
+    owner, links = owner[order], links[order]
+    first = np.flatnonzero(np.append(True, (links[1:] != links[:-1]) | (owner[1:] != owner[:-1]))[: len(links)])
+    return owner[first], links[first], np.diff(np.append(first, len(links)))
+
+
+def count_links(aligned: DataFrame) -> DataFrame:
     """``(link, n, best)``: in how many documents two ids are linked, and whether the first id has no more frequent link."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _aligned(batches, _pair(definition, model)):
-            links, n = np.unique(rows.distinct_links(np.arange(len(rows.links)))[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(n)], ["link", "n"])
+        for _, owner, links in _links(batches):
+            found, n = np.unique(_distinct(owner, links)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["link", "n"])
 
-    counts = encoded.select("a", "b").mapInArrow(compute, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).checkpoint(eager=True)
+    counts = aligned.select("a", "b").mapInArrow(compute, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).checkpoint(eager=True)
     counts = counts.withColumn("first", F.shiftright("link", 32))
     top = counts.groupBy("first").agg(F.max("n").alias("top"))
     return counts.join(top, "first").select("link", "n", (F.col("n") == F.col("top")).alias("best"))
@@ -184,37 +206,32 @@ def link_tokens(docs: DataFrame, definition: str, model: bytes, groups: Column |
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     stored = new_run_dir(spark, "tokenizer-links")
-    encode_both(docs, definition, model).write.option("compression", "zstd").parquet(stored)
-    encoded = spark.read.parquet(stored)
-    support = count_links(encoded, definition, model).checkpoint(eager=True)
+    kept = F.col("groups") if groups is None else groups
+    align_documents(docs, definition, model).withColumn("groups", kept).write.option("compression", "zstd").parquet(stored)
+    aligned = spark.read.parquet(stored)
+    support = count_links(aligned).checkpoint(eager=True)
     total = support.agg(F.sum("n")).first()[0] or 0
     common = support.where(F.col("n") * COMMON >= total).orderBy("link").toArrow()
     known, counts, best = (common.column(name).to_numpy() for name in ("link", "n", "best"))
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "link"]
-        for batch, rows in _aligned(batches, _pair(definition, model)):
-            at = np.minimum(np.searchsorted(known, rows.links), max(len(known) - 1, 0))
-            found = known[at] == rows.links if len(known) else np.zeros(len(at), dtype=bool)
-            of_rows = lambda owner, values=None: np.bincount(owner, values, minlength=batch.num_rows).astype(np.int64)
-            owner, place = rows.link_owner[found], at[found]
-            sums = [rows.n_a, rows.n_b, of_rows(rows.group_owner), of_rows(rows.link_owner), of_rows(owner, best[place]), of_rows(owner, counts[place])]
-            columns = [batch.column("row"), batch.column("doc_id"), *(pa.array(s, pa.int64()) for s in sums), pa.array(rows.groups_as_text(), pa.string())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(batch.num_rows, pa.int64())], names)
-            owner, links, times = rows.distinct_links(np.flatnonzero(~found))
-            nulls = {name: pa.nulls(len(links), pa.string() if name == "groups" else pa.int64()) for name in names}
-            rare = nulls | {"row": batch.column("row").take(pa.array(owner)), "n_links": pa.array(times), "link": pa.array(links)}
-            yield pa.RecordBatch.from_arrays(list(rare.values()), names)
-
-    numbers = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
-    kept = F.col("groups") if groups is None else groups
-    rows = encoded.mapInArrow(compute, f"{numbers}, groups string, link long").withColumn("groups", kept).checkpoint(eager=True)
-    rare = rows.where("link IS NOT NULL").select("row", "link", F.col("n_links").alias("times"))
-    more = rare.join(support.where(F.col("n") * COMMON < total), "link").groupBy("row")
-    more = more.agg(F.sum(F.col("times") * F.col("best").cast("long")).alias("more_best"), F.sum(F.col("times") * F.col("n")).alias("more_count"))
-    plus = lambda column, further: (F.col(column) + F.coalesce(further, F.lit(0))).alias(column)
-    return (
-        rows.where("link IS NULL")
-        .join(more, "row", "left")
-        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", plus("n_best", "more_best"), plus("count_sum", "more_count"), "groups")
-    )
+        names = ["row", "n_links", "n_best", "count_sum", "link"]
+        for batch, owner, links in _links(batches):
+            at = np.minimum(np.searchsorted(known, links), max(len(known) - 1, 0))
+            found = known[at] == links if len(known) else np.zeros(len(at), dtype=bool)
+            of_rows = lambda chosen, values=None: pa.array(np.bincount(owner[chosen], values, minlength=batch.num_rows).astype(np.int64))
+            place = at[found]
+            sums = [of_rows(slice(None)), of_rows(found, best[place]), of_rows(found, counts[place])]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *sums, pa.nulls(batch.num_rows, pa.int64())], names)
+            rows, rare, times = _distinct(owner[~found], links[~found])
+            nothing = pa.nulls(len(rows), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(rows)), pa.array(times), nothing, nothing, pa.array(rare)], names)
+
+    fields = "row long, n_links long, n_best long, count_sum long, link long"
+    sums = aligned.select("row", "a", "b").mapInArrow(compute, fields).checkpoint(eager=True)
+    rare = sums.where("link IS NOT NULL").join(support.where(F.col("n") * COMMON < total), "link")
+    times = F.col("n_links")
+    rare = rare.select("row", F.lit(0).alias("n_links"), (times * F.col("best").cast("long")).alias("n_best"), (times * F.col("n")).alias("count_sum"))
+    numbers = ["n_links", "n_best", "count_sum"]
+    sums = sums.where("link IS NULL").select("row", *numbers).union(rare).groupBy("row").agg(*[F.sum(c).alias(c) for c in numbers])
+    return aligned.drop("a", "b").join(sums, "row").select("doc_id", "n_a", "n_b", "n_groups", *numbers, "groups")
