@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -30,7 +29,7 @@ ship_by_value(__name__)
 
 COMMON = 200_000
 BYTES_AT_ONCE = 500_000  # of text, whose dictionaries take about 100 times the space
-LINKS_AT_ONCE = 1_000_000
+LINKS_AT_ONCE = 500_000
 
 # how byte-level BPE splits a text before merging
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -108,8 +107,19 @@ def linked_tokens(a_ends: np.ndarray, b_ends: np.ndarray, a_cuts: np.ndarray, b_
     return np.append(a_places, np.searchsorted(a_ends, ends)), np.append(b_places, np.searchsorted(b_ends, ends))
 
 
+def _packed(linked: np.ndarray) -> bytes:
+    """Both ids of some links in few bytes, so that a batch of rows stays small."""
+    return pa.compress(linked.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n_links: int) -> np.ndarray:
+    """Each link as both ids in one number."""
+    linked = np.frombuffer(pa.decompress(packed, 8 * n_links, "zstd", asbytes=True), dtype=np.int32).reshape(2, n_links)
+    return linked[0].astype(np.int64) << 32 | linked[1]
+
+
 def align_texts(texts: list[str | None], pair: TokenizerPair) -> dict[str, pa.Array]:
-    """For each text its numbers of tokens and groups, the groups as text and both ids of all links.
+    """For each text its numbers of tokens and groups, the groups as text and all links, packed.
 
     The texts are aligned as one: each of them ends with an end of both tokenizers.
     """
@@ -133,20 +143,21 @@ def align_texts(texts: list[str | None], pair: TokenizerPair) -> dict[str, pa.Ar
 
     owner = np.repeat(np.arange(len(texts)), n_a)
     order = np.argsort(a_linked, kind="stable")
-    links = np.bincount(owner[a_linked], minlength=len(texts)) if len(a) else np.zeros(len(texts), dtype=np.int64)
-    offsets = pa.array(np.append(0, np.cumsum(links)).astype(np.int32))
+    n_links = np.bincount(owner[a_linked], minlength=len(texts)) if len(a) else np.zeros(len(texts), dtype=np.int64)
+    ends = np.cumsum(n_links).tolist()
+    linked = np.stack([a[a_linked[order]], b[b_linked[order]]]).astype(np.int32)
     return {
         "n_a": pa.array(n_a, pa.int64()),
         "n_b": pa.array(n_b, pa.int64()),
         "n_groups": pa.array(np.bincount(owner[a_cuts[:-1]], minlength=len(texts)) if len(a) else np.zeros(len(texts)), pa.int64()),
         "groups": pa.array(as_text, pa.string()),
-        "a": pa.ListArray.from_arrays(offsets, pa.array(a[a_linked[order]], pa.int32())),
-        "b": pa.ListArray.from_arrays(offsets, pa.array(b[b_linked[order]], pa.int32())),
+        "n_links": pa.array(n_links, pa.int64()),
+        "links": pa.array([_packed(linked[:, start:end]) for start, end in zip([0, *ends], ends)], pa.binary()),
     }
 
 
 def align_documents(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
-    """``(row, doc_id, n_a, n_b, n_groups, groups, a, b)`` for every row of ``docs``; ``a`` and ``b`` have the ids of all links."""
+    """``(row, doc_id, n_a, n_b, n_groups, groups, n_links, links)`` for every row of ``docs``; ``links`` are packed."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # both tokenizers are slow to load
@@ -159,15 +170,15 @@ def align_documents(docs: DataFrame, definition: str, model: bytes) -> DataFrame
             yield pa.RecordBatch.from_pydict(columns)
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return source.mapInArrow(compute, "row long, doc_id long, n_a long, n_b long, n_groups long, groups string, a array<int>, b array<int>")
+    return source.mapInArrow(compute, "row long, doc_id long, n_a long, n_b long, n_groups long, groups string, n_links long, links binary")
 
 
 def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows with all their links, each as both ids in one number, and the place of the row that each belongs to."""
-    for batch in text_slices(batches, "a", LINKS_AT_ONCE, pc.list_value_length):
-        a, b = (batch.column(side).flatten().to_numpy() for side in ("a", "b"))
-        owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("a")).to_numpy())
-        yield batch, owner, a.astype(np.int64) << 32 | b
+    for batch in text_slices(batches, "n_links", LINKS_AT_ONCE, lambda n_links: n_links):
+        n_links = batch.column("n_links").to_pylist()
+        links = np.concatenate([_unpacked(packed, n) for packed, n in zip(batch.column("links").to_pylist(), n_links)])
+        yield batch, np.repeat(np.arange(batch.num_rows), n_links), links
 
 
 def _distinct(owner: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,7 +197,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
             found, n = np.unique(_distinct(owner, links)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["link", "n"])
 
-    counts = aligned.select("a", "b").mapInArrow(compute, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).checkpoint(eager=True)
+    counts = aligned.select("n_links", "links").mapInArrow(compute, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).checkpoint(eager=True)
     counts = counts.withColumn("first", F.shiftright("link", 32))
     top = counts.groupBy("first").agg(F.max("n").alias("top"))
     return counts.join(top, "first").select("link", "n", (F.col("n") == F.col("top")).alias("best"))
@@ -207,7 +218,7 @@ def link_tokens(docs: DataFrame, definition: str, model: bytes, groups: Column |
     ensure_checkpoint_dir(spark)
     stored = new_run_dir(spark, "tokenizer-links")
     kept = F.col("groups") if groups is None else groups
-    align_documents(docs, definition, model).withColumn("groups", kept).write.option("compression", "zstd").parquet(stored)
+    align_documents(docs, definition, model).withColumn("groups", kept).write.parquet(stored)
     aligned = spark.read.parquet(stored)
     support = count_links(aligned).checkpoint(eager=True)
     total = support.agg(F.sum("n")).first()[0] or 0
@@ -215,23 +226,22 @@ def link_tokens(docs: DataFrame, definition: str, model: bytes, groups: Column |
     known, counts, best = (common.column(name).to_numpy() for name in ("link", "n", "best"))
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "n_links", "n_best", "count_sum", "link"]
+        names = ["row", "times", "n_best", "count_sum", "link"]
         for batch, owner, links in _links(batches):
             at = np.minimum(np.searchsorted(known, links), max(len(known) - 1, 0))
             found = known[at] == links if len(known) else np.zeros(len(at), dtype=bool)
             of_rows = lambda chosen, values=None: pa.array(np.bincount(owner[chosen], values, minlength=batch.num_rows).astype(np.int64))
             place = at[found]
-            sums = [of_rows(slice(None)), of_rows(found, best[place]), of_rows(found, counts[place])]
+            sums = [pa.nulls(batch.num_rows, pa.int64()), of_rows(found, best[place]), of_rows(found, counts[place])]
             yield pa.RecordBatch.from_arrays([batch.column("row"), *sums, pa.nulls(batch.num_rows, pa.int64())], names)
             rows, rare, times = _distinct(owner[~found], links[~found])
             nothing = pa.nulls(len(rows), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(rows)), pa.array(times), nothing, nothing, pa.array(rare)], names)
 
-    fields = "row long, n_links long, n_best long, count_sum long, link long"
-    sums = aligned.select("row", "a", "b").mapInArrow(compute, fields).checkpoint(eager=True)
+    fields = "row long, times long, n_best long, count_sum long, link long"
+    sums = aligned.select("row", "n_links", "links").mapInArrow(compute, fields).checkpoint(eager=True)
     rare = sums.where("link IS NOT NULL").join(support.where(F.col("n") * COMMON < total), "link")
-    times = F.col("n_links")
-    rare = rare.select("row", F.lit(0).alias("n_links"), (times * F.col("best").cast("long")).alias("n_best"), (times * F.col("n")).alias("count_sum"))
-    numbers = ["n_links", "n_best", "count_sum"]
-    sums = sums.where("link IS NULL").select("row", *numbers).union(rare).groupBy("row").agg(*[F.sum(c).alias(c) for c in numbers])
-    return aligned.drop("a", "b").join(sums, "row").select("doc_id", "n_a", "n_b", "n_groups", *numbers, "groups")
+    rare = rare.select("row", (F.col("times") * F.col("best").cast("long")).alias("n_best"), (F.col("times") * F.col("n")).alias("count_sum"))
+    sums = sums.where("link IS NULL").select("row", "n_best", "count_sum").union(rare)
+    sums = sums.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return aligned.drop("links").join(sums, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
