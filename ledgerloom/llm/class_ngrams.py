@@ -3,11 +3,13 @@
 Words belong to classes.  The probability of a word is that of its class after the class of the
 word before it, times that of the word among the words of its class.
 
-Exchange clustering assigns the classes: each unit in turn moves to the class where the
-likelihood of the class sequence is highest, until none moves.  A word that makes up at least
-one in ``FREQUENT`` tokens is a unit of its own.  Rarer words are grouped by their last
-characters into ``ENDINGS`` units, so every word has a class, seen or not.  That bounds the
-number of units, and with it the table of their successions, for a corpus of any size.
+Exchange clustering assigns the classes in two steps.  First come the words that make up at least one in
+``FREQUENT`` tokens, and groups of all others by their last characters (``ENDINGS``): each in turn moves to
+the class where the likelihood of the class sequence is highest, until none moves.  These are the classes
+in which a word counts as the one before.  Then every word that occurs at least ``LISTED`` times gets a class of its
+own as the one that follows: all words move at once to where the model gives their occurrences the highest
+probability, Spark sums the class table anew, and so on.  The number of words clustered so grows with
+the corpus, while only the class table is on the driver.  Rarer words and unseen ones keep the class of their ending.
 
 Counts cover all training texts.  Those of common words, at least one in ``COMMON`` tokens, go to the
 tasks; those of all others are joined by word.
@@ -34,12 +36,15 @@ ship_by_value(__name__)
 
 FREQUENT = 4000
 COMMON = 500_000
+LISTED = 10
+EXCHANGES = 6
 ENDINGS = 1024
 ENDING_BYTES = 3
 CLASSES = 64
 ADDED = 0.1  # to each word's count; the same for one unseen word of each class
 PRIOR_MOVES = 5.0
 CACHED_WORDS = 500_000
+CACHED_TOKENS = 2_000_000
 END = b""  # closes every text; no word is empty
 
 
@@ -156,46 +161,161 @@ def exchange_classes(table: np.ndarray, classes: int = CLASSES, passes: int = 20
     return home
 
 
+def count_contexts(training: DataFrame, frequent: list[bytes], home: np.ndarray, classes: int) -> DataFrame:
+    """``(word, n, ending, contexts)``: how often each word occurs, the class of its unit, and its counts after each class."""
+
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units, ids, held = Units(frequent), {}, []
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            words = pa.array(ids, pa.binary()).cast(pa.string())
+            endings = home[[units[word] for word in ids]]
+            pairs, seen = np.unique(np.concatenate(held), return_counts=True)
+            for at in range(0, len(pairs), 100_000):
+                word, context = np.divmod(pairs[at : at + 100_000], classes)
+                columns = [words.take(pa.array(word)), pa.array(endings[word]), pa.array(context), pa.array(seen[at : at + 100_000])]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "ending", "context", "n"])
+
+        for batch in text_slices(batches):
+            row = [END]
+            for text in batch.column("text").to_pylist():
+                row += tokens_of(text)
+            before = home[np.fromiter(map(units.__getitem__, row[:-1]), dtype=np.int64, count=len(row) - 1)]
+            word = np.fromiter((ids.setdefault(w, len(ids)) for w in row[1:]), dtype=np.int64, count=len(row) - 1)
+            held.append(word * classes + before)
+            if sum(map(len, held)) > CACHED_TOKENS:
+                yield from rows()
+                ids.clear()
+                held.clear()
+        if held:
+            yield from rows()
+
+    found = training.select("text").mapInArrow(compute, "word string, ending long, context long, n long")
+    after = found.groupBy("word", "ending", "context").agg(F.sum("n").alias("n"))
+    return after.groupBy("word").agg(F.sum("n").alias("n"), F.max("ending").alias("ending"), F.collect_list(F.struct("context", "n")).alias("contexts"))
+
+
+def _chosen(batch: pa.RecordBatch, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The class of each word of ``batch`` where its occurrences are most likely; then word, context and count of each entry."""
+    lists = batch.column("contexts")
+    entries, sizes = lists.flatten(), np.diff(lists.offsets.to_numpy())
+    context, n = entries.field("context").to_numpy(), entries.field("n").to_numpy()
+    word = np.repeat(np.arange(len(sizes)), sizes)
+    held = np.zeros((len(sizes), len(gains)))
+    held[word, context] = n
+    return (held @ gains).argmax(axis=1), word, context, n
+
+
+@dataclass
+class ClassTable:
+    """How often each class follows each context class, and the tokens and words of each class."""
+
+    moves: np.ndarray
+    words: np.ndarray
+
+    def probabilities(self) -> np.ndarray:
+        """The smoothed probability of each class after each context class."""
+        share = (self.moves.sum(axis=0) + ADDED) / (self.moves.sum() + ADDED * len(self.moves))
+        return (self.moves + PRIOR_MOVES * share) / (self.moves.sum(axis=1, keepdims=True) + PRIOR_MOVES)
+
+    def weights(self) -> np.ndarray:
+        """The smoothed number of tokens of each class, one unseen word included."""
+        return self.moves.sum(axis=0) + ADDED * (self.words + 1)
+
+    def gains(self) -> np.ndarray:
+        """What a token of each class after each context class adds to the log10 probability, besides its word's own count."""
+        return np.log10(self.probabilities()) - np.log10(self.weights())
+
+    def likelihood(self) -> float:
+        """The part of the training texts' log likelihood that depends on the classes."""
+        return float(_times_log(self.moves).sum() - _times_log(self.moves.sum(axis=0)).sum())
+
+
+def _sum_classes(listed: DataFrame, gains: np.ndarray) -> ClassTable:
+    """The class table of the words of ``listed`` once each has moved to its best class under ``gains``."""
+    classes = len(gains)
+
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((classes + 1, classes), dtype=np.int64)
+        for batch in batches:
+            best, word, context, n = _chosen(batch, gains)
+            np.add.at(table, (context, best[word]), n)
+            table[classes] += np.bincount(best, minlength=classes)
+        places = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(table.ravel()[places])], ["place", "n"])
+
+    found = listed.select("contexts").mapInArrow(compute, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros((classes + 1) * classes, dtype=np.int64)
+    table[found.column("place").to_numpy()] = found.column("n").to_numpy()
+    table = table.reshape(classes + 1, classes)
+    return ClassTable(table[:-1], table[-1])
+
+
+def _table_by_endings(words: DataFrame, classes: int) -> ClassTable:
+    """The class table of ``words`` if each has the class of its unit."""
+    table = ClassTable(np.zeros((classes, classes), dtype=np.int64), np.zeros(classes, dtype=np.int64))
+    for r in words.select("ending", F.explode("contexts").alias("c")).groupBy("ending", "c.context").agg(F.sum("c.n").alias("n")).collect():
+        table.moves[r.context, r.ending] = r.n
+    for r in words.groupBy("ending").agg(F.count(F.lit(1)).alias("words")).collect():
+        table.words[r.ending] = r.words
+    return table
+
+
+def exchange_words(words: DataFrame, classes: int, exchanges: int = EXCHANGES) -> tuple[np.ndarray, ClassTable]:
+    """The gains by which words that occur ``LISTED`` times choose their classes, and the class table that results."""
+    listed = words.where(F.col("n") >= LISTED)
+    others, now = _table_by_endings(words.where(F.col("n") < LISTED), classes), _table_by_endings(words, classes)
+    best = None
+    for _ in range(exchanges):
+        gains = now.gains()
+        moved = _sum_classes(listed, gains)
+        now = ClassTable(moved.moves + others.moves, moved.words + others.words)
+        if best and now.likelihood() <= best[1].likelihood():
+            break
+        best = gains, now
+    return best
+
+
+def with_classes(words: DataFrame, gains: np.ndarray) -> DataFrame:
+    """``(word, n, class)`` for all ``words``."""
+
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = batch.column("n").to_numpy() >= LISTED
+            home = np.where(listed, _chosen(batch, gains)[0], batch.column("ending").to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(home)], ["word", "n", "class"])
+
+    return words.select("word", "n", "ending", "contexts").mapInArrow(compute, "word string, n long, class long")
+
+
 @dataclass
 class ClassModel:
-    """What scoring needs, besides the counts of words that are not common."""
+    """What scoring needs, besides the counts and classes of words that are not common."""
 
     frequent: list[bytes]
-    home: np.ndarray  # class of each unit
-    moves: np.ndarray  # log10 probability of a class after another
-    weight: np.ndarray  # log10 of each class's smoothed number of tokens
-    common: dict[bytes, int]
+    home: np.ndarray  # class of each unit, for the word before
+    gains: np.ndarray  # log10 of what a token adds, by the class before it and its own
+    common: dict[bytes, tuple[int, int]]  # count and class
     tokens: int
     types: int
 
 
-def fit_classes(training: DataFrame, counts: DataFrame, classes: int = CLASSES) -> ClassModel:
-    """The model for the texts of ``training``, whose token counts are ``counts``."""
+def fit_classes(training: DataFrame, classes: int = CLASSES) -> tuple[ClassModel, DataFrame]:
+    """The model for the texts of ``training``, and ``(word, n, class)`` for all of their words."""
+    ensure_checkpoint_dir(training.sparkSession)
+    counts = count_tokens(training).checkpoint(eager=True)
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = {r.word.encode(): r.n for r in counts.where(F.col("n") * COMMON >= tokens).collect()}
-    frequent = sorted(word for word, n in common.items() if n * FREQUENT >= tokens)
-    table = count_successions(training, frequent)
-    home = exchange_classes(table, classes)
-    moves = np.zeros((classes, classes))
-    np.add.at(moves, (home[:, None], home[None, :]), table)
-    share = (moves.sum(axis=0) + ADDED) / (moves.sum() + ADDED * classes)
-    moves = (moves + PRIOR_MOVES * share) / (moves.sum(axis=1, keepdims=True) + PRIOR_MOVES)
-
-    def words_of_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = Units(frequent)
-        for batch in batches:
-            words = batch.column("word").cast(pa.binary()).to_pylist()
-            yield pa.RecordBatch.from_arrays([pa.array(home[[units[w] for w in words]]), batch.column("n")], ["class", "n"])
-
-    sums = counts.select("word", "n").mapInArrow(words_of_classes, "class long, n long")
-    weight = np.full(classes, ADDED)
-    for r in sums.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
-        weight[r["class"]] += r.n + ADDED * r.words
-    return ClassModel(frequent, home, np.log10(moves), np.log10(weight), common, tokens, types)
+    frequent = sorted(r.word.encode() for r in counts.where(F.col("n") * FREQUENT >= tokens).collect())
+    home = exchange_classes(count_successions(training, frequent), classes)
+    contexts = count_contexts(training, frequent, home, classes).checkpoint(eager=True)
+    chosen, table = exchange_words(contexts, classes)
+    words = with_classes(contexts, chosen).checkpoint(eager=True)
+    common = {r.word.encode(): (r.n, r["class"]) for r in words.where(F.col("n") * COMMON >= tokens).collect()}
+    return ClassModel(frequent, home, table.gains(), common, tokens, types), words
 
 
 class _Places(dict):
-    """Common words have a place each; any other word has the place of its class after them."""
+    """Common words have a place each; any other word has the place of its ending's class after them."""
 
     def __init__(self, model: ClassModel):
         super().__init__({word: i for i, word in enumerate(model.common)})
@@ -206,13 +326,20 @@ class _Places(dict):
 
 
 def _score_tokens(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """For each text a row with its sums over common words and classes, and a row for each other word."""
+    """For each text a row with its sums over common words, and a row for each other word.
+
+    The rows of texts have a ``word`` with a space, which no word has, so that they spread over a join by word.
+    """
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, row = _Places(model), TaskContext.get().partitionId() << 33
-        classes = len(model.weight)
-        home = np.append(model.home[[places.units[w] for w in model.common]], np.arange(classes)).astype(np.int64)
-        log_count = np.append(np.log10(np.array(list(model.common.values())) + ADDED), np.zeros(classes))
+        classes, common = len(model.gains), len(model.common)
+        context = np.append(model.home[[places.units[w] for w in model.common]], np.arange(classes)).astype(np.int64)
+        counts, home = np.array(list(model.common.values()), dtype=np.int64).reshape(-1, 2).T
+        # other words add nothing here
+        log_count = np.append(np.log10(counts + ADDED), np.zeros(classes))
+        home = np.append(home, np.full(classes, classes))
+        gains = np.column_stack([model.gains, np.zeros(classes)])
         first = model.home[places.units[END]]
         for batch in text_slices(batches):
             texts = [tokens_of(t) for t in batch.column("text").to_pylist()]
@@ -220,32 +347,32 @@ def _score_tokens(docs: DataFrame, model: ClassModel) -> DataFrame:
             sizes = np.array([len(text) for text in texts])
             starts = np.cumsum(sizes) - sizes
             place = np.fromiter(map(places.__getitem__, words), dtype=np.int64, count=len(words))
-            now = home[place]
-            before = np.append(first, now[:-1])
+            before = np.append(first, context[place[:-1]])
             before[starts] = first
-            rare = np.flatnonzero(place >= len(model.common))
+            rare = np.flatnonzero(place >= common)
             rows = row + np.arange(len(texts))
             row += len(texts)
             sums = {
                 "tokens": sizes,
-                "known": sizes - np.add.reduceat(place >= len(model.common), starts, dtype=np.int64),
+                "known": sizes - np.add.reduceat(place >= common, starts, dtype=np.int64),
                 "counts": np.add.reduceat(log_count[place], starts),
-                "classes": np.add.reduceat(model.moves[before, now] - model.weight[now], starts),
+                "classes": np.add.reduceat(gains[before, home[place]], starts),
             }
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), batch.column("doc_id"), pa.nulls(len(rows), pa.string()), *map(pa.array, sums.values())],
-                ["row", "doc_id", "word", *sums],
-            )
+            names = ["row", "doc_id", "word", "before", "ending", *sums]
+            none = [pa.nulls(len(rows), pa.int64())] * 2
+            keys = pa.array([f" {r}" for r in rows.tolist()], pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(rows), batch.column("doc_id"), keys, *none, *map(pa.array, sums.values())], names)
             for at in range(0, len(rare), 100_000):
                 part = rare[at : at + 100_000]
                 owner = np.searchsorted(starts, part, side="right") - 1
                 word = pa.array([words[i] for i in part], pa.binary()).cast(pa.string())
                 empty = [pa.nulls(len(part), kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                columns = [pa.array(rows[owner]), pa.nulls(len(part), pa.int64()), word, *empty]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "word", *sums])
+                edge = [pa.array(before[part]), pa.array(place[part] - common)]
+                yield pa.RecordBatch.from_arrays([pa.array(rows[owner]), pa.nulls(len(part), pa.int64()), word, *edge, *empty], names)
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return source.mapInArrow(compute, "row long, doc_id long, word string, tokens long, known long, counts double, classes double")
+    sums = "tokens long, known long, counts double, classes double"
+    return source.mapInArrow(compute, f"row long, doc_id long, word string, before long, ending long, {sums}")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, classes: int = CLASSES) -> DataFrame:
@@ -256,16 +383,19 @@ def score_texts(docs: DataFrame, training: DataFrame, classes: int = CLASSES) ->
     as a token.  NULL and empty texts have that one only; repeated rows each get their row.  With an
     empty ``training`` no word is known.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    counts = count_tokens(training).checkpoint(eager=True)
-    model = fit_classes(training, counts, classes)
-    scored = _score_tokens(docs, model)
-    rare = counts.where(F.col("n") * COMMON < model.tokens)
-    log_count = F.when(F.col("word").isNotNull(), F.log10(F.coalesce("n", F.lit(0)) + ADDED)).otherwise(F.col("counts"))
-    known = F.when(F.col("word").isNotNull(), F.col("n").isNotNull().cast("long")).otherwise(F.col("known"))
+    model, words = fit_classes(training, classes)
+    rare = words.where(F.col("n") * COMMON < model.tokens)
+    is_word = F.col("before").isNotNull()
+    place = (F.col("before") * classes + F.coalesce("class", "ending")).cast("int")
+    values = {
+        "known": F.when(is_word, F.col("n").isNotNull().cast("long")).otherwise(F.col("known")),
+        "counts": F.when(is_word, F.log10(F.coalesce("n", F.lit(0)) + ADDED)).otherwise(F.col("counts")),
+        "classes": F.when(is_word, F.get(F.lit(model.gains.ravel()), place)).otherwise(F.col("classes")),
+    }
     sums = (
-        scored.join(rare, "word", "left")
-        .select("row", "doc_id", "tokens", known.alias("known"), log_count.alias("counts"), "classes")
+        _score_tokens(docs, model)
+        .join(rare, "word", "left")
+        .select("row", "doc_id", "tokens", *[value.alias(name) for name, value in values.items()])
         .groupBy("row")
         .agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("tokens", "known", "counts", "classes")])
     )
