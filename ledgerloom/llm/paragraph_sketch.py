@@ -7,7 +7,8 @@ and taking that digest out of its other cells reveals more, until the
 differing paragraphs are recovered.  A pair that gets stuck is tried again with larger sketches.
 
 All steps are joins, groupings and built-in functions.  The cells of a pair are grouped
-where its digests lie, so peeling moves no data between tasks.
+where its digests lie, so peeling moves no data between tasks.  What a caller wants to keep with a pair
+travels as one row beside the cells, so that a pair's texts are read once.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ NEAR_WORDS = 2
 TABLES = 3
 ROUNDS = 12
 FINGERPRINT_CELLS = 12
+SPARE_CELLS = 256  # so that few small pairs have digests that share all their cells
+NOTE, FOUND = -2, -1  # in place of a cell: what is kept with a pair, and recovered digests
 
 
 def _pieces(words: Column) -> Column:
@@ -80,59 +83,76 @@ def fingerprint(digests: Column, cells: int = FINGERPRINT_CELLS) -> Column:
     return F.lower(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(TABLES * size - 1)), cell), " "))
 
 
-def _summed(rows: DataFrame) -> DataFrame:
+def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Cells, and digests recovered so far, of which equal ones are added up; empty cells go."""
     sums = [F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check")]
-    return rows.groupBy("pair", "size", "cell", "recovered").agg(*sums).where("n != 0 OR digest != 0 OR check != 0")
+    return rows.groupBy(*keys, "size", "cell", "recovered", "note").agg(*sums).where("cell < 0 OR n != 0 OR digest != 0 OR check != 0")
 
 
-def _peeled(cells: DataFrame, table: int) -> DataFrame:
+def _peeled(cells: DataFrame, table: int, keys: list[str], counted: bool) -> DataFrame:
     """``cells`` after taking out every digest that is alone in its cell of ``table``."""
-    digest, size, n = F.col("digest"), F.col("size"), F.col("n")
-    row = lambda cell, recovered, n, digest, check: F.struct(
-        cell.cast("long").alias("cell"), recovered.alias("recovered"), n.alias("n"), digest.alias("digest"), check.alias("check")
-    )
+    digest, size, n, none = F.col("digest"), F.col("size"), F.col("n"), F.lit(0).cast("long")
+
+    def row(cell: Column, recovered: Column, n: Column) -> Column:
+        rest = [F.col("digest"), F.col("check")]
+        return F.struct(cell.cast("long").alias("cell"), recovered.alias("recovered"), n.alias("n"), *rest)
+
     here = (F.col("cell") >= table * size) & (F.col("cell") < (table + 1) * size)
     alone = here & (F.abs(n) == 1) & (F.col("check") == _check(digest))
-    others = [row(_place(digest, t, size), F.lit(0).cast("long"), -n, digest, F.col("check")) for t in range(TABLES) if t != table]
-    found = F.array(row(F.lit(-1), digest, n, digest, F.col("check")), *others)
-    same = F.array(row(F.col("cell"), F.col("recovered"), n, digest, F.col("check")))
-    return _summed(cells.select("pair", "size", F.explode(F.when(alone, found).otherwise(same)).alias("r")).select("pair", "size", "r.*"))
+    # only counts are wanted: all recovered digests of a pair are one row
+    found = row(F.lit(FOUND), none, F.abs(n)) if counted else row(F.lit(FOUND), digest, n)
+    others = [row(_place(digest, t, size), none, -n) for t in range(TABLES) if t != table]
+    same = F.array(row(F.col("cell"), F.col("recovered"), n))
+    moved = cells.select(*keys, "size", "note", F.explode(F.when(alone, F.array(found, *others)).otherwise(same)).alias("r"))
+    return _summed(moved.select(*keys, "size", "note", "r.*"), keys)
 
 
-def _attempt(pairs: DataFrame, growth: int, found: list[Column]) -> DataFrame:
-    """``found`` and ``stuck`` for pairs that differ, with sketches ``growth`` times the usual size."""
+def _attempt(pairs: DataFrame, keys: list[str], growth: int, found: list[Column], counted: bool) -> DataFrame:
+    """``found`` and ``stuck`` for all pairs, with sketches ``growth`` times the usual size."""
     signed = lambda side, sign: F.transform(side, lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("n")))
-    # so many cells that peeling ends within ROUNDS if the texts share nothing; empty cells take no space
-    size = F.size("ours") + F.size("theirs") + 4
-    digests = pairs.repartition("pair").select(
-        "pair", F.ceil(size * growth).alias("size"), F.explode(F.concat(signed("ours", 1), signed("theirs", -1))).alias("d")
+    both = F.size("ours") + F.size("theirs")
+    # a row without a digest stands for the pair itself
+    whole = F.array(F.struct(F.lit(None).cast("long").alias("digest"), both.alias("n")))
+    digests = pairs.select(
+        *keys,
+        # so many cells that peeling ends within ROUNDS if the texts share nothing; empty cells take no space
+        F.ceil((both + SPARE_CELLS) * growth).alias("size"),
+        "note",
+        F.explode(F.concat(whole, signed("ours", 1), signed("theirs", -1))).alias("d"),
     )
-    cells = digests.select("pair", "size", "d.*", F.explode(F.array(*map(F.lit, range(TABLES)))).alias("table")).select(
-        "pair",
+    is_pair = F.col("digest").isNull()
+    tables = F.when(is_pair, F.array(F.lit(NOTE))).otherwise(F.array(*map(F.lit, range(TABLES))))
+    cells = digests.select(*keys, "size", "note", "d.*").select("*", F.explode(tables).alias("table"))
+    cells = cells.select(
+        *keys,
         "size",
-        _place(F.col("digest"), F.col("table"), F.col("size")).alias("cell"),
+        F.when(is_pair, F.lit(NOTE)).otherwise(_place(F.col("digest"), F.col("table"), F.col("size"))).cast("long").alias("cell"),
         F.lit(0).cast("long").alias("recovered"),
+        F.when(is_pair, F.col("note")).alias("note"),
         F.col("n").cast("long").alias("n"),
         "digest",
         _check(F.col("digest")).alias("check"),
     )
-    left = reduce(_peeled, [i % TABLES for i in range(ROUNDS)], _summed(cells))
-    return left.groupBy("pair").agg(*found, F.max(F.col("cell") >= 0).alias("stuck"))
+    left = reduce(lambda cells, i: _peeled(cells, i % TABLES, keys, counted), range(ROUNDS), _summed(cells, keys))
+    return left.groupBy(*keys).agg(*found, F.max(F.col("cell") >= 0).alias("stuck"))
 
 
-def _recovered(pairs: DataFrame, found: list[Column]) -> DataFrame:
-    """``found`` over the recovered digests of each pair that differs; those that get stuck are tried again with twice the size."""
+def _recovered(pairs: DataFrame, keys: list[str] | None, found: list[Column], counted: bool) -> DataFrame:
+    """``found`` over what is recovered of each pair; those that get stuck are tried again with twice the size."""
     ensure_checkpoint_dir(pairs.sparkSession)
-    pairs = pairs.select("pair", "ours", "theirs")
+    if keys is None:
+        keys, pairs = ["pair"], pairs.select("pair", "ours", "theirs").repartition("pair")
+    if "note" not in pairs.columns:
+        pairs = pairs.withColumn("note", F.lit(None).cast("string"))
     done, growth = [], 1
     while True:
-        tried = _attempt(pairs, growth, found).checkpoint(eager=True)
+        tried = _attempt(pairs, keys, growth, found, counted).checkpoint(eager=True)
         done.append(tried.where("NOT stuck").drop("stuck"))
-        stuck = tried.where("stuck").select("pair")
+        stuck = tried.where("stuck").select(*keys)
         if stuck.limit(1).count() == 0:
             return reduce(DataFrame.union, done)
-        pairs = pairs.join(stuck, "pair", "left_semi")
+        # the first key alone comes first: it can filter before the pairs are put together
+        pairs = pairs.join(stuck.select(keys[0]).distinct(), keys[0], "left_semi").join(stuck, keys, "left_semi")
         growth *= 2
 
 
@@ -142,15 +162,20 @@ def differing_paragraphs(pairs: DataFrame) -> DataFrame:
     ``pairs`` has a unique ``pair`` and the digest sets ``ours`` and ``theirs`` (see :func:`paragraph_digests`).
     Pairs with equal sets give no row.
     """
-    only = lambda sign: F.array_sort(F.collect_list(F.when((F.col("cell") < 0) & (F.col("n") == sign), F.col("digest"))))
-    return _recovered(pairs, [only(1).alias("only_ours"), only(-1).alias("only_theirs")])
+    only = lambda sign: F.array_sort(F.collect_list(F.when((F.col("cell") == FOUND) & (F.col("n") == sign), F.col("digest"))))
+    found = _recovered(pairs, None, [only(1).alias("only_ours"), only(-1).alias("only_theirs")], counted=False)
+    return found.where("size(only_ours) + size(only_theirs) > 0")
 
 
-def likeness(pairs: DataFrame) -> DataFrame:
-    """``(pair, likeness)`` for every row of ``pairs``: shared paragraphs over all paragraphs of both, 1 if neither has any."""
-    found = _recovered(pairs, [F.count_if(F.col("cell") < 0).alias("differing")])
-    both = F.col("both")
-    differing = F.coalesce("differing", F.lit(0))
+def likeness(pairs: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``(pair, likeness)`` for every row of ``pairs``: shared paragraphs over all paragraphs of both, 1 if neither has any.
+
+    Other ``keys`` than ``pair`` may name a pair.  Its rows then stay where they are if they are partitioned by one of the keys, and
+    a column ``note`` is kept with the result.
+    """
+    counts = [F.coalesce(F.sum(F.when(F.col("cell") == place, F.col("n"))), F.lit(0)).alias(name) for place, name in ((NOTE, "both"), (FOUND, "differing"))]
+    notes = [F.first("note", ignorenulls=True).alias("note")] if keys else []
+    found = _recovered(pairs, keys, counts + notes, counted=True)
+    both, differing = F.col("both"), F.col("differing")
     share = F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing))
-    sizes = pairs.select("pair", (F.size("ours") + F.size("theirs")).alias("both"))
-    return sizes.join(found, "pair", "left").select("pair", share.alias("likeness"))
+    return found.select(*(keys or ["pair"]), share.alias("likeness"), *(["note"] if keys else []))
