@@ -165,33 +165,43 @@ def count_contexts(training: DataFrame, frequent: list[bytes], home: np.ndarray,
     """``(word, n, ending, contexts)``: how often each word occurs, the class of its unit, and its counts after each class."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, ids, held = Units(frequent), {}, []
+        units, held = Units(frequent), []
+
+        class Places(dict):
+            """Numbers words as they come, and keeps the class of each one's unit."""
+
+            def __missing__(self, word: bytes) -> int:
+                value = self[word] = len(self)
+                endings.append(home[units[word]])
+                return value
+
+        ids, endings = Places(), []
 
         def rows() -> Iterator[pa.RecordBatch]:
             words = pa.array(ids, pa.binary()).cast(pa.string())
-            endings = home[[units[word] for word in ids]]
+            ending = np.array(endings)
             pairs, seen = np.unique(np.concatenate(held), return_counts=True)
             for at in range(0, len(pairs), 100_000):
                 word, context = np.divmod(pairs[at : at + 100_000], classes)
-                columns = [words.take(pa.array(word)), pa.array(endings[word]), pa.array(context), pa.array(seen[at : at + 100_000])]
+                columns = [words.take(pa.array(word)), pa.array(ending[word]), pa.array(context), pa.array(seen[at : at + 100_000])]
                 yield pa.RecordBatch.from_arrays(columns, ["word", "ending", "context", "n"])
 
         for batch in text_slices(batches):
             row = [END]
             for text in batch.column("text").to_pylist():
                 row += tokens_of(text)
-            before = home[np.fromiter(map(units.__getitem__, row[:-1]), dtype=np.int64, count=len(row) - 1)]
-            word = np.fromiter((ids.setdefault(w, len(ids)) for w in row[1:]), dtype=np.int64, count=len(row) - 1)
-            held.append(word * classes + before)
+            word = np.fromiter(map(ids.__getitem__, row), dtype=np.int64, count=len(row))
+            held.append(word[1:] * classes + np.array(endings)[word[:-1]])
             if sum(map(len, held)) > CACHED_TOKENS:
                 yield from rows()
-                ids.clear()
-                held.clear()
+                for kept in (ids, endings, held):
+                    kept.clear()
         if held:
             yield from rows()
 
     found = training.select("text").mapInArrow(compute, "word string, ending long, context long, n long")
-    after = found.groupBy("word", "ending", "context").agg(F.sum("n").alias("n"))
+    # tasks have added up their own counts, so one exchange by word serves both groupings
+    after = found.repartition("word").groupBy("word", "ending", "context").agg(F.sum("n").alias("n"))
     return after.groupBy("word").agg(F.sum("n").alias("n"), F.max("ending").alias("ending"), F.collect_list(F.struct("context", "n")).alias("contexts"))
 
 
