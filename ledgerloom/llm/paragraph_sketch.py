@@ -20,43 +20,25 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import ensure_checkpoint_dir
 
-LINE = r"[^\n]+"
-# a word and the space before it; in scripts without spaces each character counts as a word
-UNSPACED = r"\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-LINE_WORD = rf"\s*(?:[{UNSPACED}]|[^\s{UNSPACED}]+)|\s+"
-NEAR_WORDS = 2
+# in scripts without spaces (Thai, Lao, Burmese, Khmer, Japanese and Chinese) each character counts as a word
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+SPACE = r"[^\S\n]"
+WORD = rf"{SPACE}*+(?:[!-~]++|[^\s!-~{UNSPACED}]++)++"
+# A piece ends at the first word from the sixth on whose last character is one of these, so the words decide where, and
+# an edit moves only the ends near it.  Without such a word it ends after sixteen.
+LAST = r"[dest\p{P}]"
+PIECE = rf"(?:{WORD}){{6,16}}?(?<={LAST})|(?:{WORD}){{1,16}}+|{SPACE}*+[{UNSPACED}]{{1,8}}+\p{{P}}*+|{SPACE}++"
 TABLES = 3
-ROUNDS = 12
+ROUNDS = 4
+CELLS_PER_DIGEST = 8  # in each table; few digests share a cell then, so few rounds peel them all
 FINGERPRINT_CELLS = 12
 SPARE_CELLS = 256  # so that few small pairs have digests that share all their cells
 NOTE, FOUND = -2, -1  # in place of a cell: what is kept with a pair, and recovered digests
 
 
-def _pieces(words: Column) -> Column:
-    """The pieces of a line that consists of ``words``.
-
-    A piece ends at each word whose hash is the least among ``NEAR_WORDS`` on both sides.  So the words
-    decide, and an edit moves only the ends near it.
-    """
-
-    def marked(line: Column) -> Column:
-        near = lambda at, step: F.get(line.hashes, at + step)
-        before = lambda own, at, step: F.coalesce(own <= near(at, -step), F.lit(True))
-        # NULL, and so no end, among the last words of a line
-        ends = lambda own, at: reduce(
-            Column.__and__, [before(own, at, step) & (own <= near(at, step)) for step in range(1, NEAR_WORDS + 1)]
-        )
-        return F.zip_with(line.words, F.transform(line.hashes, ends), lambda word, end: F.when(end, F.concat(word, F.lit("\n"))).otherwise(word))
-
-    # the lambda gets words and hashes as values, so they are worked out once
-    line = F.transform(F.array(words), lambda w: F.struct(w.alias("words"), F.transform(w, lambda word: F.xxhash64(word)).alias("hashes")))
-    return F.split(F.array_join(F.get(F.transform(line, marked), F.lit(0)), ""), "\n")
-
-
 def paragraph_digests(text: Column) -> Column:
     """The set of 64-bit digests of a text's paragraphs, cut into pieces of a few words; empty for NULL and for empty texts."""
-    lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LINE), F.lit(0))
-    pieces = F.flatten(F.transform(lines, lambda line: _pieces(F.regexp_extract_all(line, F.lit(LINE_WORD), F.lit(0)))))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
     return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
 
 
@@ -75,12 +57,13 @@ def fingerprint(digests: Column, cells: int = FINGERPRINT_CELLS) -> Column:
     """A small sketch as text: number and XOR of the digests of each cell, in hexadecimal."""
     size = cells // TABLES
 
-    def cell(at: Column) -> Column:
-        own = F.filter(digests, lambda d: _place(d, F.floor(at / size), size) == at)
+    def cell(table: int, at: int) -> Column:
+        # each table reads its cells from bits of its own
+        own = F.filter(digests, lambda d: F.pmod(F.shiftright(d, 16 * table), F.lit(size)) == at)
         mixed = F.aggregate(own, F.lit(0).cast("long"), lambda sofar, d: sofar.bitwiseXOR(d))
-        return F.concat(F.hex(F.size(own)), F.lit(":"), F.hex(mixed))
+        return F.concat(F.size(own).cast("string"), F.lit(":"), F.hex(mixed))
 
-    return F.lower(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(TABLES * size - 1)), cell), " "))
+    return F.lower(F.concat_ws(" ", *[cell(table, at) for table in range(TABLES) for at in range(size)]))
 
 
 def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -116,7 +99,7 @@ def _attempt(pairs: DataFrame, keys: list[str], growth: int, found: list[Column]
     digests = pairs.select(
         *keys,
         # so many cells that peeling ends within ROUNDS if the texts share nothing; empty cells take no space
-        F.ceil((both + SPARE_CELLS) * growth).alias("size"),
+        F.ceil((CELLS_PER_DIGEST * both + SPARE_CELLS) * growth).alias("size"),
         "note",
         F.explode(F.concat(whole, signed("ours", 1), signed("theirs", -1))).alias("d"),
     )
