@@ -127,14 +127,12 @@ def cancellation_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer groups found by k-means on spend, orders, recency and tenure."""
-    customers, orders = staged(spark, data_dir)
-    return learning.customer_value_clusters(marts.fct_orders(orders, customers))
+    return learning.customer_value_clusters(fct_orders_latest_only_job(spark, data_dir))
 
 
 def churn_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of no completed order in the 90 days after the run date."""
-    customers, orders = staged(spark, data_dir)
-    return learning.churn_propensity(marts.fct_orders(orders, customers))
+    return learning.churn_propensity(fct_orders_latest_only_job(spark, data_dir))
 
 
 def stage_load_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:

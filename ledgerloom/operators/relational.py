@@ -1,4 +1,4 @@
-"""Projections, filters, joins, aggregates and the report sort.
+"""Filters, aggregates and the report sort that the models and reports share.
 
 Filters compare bare columns with typed literals so that Catalyst pushes them
 into the Parquet scan.  Aggregates are plain expressions so several of them
@@ -7,52 +7,13 @@ share one pass.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import date_lit, ts_ntz_lit
-from ledgerloom.functions.cleaning import has_email_shape
-from ledgerloom.params import CANCELLED, COMPLETED, START_DATE
-
-
-# ---------------------------------------------------------------- projections
-
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str | Column], keep_all: bool = False) -> DataFrame:
-    """Selects ``{new_name: column}``; with ``keep_all`` extends ``*`` instead."""
-    cols = {name: (F.col(c) if isinstance(c, str) else c) for name, c in mapping.items()}
-    if keep_all:
-        return df.withColumns(cols)
-    return df.select(*[c.alias(name) for name, c in cols.items()])
-
-
-# -------------------------------------------------------------------- filters
-
-
-def filter_since(df: DataFrame, column: str, start_date: date | str = START_DATE) -> DataFrame:
-    """Keeps rows on or after ``start_date`` (midnight for timestamps); NULL is dropped."""
-    dtype = df.schema[column].dataType.typeName()
-    bound = ts_ntz_lit(start_date) if dtype.startswith("timestamp") else date_lit(start_date)
-    if dtype == "timestamp":
-        bound = bound.cast("timestamp")
-    return df.where(F.col(column) >= bound)
-
-
-def filter_valid_email(df: DataFrame, column: str = "email") -> DataFrame:
-    """Keeps non-NULL emails with an '@' followed anywhere later by a '.'."""
-    return df.where(F.col(column).isNotNull() & has_email_shape(column))
-
-
-def filter_valid_orders(df: DataFrame) -> DataFrame:
-    """Requires a customer id, an order date and a raw amount of at least 0."""
-    return df.where(
-        F.col("customer_id").isNotNull()
-        & F.col("order_date").isNotNull()
-        & (F.col("total_amount") >= 0)
-    )
+from ledgerloom.functions.calendar import date_lit
+from ledgerloom.params import COMPLETED
 
 
 def filter_status(df: DataFrame, status: str = COMPLETED, column: str = "order_status") -> DataFrame:
@@ -65,27 +26,6 @@ def filter_trailing_days(df: DataFrame, column: str, as_of: date, days: int = 30
     return df.where(F.col(column) >= F.date_sub(date_lit(as_of), days))
 
 
-# ---------------------------------------------------------------------- joins
-
-
-def join_customer_orders(customers: DataFrame, orders: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Left outer join that keeps customers without orders."""
-    return customers.join(orders, key, "left")
-
-
-def join_order_customer(orders: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Inner join that adds customer attributes and drops orphan orders."""
-    return orders.join(customers, key, "inner")
-
-
-def join_fact_dimension(fact: DataFrame, dim: DataFrame, columns: Sequence[str] = ("customer_segment",), key: str = "customer_id") -> DataFrame:
-    """Star join giving each fact row the attributes of every matching dimension row."""
-    return fact.join(dim.select(key, *columns), key, "inner")
-
-
-# ----------------------------------------------------------------- aggregates
-
-
 def distinct_orders(column: str = "order_id") -> Column:
     """Exact distinct order count; 0 for an empty group."""
     return F.count_distinct(F.col(column))
@@ -96,46 +36,6 @@ def status_count(status: str, column: str = "order_status") -> Column:
     return F.count_if(F.col(column) == status)
 
 
-def agg_distinct_orders(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct orders per group."""
-    return df.groupBy(*keys).agg(distinct_orders().alias("total_orders"))
-
-
-def agg_status_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Completed and cancelled row counts per group."""
-    return df.groupBy(*keys).agg(
-        status_count(COMPLETED).alias("completed_orders"),
-        status_count(CANCELLED).alias("cancelled_orders"),
-    )
-
-
-def agg_sum_avg(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Decimal sum and mean; NULL for a group without values."""
-    return df.groupBy(*keys).agg(
-        F.sum(column).alias(f"sum_{column}"), F.avg(column).alias(f"avg_{column}")
-    )
-
-
-def agg_first_last_date(df: DataFrame, keys: Sequence[str], column: str = "order_date") -> DataFrame:
-    """Earliest and latest date per group."""
-    return df.groupBy(*keys).agg(
-        F.min(column).alias(f"first_{column}"), F.max(column).alias(f"last_{column}")
-    )
-
-
-def agg_multi_distinct(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Several exact distinct counts in one grouping."""
-    return df.groupBy(*keys).agg(*[F.count_distinct(c).alias(f"distinct_{c}") for c in columns])
-
-
-def agg_global(df: DataFrame, column: str) -> DataFrame:
-    """Ungrouped maximum and row count; empty input gives one row (NULL, 0)."""
-    return df.agg(F.max(column).alias(f"max_{column}"), F.count(F.lit(1)).alias("row_count"))
-
-
-# ----------------------------------------------------------------------- sort
-
-
 def sort_report(df: DataFrame) -> DataFrame:
     """Month descending, then segment ascending."""
     return df.orderBy(F.col("order_month").desc(), F.col("customer_segment").asc())

@@ -37,11 +37,17 @@ def _text_category(column: str) -> F.Column:
 
 
 def prior_history(orders: DataFrame) -> DataFrame:
-    """Per (customer_id, order_date): orders and cancellations of the customer on earlier days."""
-    daily = orders.groupBy("customer_id", "order_date").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("order_status") == CANCELLED).alias("_c"),
+    """Per (customer_id, order_date): the customer's orders of earlier days, and the cancellations recorded on earlier days.
+
+    A cancellation counts from the day after it was recorded, so that an order is judged by what was known when
+    it was placed.  One without a time of recording never counts.
+    """
+    recorded = F.greatest("order_date", F.col("updated_at").cast("date"))
+    placed = orders.select("customer_id", "order_date", F.lit(1).alias("_placed"), F.lit(0).alias("_cancelled"))
+    cancelled = orders.where((F.col("order_status") == CANCELLED) & F.col("updated_at").isNotNull()).select(
+        "customer_id", recorded.alias("order_date"), F.lit(0).alias("_placed"), F.lit(1).alias("_cancelled")
     )
+    daily = placed.union(cancelled).groupBy("customer_id", "order_date").agg(F.sum("_placed").alias("_n"), F.sum("_cancelled").alias("_c"))
     before = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
     return daily.select(
         "customer_id",
@@ -185,6 +191,9 @@ def churn_propensity(fact: DataFrame, as_of: date = AS_OF, horizon: int = 90, pe
     Trains on ``periods`` earlier cutoffs whose outcome is already known and
     scores the customers active before ``as_of``.
     """
+    # every period reads the completed orders again, so they are stored once
+    completed = fact.where(F.col("order_status") == COMPLETED)
+    fact = _stored(completed.select("customer_id", "order_id", "order_status", "order_date", "revenue", "customer_registration_date"))
     cutoffs = [as_of - timedelta(days=horizon * k) for k in range(1, periods + 1)]
     train = churn_examples(fact, cutoffs[0], horizon)
     for c in cutoffs[1:]:
@@ -202,7 +211,7 @@ def churn_propensity(fact: DataFrame, as_of: date = AS_OF, horizon: int = 90, pe
     ])
     model = pipeline.fit(_balanced(_stored(prepared(train)), "churned"))
     # orders dated after the run date belong to the period to predict; who has only those is scored without a history
-    everyone = fact.where(F.col("order_status") == COMPLETED).select("customer_id").distinct()
+    everyone = fact.select("customer_id").distinct()
     current = prepared(everyone.join(customer_profile(fact, as_of), "customer_id", "left").fillna(0.0, ["orders"]))
     return model.transform(current).select(
         "customer_id", "recency_days", "orders", vector_to_array("probability")[1].alias("churn_probability")

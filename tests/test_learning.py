@@ -38,6 +38,16 @@ def test_cancellation_model_finds_the_planted_rule(spark):
     assert auc > 0.85
 
 
+def test_history_holds_only_what_was_known_when_an_order_was_placed(spark):
+    # made up for the test: (order_id, ordered, recorded, status) of one customer
+    days = [(1, 1, 2, "CANCELLED"), (2, 3, 9, "CANCELLED"), (3, 5, 5, "COMPLETED"), (4, 9, 9, "COMPLETED"), (5, 10, None, "CANCELLED"), (6, 12, 12, "COMPLETED")]
+    stamp = lambda day: day and datetime(2025, 3, day, 12)
+    rows = [(o, 7, date(2025, 3, placed), status, stamp(recorded)) for o, placed, recorded, status in days]
+    orders = spark.createDataFrame(rows, "order_id long, customer_id long, order_date date, order_status string, updated_at timestamp")
+    got = {r.order_date.day: (r.prior_orders, r.prior_cancellations) for r in learning.prior_history(orders).collect()}
+    assert got == {1: (0, 0), 2: (1, 0), 3: (1, 1), 5: (2, 1), 9: (3, 1), 10: (4, 2), 12: (5, 2)}
+
+
 def _fact_for(spark, rows, n_customers):
     c, o = spark.createDataFrame(_customers(n_customers), RAW_CUSTOMERS), spark.createDataFrame(rows, RAW_ORDERS)
     return models_from(c, o).fct_orders
@@ -80,7 +90,7 @@ def test_churn_scores_lapsed_customers_higher(spark):
 def test_models_cover_every_row_of_odd_tables(spark, odd_dir):
     from ledgerloom.jobs import analytics
 
-    fact = models_from(read_table(spark, odd_dir, "raw_customers"), read_table(spark, odd_dir, "raw_orders")).fct_orders
+    fact = analytics.fct_orders_latest_only_job(spark, odd_dir)
     customers = fact.where("order_status = 'COMPLETED'").select("customer_id").distinct().count()
     clusters = analytics.customer_value_clusters_job(spark, odd_dir)
     assert clusters.count() == customers
