@@ -18,12 +18,12 @@ tasks; those of all others are joined by word.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,36 +43,58 @@ ENDING_BYTES = 3
 CLASSES = 64
 ADDED = 0.1  # to each word's count; the same for one unseen word of each class
 PRIOR_MOVES = 5.0
-CACHED_WORDS = 500_000
-CACHED_TOKENS = 2_000_000
+NUMBERED_BYTES = 16_000_000  # of text whose words are numbered together
 END = b""  # closes every text; no word is empty
 
 
+@dataclass
+class Tokens:
+    """The tokens of some texts, by their places among the different words."""
+
+    words: pa.Array  # each word once; the last one is the end
+    ids: np.ndarray  # the place in ``words`` of each token, text after text
+    sizes: np.ndarray  # the number of tokens of each text
+
+
+def number_tokens(texts: pa.Array) -> Tokens:
+    """The words of each text with A-Z in lower case, then the end.
+
+    Arrow cuts and numbers the words, so Python sees each different word once and not each token.
+    """
+    cut = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.string()), "")))
+    parts = cut.flatten()
+    # white space at the edges of a text leaves empty parts
+    filled = pc.greater(pc.binary_length(parts), 0)
+    before = np.append(0, np.cumsum(filled.to_numpy(zero_copy_only=False)))
+    edges = np.append(0, np.cumsum(pc.list_value_length(cut).to_numpy()))
+    sizes = np.diff(before[edges]) + 1
+    found = parts.filter(filled).dictionary_encode()
+    ids = np.full(sizes.sum(), len(found.dictionary), dtype=np.int64)
+    is_word = np.ones(len(ids), dtype=bool)
+    is_word[np.cumsum(sizes) - 1] = False
+    ids[is_word] = found.indices.to_numpy()
+    return Tokens(pa.concat_arrays([found.dictionary, pa.array([END.decode()])]), ids, sizes)
+
+
 def tokens_of(text: str | None) -> list[bytes]:
-    """The words of a text with A-Z in lower case, then the end."""
-    return [*(text or "").encode().lower().split(), END]
+    """The tokens of one text."""
+    tokens = number_tokens(pa.array([text], pa.string()))
+    return tokens.words.take(pa.array(tokens.ids)).cast(pa.binary()).to_pylist()
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """``(word, n)`` over all texts of ``docs``; the end is the empty word."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        for batch in text_slices(batches, limit=NUMBERED_BYTES):
+            tokens = number_tokens(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([tokens.words, pa.array(np.bincount(tokens.ids, minlength=len(tokens.words)))], ["word", "n"])
 
-        def rows() -> pa.RecordBatch:
-            words = pa.array(counts.keys(), pa.binary()).cast(pa.string())
-            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
+    return docs.select("text").mapInArrow(compute, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-        for batch in text_slices(batches):
-            for text in batch.column("text").to_pylist():
-                counts.update(tokens_of(text))
-            if len(counts) > CACHED_WORDS:
-                yield rows()
-                counts.clear()
-        if counts:
-            yield rows()
 
-    return docs.select("text").mapInArrow(compute, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _places_of(words: pa.Array, places: dict[bytes, int]) -> np.ndarray:
+    return np.fromiter(map(places.__getitem__, words.cast(pa.binary()).to_pylist()), dtype=np.int64, count=len(words))
 
 
 class Units(dict):
@@ -80,15 +102,11 @@ class Units(dict):
 
     def __init__(self, frequent: list[bytes]):
         super().__init__({word: i for i, word in enumerate(frequent)})
-        self.frequent = frequent
+        self.frequent = len(frequent)
         self.size = len(frequent) + ENDINGS
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-            self.update({w: i for i, w in enumerate(self.frequent)})
-        value = self[word] = len(self.frequent) + zlib.crc32(word[-ENDING_BYTES:]) % ENDINGS
-        return value
+        return self.frequent + zlib.crc32(word[-ENDING_BYTES:]) % ENDINGS
 
 
 def count_successions(docs: DataFrame, frequent: list[bytes]) -> np.ndarray:
@@ -97,13 +115,11 @@ def count_successions(docs: DataFrame, frequent: list[bytes]) -> np.ndarray:
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = Units(frequent)
         table = np.zeros(units.size**2, dtype=np.int64)
-        for batch in text_slices(batches):
-            row = [END]
-            for text in batch.column("text").to_pylist():
-                row += tokens_of(text)
-            ids = np.fromiter(map(units.__getitem__, row), dtype=np.int64, count=len(row))
-            pairs, seen = np.unique(ids[:-1] * units.size + ids[1:], return_counts=True)
-            table[pairs] += seen
+        for batch in text_slices(batches, limit=NUMBERED_BYTES):
+            tokens = number_tokens(batch.column("text"))
+            unit = _places_of(tokens.words, units)
+            ids = unit[tokens.ids]
+            np.add.at(table, np.append(unit[-1], ids[:-1]) * units.size + ids, 1)
         pairs = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(table[pairs])], ["pair", "n"])
 
@@ -165,40 +181,17 @@ def count_contexts(training: DataFrame, frequent: list[bytes], home: np.ndarray,
     """``(word, n, ending, contexts)``: how often each word occurs, the class of its unit, and its counts after each class."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, held = Units(frequent), []
-
-        class Places(dict):
-            """Numbers words as they come, and keeps the class of each one's unit."""
-
-            def __missing__(self, word: bytes) -> int:
-                value = self[word] = len(self)
-                endings.append(home[units[word]])
-                return value
-
-        ids, endings = Places(), []
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            words = pa.array(ids, pa.binary()).cast(pa.string())
-            ending = np.array(endings)
-            pairs, seen = np.unique(np.concatenate(held), return_counts=True)
+        units = Units(frequent)
+        for batch in text_slices(batches, limit=NUMBERED_BYTES):
+            tokens = number_tokens(batch.column("text"))
+            ending = home[_places_of(tokens.words, units)]
+            after = np.append(ending[-1], ending[tokens.ids[:-1]])
+            pairs, seen = np.unique(tokens.ids * classes + after, return_counts=True)
             for at in range(0, len(pairs), 100_000):
                 word, context = np.divmod(pairs[at : at + 100_000], classes)
-                columns = [words.take(pa.array(word)), pa.array(ending[word]), pa.array(context), pa.array(seen[at : at + 100_000])]
+                columns = [tokens.words.take(pa.array(word)), pa.array(ending[word]), pa.array(context), pa.array(seen[at : at + 100_000])]
                 yield pa.RecordBatch.from_arrays(columns, ["word", "ending", "context", "n"])
 
-        for batch in text_slices(batches):
-            row = [END]
-            for text in batch.column("text").to_pylist():
-                row += tokens_of(text)
-            word = np.fromiter(map(ids.__getitem__, row), dtype=np.int64, count=len(row))
-            held.append(word[1:] * classes + np.array(endings)[word[:-1]])
-            if sum(map(len, held)) > CACHED_TOKENS:
-                yield from rows()
-                for kept in (ids, endings, held):
-                    kept.clear()
-        if held:
-            yield from rows()
-
     found = training.select("text").mapInArrow(compute, "word string, ending long, context long, n long")
     # tasks have added up their own counts, so one exchange by word serves both groupings
     after = found.repartition("word").groupBy("word", "ending", "context").agg(F.sum("n").alias("n"))
@@ -351,17 +344,16 @@ def _score_tokens(docs: DataFrame, model: ClassModel) -> DataFrame:
         home = np.append(home, np.full(classes, classes))
         gains = np.column_stack([model.gains, np.zeros(classes)])
         first = model.home[places.units[END]]
-        for batch in text_slices(batches):
-            texts = [tokens_of(t) for t in batch.column("text").to_pylist()]
-            words = [word for text in texts for word in text]
-            sizes = np.array([len(text) for text in texts])
+        for batch in text_slices(batches, limit=NUMBERED_BYTES):
+            tokens = number_tokens(batch.column("text"))
+            sizes = tokens.sizes
             starts = np.cumsum(sizes) - sizes
-            place = np.fromiter(map(places.__getitem__, words), dtype=np.int64, count=len(words))
+            place = _places_of(tokens.words, places)[tokens.ids]
             before = np.append(first, context[place[:-1]])
             before[starts] = first
             rare = np.flatnonzero(place >= common)
-            rows = row + np.arange(len(texts))
-            row += len(texts)
+            rows = row + np.arange(len(sizes))
+            row += len(sizes)
             sums = {
                 "tokens": sizes,
                 "known": sizes - np.add.reduceat(place >= common, starts, dtype=np.int64),
@@ -375,7 +367,7 @@ def _score_tokens(docs: DataFrame, model: ClassModel) -> DataFrame:
             for at in range(0, len(rare), 100_000):
                 part = rare[at : at + 100_000]
                 owner = np.searchsorted(starts, part, side="right") - 1
-                word = pa.array([words[i] for i in part], pa.binary()).cast(pa.string())
+                word = tokens.words.take(pa.array(tokens.ids[part]))
                 empty = [pa.nulls(len(part), kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
                 edge = [pa.array(before[part]), pa.array(place[part] - common)]
                 yield pa.RecordBatch.from_arrays([pa.array(rows[owner]), pa.nulls(len(part), pa.int64()), word, *edge, *empty], names)
