@@ -3,6 +3,7 @@
 All tables of the runs lie under one root folder.  A step writes into new folders, and one row in the journal then names
 them.  Only folders in the journal count, so what a stopped step left behind is never read, and a step
 that the journal has is not done again.  The raw tables are the loads in the journal, each with its own folder.
+Staging looks at one row at a time, so each load is staged once, and later runs add only their own.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ledgerloom.functions.calendar import ts_ntz_lit
+from ledgerloom.functions.calendar import timestamp_lit, ts_ntz_lit
 from ledgerloom.operators.quality import QualityCheckFailed
 from ledgerloom.params import START_DATE, RunParams
 from ledgerloom.plans import checks, marts, reports, staging
@@ -105,29 +106,48 @@ class DailyRuns:
             folder = self._new_folder(f"loads_{entity}", day)
             stage = read_stage_folder(self.spark, self.journal[day, "extract"].folders[f"stage_{entity}"], entity, day)
             attempted_at = datetime.combine(day, time())
-            loaded = load_pending(self.spark, stage, history, entity, f"{folder}/rows", f"{folder}/attempts", attempted_at, folder)
+            load_pending(self.spark, stage, history, entity, f"{folder}/rows", f"{folder}/attempts", attempted_at, unique_files=True)
             attempts = self.spark.read.schema(LOAD_HISTORY).parquet(f"{folder}/attempts")
             if not attempts.where(F.col("status") != LOADED).isEmpty():
                 raise LoadStopped(f"a staged file of {entity} for {day} has a bad record; see {folder}/attempts")
             done.folders |= {f"raw_{entity}": f"{folder}/rows", f"load_history_{entity}": f"{folder}/attempts"}
             # the next entity's attempts are numbered after these
             history = history.unionByName(attempts)
-            done.counts[entity] = loaded.rows.count()
+            done.counts[entity] = attempts.agg(F.coalesce(F.sum("rows_loaded"), F.lit(0))).first()[0]
         return done
 
+    def _store(self, model: DataFrame, table: str, day: date) -> str:
+        folder = self._new_folder(table, day)
+        model.write.option("compression", "zstd").parquet(folder)
+        return folder
+
+    def _staged(self, entity: str, day: date, done: Done) -> DataFrame:
+        """The staging model of all loads up to ``day``; those not yet staged since this start date are added to ``done``."""
+        stage = {"customers": staging.stg_customers, "orders": staging.stg_orders}[entity]
+        loaded_at = datetime.combine(day, time(), timezone.utc)
+        known = {name: folder for step in self.journal.values() for name, folder in step.folders.items()}
+        folders = []
+        for (loaded, step), load in sorted(self.journal.items(), key=lambda item: item[0]):
+            if step != "load" or loaded > day:
+                continue
+            name = f"stg_{entity} of {loaded} since {self.start_date}"
+            if name not in known:
+                raw = self.spark.read.schema(ENTITY_SCHEMAS[entity]).parquet(load.folders[f"raw_{entity}"])
+                known[name] = done.folders[name] = self._store(stage(raw, self.start_date, loaded_at).drop("loaded_at"), f"stg_{entity}", loaded)
+            folders.append(known[name])
+        return self.spark.read.parquet(*folders).withColumn("loaded_at", timestamp_lit(loaded_at))
+
     def _build(self, day: date) -> Done:
         """Stores the staging models and new versions of the marts, which readers do not see yet."""
         params = RunParams(self.start_date, day, datetime.combine(day, time(), timezone.utc), str(day))
         done = Done()
 
         def store(name: str, model: DataFrame) -> DataFrame:
-            done.folders[name] = self._new_folder(name, day)
-            model.write.parquet(done.folders[name])
+            done.folders[name] = self._store(model, name, day)
             return self.spark.read.parquet(done.folders[name])
 
         raw = {entity: self.raw_table(entity, day) for entity in ENTITY_SCHEMAS}
-        customers = store("stg_customers", staging.stg_customers(raw["customers"], params.start_date, params.loaded_at))
-        orders = store("stg_orders", staging.stg_orders(raw["orders"], params.start_date, params.loaded_at))
+        customers, orders = self._staged("customers", day, done), self._staged("orders", day, done)
         store("dim_customers", marts.dim_customers(marts.int_customer_orders(customers, orders)))
         fact = store("fct_orders", marts.fct_orders(orders, customers, params.start_date, params.loaded_at))
         done.counts = {"fact": fact.count(), **{entity: table.count() for entity, table in raw.items()}}
@@ -135,11 +155,14 @@ class DailyRuns:
 
     def _check(self, day: date) -> Done:
         """Runs all declared checks on what the run built."""
-        tables = {name: self.spark.read.parquet(folder) for name, folder in self.journal[day, "build"].folders.items()}
+        done, built = Done(), self.journal[day, "build"].folders
+        tables = {name: self.spark.read.parquet(built[name]) for name in ("dim_customers", "fct_orders")}
+        tables |= {f"stg_{entity}": self._staged(entity, day, done) for entity in ENTITY_SCHEMAS}
         failed = [r for r in checks.quality_report(tables).collect() if not r["passed"]]
         if failed and self.on_failure == "stop":
             raise QualityCheckFailed(f"{len(failed)} checks failed on {day}; its marts are not published")
-        return Done(counts={"failed": len(failed)})
+        done.counts["failed"] = len(failed)
+        return done
 
     def _publish(self, day: date) -> Done:
         """Switches readers to the run's marts."""

@@ -89,7 +89,6 @@ def run_daily(
                 result = load_pending(
                     spark, stage, attempted, entity, raw_target=paths[-1],
                     history_target=f"{run_folder}/load_history", attempted_at=params.loaded_at.replace(tzinfo=None),
-                    run_folder=f"{run_folder}/load-{entity}",
                 )
                 # the next entity's attempts are numbered after these
                 attempted = attempted.unionByName(result.attempts)

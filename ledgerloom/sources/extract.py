@@ -60,8 +60,8 @@ MAX_RECORDS_PER_FILE = 5_000
 
 
 def unload_csv(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> str:
-    """Writes ``df`` as headerless CSV text files under a new folder ``path``."""
-    csv_lines(df).write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).text(path)
+    """Writes ``df`` as headerless CSV text files, packed with gzip, under a new folder ``path``."""
+    csv_lines(df).write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).option("compression", "gzip").text(path)
     return path
 
 
@@ -87,7 +87,7 @@ def read_csv_strict(spark: SparkSession, path: str, entity: str, batch_date: dat
     The files are judged once (an action); when every record is good the
     typed rows are returned, otherwise ``StrictLoadAborted`` names the count.
     """
-    files = stored_judgement(read_stage_folder(spark, path, entity, batch_date), entity)
+    files = stored_judgement(read_stage_folder(spark, path, entity, batch_date), entity, unique_files=True)
     bad = files.agg(F.coalesce(F.sum("n_bad"), F.lit(0))).first()[0]
     if bad:
         raise StrictLoadAborted(f"{bad} bad record(s) under {path}; nothing loaded")

@@ -7,7 +7,8 @@ import pytest
 
 from ledgerloom.jobs.over_time import catch_up_daily_runs_job
 from ledgerloom.operators.quality import QualityCheckFailed
-from ledgerloom.plans import catch_up
+from ledgerloom.params import START_DATE
+from ledgerloom.plans import catch_up, staging
 from ledgerloom.session import new_run_dir
 from tests.model_reference import models, shout
 
@@ -46,6 +47,15 @@ def test_runs_in_turn(spark, sf001):
     assert sum(r.rows_loaded for r in history) == report[-1].customer_rows + report[-1].order_rows
     statuses = {shout(r.order_status) for r in runs.marts.read("fct_orders").select("order_status").distinct().collect()}
     assert "COMPLETED" in statuses
+    # each load is staged once, and again only for another start date
+    folders = [folder for done in runs.journal.values() for name, folder in done.folders.items() if name.startswith("stg_orders")]
+    assert spark.read.parquet(*folders).count() == staging.stg_orders(runs.raw_table("orders")).count()
+    for start in (START_DATE, date(2025, 1, 1)):
+        done = catch_up.Done()
+        staged = catch_up.DailyRuns(spark, root, start)._staged("orders", DAYS[-1], done)
+        expected = staging.stg_orders(runs.raw_table("orders"), start, datetime(2025, 8, 1))
+        assert staged.schema == expected.schema and staged.exceptAll(expected).isEmpty() and expected.exceptAll(staged).isEmpty()
+        assert len(done.folders) == (0 if start == START_DATE else len(DAYS))
 
 
 def test_stops_change_nothing(spark, odd_dir, monkeypatch):
