@@ -2,8 +2,9 @@
 
 The tokenizer drops white space and never merges across it, so a text's tokens are
 those of its runs of other characters, one after another.  Most runs repeat, and
-each different run of a slice of rows is encoded once.  Many short runs go to the tokenizer as one text, with a
-separator between them that has a token of its own.
+each different run of a slice of rows is encoded once.  Many short runs are encoded as one text, with a
+separator between them that has a token of its own.  Normalizing and splitting take most of a tokenizer's
+time and are trivial for ASCII characters, so short ASCII runs go straight to the merges.
 
 A run that is too long to encode in one go is halved until the pieces are short.
 The pieces are encoded in parallel, then joined in pairs up the tree.  A cut changes
@@ -15,28 +16,37 @@ Byte-pair merges are local, so tokens beyond such a common token stay as they ar
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.texts import once_per_worker, text_slices
+from ledgerloom.llm.tokenizer_links import byte_symbols
 from ledgerloom.tasks import ship_by_value
 
 ship_by_value(__name__)
 
 PIECE_CHARS = 4096
 WINDOW_CHARS = 64
-CACHED_RUNS = 200_000
+CACHED_RUNS = 500_000
 CACHED_BYTES = 64  # longer runs are forgotten after their slice of rows
 RUNS_AT_ONCE = 1_000  # an encoded run takes much more memory than its ids
 SEPARATOR = "|"
 
+# the steps before merging that ``ASCII_PARTS`` repeats for ASCII text in lower case
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[0-9]|[^ a-z0-9]+")  # all but words
+
 # a piece's tokens: ids, first characters and end characters in the run
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -49,6 +59,34 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def load_merges(definition: str) -> tiktoken.Encoding | None:
+    """The merges of a tokenizer from its JSON text, for parts of words that each end in a space.
+
+    The space stands for the mark at the end of a word, and joins the byte before it first.
+    None if the tokenizer prepares ASCII text in another way than ``ASCII_PARTS``, or if
+    its ids do not follow the order of its merges.
+    """
+    parsed = json.loads(definition)
+    model, splitter = parsed["model"], parsed["pre_tokenizer"] or {}
+    first, *others = splitter.get("pretokenizers") or [{}]
+    prepared = (
+        (parsed["normalizer"] or {}).get("normalizers") == NORMALIZERS
+        and first == {"type": "Split", "pattern": {"Regex": SPLIT_PATTERN}, "behavior": "Removed", "invert": True}
+        and [(o["type"], o.get("add_prefix_space"), o.get("use_regex")) for o in others] == [("ByteLevel", False, False)]
+        and all(SEPARATOR in token["content"] for token in parsed["added_tokens"])
+    )
+    end = model.get("end_of_word_suffix")
+    if not prepared or model["type"] != "BPE" or not end or model.get("dropout") or model.get("continuing_subword_prefix"):
+        return None
+    symbols, vocab = byte_symbols(), model["vocab"]
+    single = [symbol + mark for symbol in symbols for mark in ("", end)]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if sorted(vocab.get(token, -1) for token in single) != list(range(512)) or [vocab.get(m) for m in merged] != list(range(512, len(vocab))):
+        return None
+    ranks = {bytes(symbols[c] for c in token.removesuffix(end)) + b" " * token.endswith(end): i for token, i in vocab.items()}
+    return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+
 def _tokens(encoding, start: int) -> Tokens:
     offsets = np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2) + start
     return np.array(encoding.ids, dtype=np.int32), offsets[:, 0], offsets[:, 1]
@@ -119,59 +157,66 @@ def _encode_halves(tokenizer: Tokenizer, run: str, piece: int, window: int) -> n
 
 
 class RunEncoder:
-    """Encodes texts run by run and keeps the ids of runs that it has seen, and with ``decode`` the text that they decode to."""
+    """Encodes texts run by run and keeps the ids of runs that it has seen; with ``decode`` it also decodes them."""
 
-    def __init__(self, tokenizer: Tokenizer, piece: int = PIECE_CHARS, decode: bool = True):
-        self.tokenizer, self.piece, self.decode, self.seen = tokenizer, piece, decode, {}
+    def __init__(self, tokenizer: Tokenizer, piece: int = PIECE_CHARS, decode: bool = True, merges: tiktoken.Encoding | None = None):
+        self.tokenizer, self.piece, self.decode, self.merges, self.seen = tokenizer, piece, decode, merges, {}
         separator = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.separator = separator[0] if len(separator) == 1 else None
-        # without a decoder a text is its tokens with a space between them, so those of runs can be joined
-        self.names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())] if decode and tokenizer.decoder is None else None
-
-    def _encode_short(self, runs: list[str]) -> list[np.ndarray]:
+        # without a decoder a text is its tokens with a space between them
+        plain = decode and tokenizer.decoder is None
+        self.names = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.large_string()) if plain else None
+
+    def _encode_text(self, text: str, longest: int) -> np.ndarray:
+        """The ids of a text without special tokens whose longest run has ``longest`` characters."""
+        if self.merges and text.isascii() and longest <= CACHED_BYTES:
+            return self.merges.encode_to_numpy(ASCII_PARTS.sub(r" \g<0> ", text.lower()) + " ").astype(np.int32)
+        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, dtype=np.int32)
+
+    def _encode_short(self, runs: list[str]) -> list[bytes]:
         """The ids of each run."""
         if self.separator is not None and not any(SEPARATOR in run for run in runs):
-            ids = np.array(self.tokenizer.encode(f" {SEPARATOR} ".join(runs), add_special_tokens=False).ids, dtype=np.int32)
+            ids = self._encode_text(f" {SEPARATOR} ".join(runs), max(map(len, runs)))
             cuts = np.flatnonzero(ids == self.separator)
             if len(cuts) == len(runs) - 1:
-                return [ids[start:end] for start, end in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]
-        return [np.array(e.ids, dtype=np.int32) for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
-
-    def _keep(self, run: bytes, ids: np.ndarray) -> None:
-        text = " ".join([self.names[i] for i in ids.tolist()]) if self.names else None
-        self.seen[run] = ids.tobytes(), text
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[str | None]]:
+                packed, size = ids.tobytes(), ids.itemsize
+                starts, ends = [0, *((cuts + 1) * size).tolist()], [*(cuts * size).tolist(), len(packed)]
+                return [packed[start:end] for start, end in zip(starts, ends)]
+        return [np.array(e.ids, dtype=np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+
+    def _decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """What each text decodes to."""
+        texts = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
+        if self.names is None:
+            return pa.array(self.tokenizer.decode_batch(texts.to_pylist(), skip_special_tokens=False), pa.string())
+        names = pa.ListArray.from_arrays(texts.offsets, self.names.take(texts.values))
+        return pc.binary_join(names, pa.scalar(" ", names.type.value_type)).cast(pa.string())
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """The ids of all texts in one array, the end of each text in it, and what each text decodes to, if asked for."""
         rows = [text.split() for text in texts]
         runs_here = set().union(*rows)
-        new = list(runs_here.difference(self.seen))
+        new = runs_here.difference(self.seen)
         if len(self.seen) + len(new) > CACHED_RUNS:
             # frequent runs occur here too, so they stay
-            self.seen = {run: found for run, found in self.seen.items() if run in runs_here}
-        short = [run for run in new if len(run) <= self.piece]
-        marked = [run for run in short if SEPARATOR.encode() in run]
-        for kind in (marked, list(set(short).difference(marked))):
+            self.seen = {run: ids for run, ids in self.seen.items() if run in runs_here}
+        long = [run for run in new if len(run) > self.piece]
+        marked = [run for run in new if SEPARATOR.encode() in run and len(run) <= self.piece]
+        ascii_runs = [run for run in new.difference(long, marked) if run.isascii() and len(run) <= CACHED_BYTES]
+        for kind in (marked, ascii_runs, list(new.difference(long, marked, ascii_runs))):
             for start in range(0, len(kind), RUNS_AT_ONCE):
                 runs = kind[start : start + RUNS_AT_ONCE]
-                for run, ids in zip(runs, self._encode_short([run.decode() for run in runs])):
-                    self._keep(run, ids)
-        for run in new:
-            if len(run) > self.piece:
-                self._keep(run, encode_run(self.tokenizer, run.decode(), self.piece))
-        ids = [b"".join([self.seen[run][0] for run in row]) for row in rows]
-        if self.names:
-            # a run may have no token at all
-            decoded = [" ".join([text for text in [self.seen[run][1] for run in row] if text]) for row in rows]
-        elif not self.decode:
-            decoded = [None] * len(texts)
-        else:
-            decoded = self.tokenizer.decode_batch([np.frombuffer(i, dtype=np.int32).tolist() for i in ids], skip_special_tokens=False)
+                self.seen.update(zip(runs, self._encode_short([run.decode() for run in runs])))
+        for run in long:
+            self.seen[run] = encode_run(self.tokenizer, run.decode(), self.piece).tobytes()
+        found = [b"".join(map(self.seen.__getitem__, row)) for row in rows]
         for run in new:
             if len(run) > CACHED_BYTES:
                 del self.seen[run]
-        ends = np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)
-        return np.frombuffer(b"".join(ids), dtype=np.int32), ends, decoded
+        ids = np.frombuffer(b"".join(found), dtype=np.int32)
+        ends = np.cumsum([len(x) // ids.itemsize for x in found], dtype=np.int64)
+        return ids, ends, self._decode(ids, ends) if self.decode else pa.nulls(len(texts), pa.string())
 
 
 def encode_documents(docs: DataFrame, definition: str, piece: int = PIECE_CHARS, decode: bool = True) -> DataFrame:
@@ -183,15 +228,18 @@ def encode_documents(docs: DataFrame, definition: str, piece: int = PIECE_CHARS,
     gives no ids and an empty string; repeated rows each get their row.
     """
 
+    def build() -> RunEncoder:
+        return RunEncoder(load_tokenizer(definition), piece, decode, load_merges(definition))
+
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # the tokenizer is slow to load and never gives all of its memory back
-        encoder = once_per_worker("run encoder", (definition, piece, decode), lambda: RunEncoder(load_tokenizer(definition), piece, decode))
+        encoder = once_per_worker("run encoder", (definition, piece, decode), build)
         for batch in text_slices(batches):
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             ids, ends, decoded = encoder.encode(texts)
             offsets = np.append(0, ends).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(decoded, pa.string())],
+                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), decoded],
                 ["doc_id", "ids", "decoded"],
             )
 
